@@ -98,13 +98,16 @@ def first_block_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.select("site_id", "run_start", "response_id", "from_date", "to_date", "intensity_max", "intensity_index")
 
 
-def alerts_for_runs(first: DataFrame, limit: int = alerts.DEFAULT_LIMIT, labels=alerts.DEFAULT_LABELS) -> DataFrame:
-    """Alert flag, subject and body of each run's first block."""
+def alerts_for_runs(
+    first: DataFrame, limit: int = alerts.DEFAULT_LIMIT, labels=alerts.DEFAULT_LABELS, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Alert flag, subject and body of each run's first block (plus any ``carry`` columns)."""
     alert = alerts.threshold_alert(F.col("intensity_max"), F.col("intensity_index"), limit, labels)
     return first.select(
         "site_id", "run_start", "from_date", "intensity_max", "intensity_index", alert.alias("alert"),
         alerts.alert_subject(alert, F.col("from_date")).alias("subject"),
         alerts.alert_body(F.col("intensity_max"), F.col("intensity_index")).alias("body"),
+        *carry,
     )
 
 

@@ -67,3 +67,29 @@ def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after proving its size; otherwise leave it to a shuffle join."""
     return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would), once per session.
+
+    Needed only by stages that run Python on executors; the archive goes to the shared folder.
+    """
+    import os
+    import zipfile
+
+    if spark.conf.get("spark.blockwise.shipped", "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "package")
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "blockwise.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.join("blockwise", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.blockwise.shipped", "true")

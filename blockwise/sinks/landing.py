@@ -4,22 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from blockwise.operators.stats import READING_COLUMNS, reading_reason
-
-
-def existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from blockwise.sinks.partitioned import existing_table
 
 
 def _new_only(spark: SparkSession, batch: DataFrame, path: str, key: str, day: str) -> DataFrame:
     """Drop batch rows whose key is already stored; only the batch's day partitions are read."""
-    stored = existing(spark, path)
+    stored = existing_table(spark, path)
     if stored is None:
         return batch
     days = batch.select(day).distinct()

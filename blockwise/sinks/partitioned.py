@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from blockwise.operators.merge import merge_upsert
@@ -46,6 +47,14 @@ def merge_months(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     return spark.read.parquet(path).select(*BLOCK_COLUMNS)
 
 
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def months_on_disk(path: str) -> dict[str, list[str]]:
     """Files of each month partition of a local table, for checking which months were rewritten."""
     out = {}
@@ -64,3 +73,21 @@ def sorted_write(df: DataFrame, path: str, sort_key: str = "to_date", partitions
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     df.repartitionByRange(n, sort_key).sortWithinPartitions(sort_key).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], partition: str) -> None:
+    """Replace rows of the table at ``path`` whose key is in ``batch`` and add the new keys.
+
+    ``batch`` holds one row per key and the full row, including the ``partition`` column; only the
+    partitions present in the batch are read and rewritten. The first call creates the table.
+    """
+    stored = existing_table(spark, path)
+    values = [c for c in batch.columns if c not in keys and c != partition]
+    if stored is None:
+        merged = batch
+    else:
+        parts = batch.select(partition).distinct()
+        target = stored.join(F.broadcast(parts), partition, "left_semi").select(*batch.columns)
+        merged = merge_upsert(target, batch, keys, values)
+    merged = materialize(merged.repartition(partition))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
