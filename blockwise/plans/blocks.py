@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blockwise.functions import alerts
 from blockwise.functions.timefmt import format_minute
+from blockwise.operators import bands as band_fit
 from blockwise.operators import merge, quality, stats
 from blockwise.plans.common import tables
 from blockwise.schemas import BLOCK_COLUMNS
@@ -132,3 +133,8 @@ def top_intensity_blocks(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     )
     ranked = j.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("region_id", "rank", "site_id", "from_date", "to_date", "intensity_max")
+
+
+def band_cutoff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band cut-offs per year learned from the stored blocks' averages and labels."""
+    return band_fit.fit_band_cutoffs(tables(spark, data_dir, "intensity_blocks"))
