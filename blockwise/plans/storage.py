@@ -15,7 +15,11 @@ from blockwise.schemas import BLOCK_COLUMNS, BLOCK_VALUES
 from blockwise.session import run_dir
 from blockwise.sinks import catalog, jdbc, landing, partitioned, snapshot
 
-SNAPSHOT_ORDER = [F.col(c).asc_nulls_first() for c in BLOCK_COLUMNS]
+
+
+def snapshot_order() -> list:
+    """Snapshot rows are numbered in full column order, NULLs first."""
+    return [F.col(c).asc_nulls_first() for c in BLOCK_COLUMNS]
 
 
 def workspace(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -25,7 +29,7 @@ def workspace(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def blocks_snapshot(blocks: DataFrame, path: str) -> DataFrame:
     """Write ``blocks`` as a CSV snapshot in the export form and return it read back."""
-    numbered = with_ordinal(blocks.select(*BLOCK_COLUMNS), SNAPSHOT_ORDER)
+    numbered = with_ordinal(blocks.select(*BLOCK_COLUMNS), snapshot_order())
     export = numbered.select(
         "ordinal", "site_id", format_minute(F.col("from_date")).alias("from"), format_minute(F.col("to_date")).alias("to"),
         *[F.col(c).cast("int").alias(c) for c in BLOCK_VALUES[:3]], "intensity_index",

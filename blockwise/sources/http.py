@@ -167,3 +167,11 @@ class _StatsReader(DataSourceReader):
         transport = transport_from(self.options.get("transport", "http"))
         status, body = transport.get(partition.url)
         yield (self.options.get("site"), partition.window_no, partition.url, status, body, dt.datetime.now(dt.timezone.utc))
+
+
+def register(spark) -> None:
+    """Register ``intensity_stats`` with the session and make this package importable by workers."""
+    from blockwise.session import ship_package
+
+    ship_package(spark)
+    spark.dataSource.register(IntensityStatsSource)
