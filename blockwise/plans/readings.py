@@ -127,3 +127,24 @@ def site_block_stats(spark: SparkSession, data_dir: str, anchor: str = stats.DEF
     with_len = e.join(checked_broadcast(lengths), "site_id")
     blocks = stats.block_stats(with_len, F.col("block_hours"), anchor)
     return stats.band_classify(blocks, bands)
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far published forecasts were from the actual values, per region and UTC day.
+
+    For each site and half hour with both kinds among valid readings, the latest forecast is
+    compared with the latest actual (ties by the greater reading id). Both picks are partial
+    aggregations per ``(site_id, ts)``, so no half hour is ever held whole in one task.
+    """
+    v = stats.valid_readings(tables(spark, data_dir, "readings"))
+    latest = v.groupBy("site_id", "ts", "region_id").agg(
+        F.max(F.when(F.col("kind") == "forecast", F.struct("ingested_at", "reading_id", "intensity"))).alias("_f"),
+        F.max(F.when(F.col("kind") == "actual", F.struct("ingested_at", "reading_id", "intensity"))).alias("_a"),
+    ).filter(F.col("_f").isNotNull() & F.col("_a").isNotNull())
+    err = (F.col("_f.intensity") - F.col("_a.intensity")).cast("long")
+    return latest.groupBy("region_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(F.abs(err)).alias("mean_abs_error"),
+        F.avg(err).alias("mean_error"),
+        F.max(F.abs(err)).alias("max_abs_error"),
+    )
