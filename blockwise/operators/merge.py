@@ -48,7 +48,8 @@ def merge_upsert(
     from the target are added once; nothing is deleted and repeated target rows stay repeated.
     Other target columns are kept. When the batch is proven small it is broadcast, so the target is
     never shuffled; otherwise the target joins by shuffle and only its distinct keys feed the insert
-    check (pre-aggregated, so hot keys collapse before the shuffle).
+    check (pre-aggregated, so hot keys collapse before the shuffle). ``source`` is read several
+    times, so pass a stored or checkpointed batch when it is expensive to compute.
     """
     keys = BLOCK_KEYS if keys is None else keys
     values = BLOCK_VALUES if values is None else values

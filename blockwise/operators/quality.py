@@ -49,8 +49,13 @@ def missing_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def label_mismatch(labelled: DataFrame) -> DataFrame:
-    """Distinct rows whose stored label differs from the band label (NULL-safe, exact text)."""
-    return labelled.filter(~F.col("intensity_index").eqNullSafe(F.col("band_label"))).select(
+    """Distinct rows whose stored label differs from the band label (NULL-safe, exact text).
+
+    Rows are compared first and only mismatching ones de-duplicated (as whole rows), so the
+    shuffle carries the flagged rows rather than the table.
+    """
+    flagged = labelled.filter(~F.col("intensity_index").eqNullSafe(F.col("band_label"))).distinct()
+    return flagged.select(
         "site_id", "from_date", "to_date", "intensity_average",
         F.col("intensity_index").alias("stored_label"), "band_label",
     )
@@ -69,10 +74,10 @@ def block_sanity_check(blocks: DataFrame) -> DataFrame:
         F.when(order_bad, F.lit("order")), F.when(span_bad, F.lit("span")), F.when(length_bad, F.lit("length"))
     )
     cols = ["site_id", "from_date", "to_date", "intensity_max", "intensity_average", "intensity_min"]
-    return (
-        blocks.distinct()
-        .select(*cols, F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
-    )
+    # Rows are checked first and only broken ones de-duplicated; the label column is part of a
+    # distinct row, so it is kept through the distinct and dropped after.
+    broken = blocks.filter(order_bad | span_bad | length_bad).distinct()
+    return broken.select(*cols, F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
 
 
 def revision_diff(stored: DataFrame, latest: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def revision_diff(stored: DataFrame, latest: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"new_{n}") for c, n in
           (("intensity_max", "max"), ("intensity_average", "average"), ("intensity_min", "min"), ("intensity_index", "index"))],
     )
-    old = stored.distinct().select(
+    old = stored.select(
         "site_id", "from_date", "to_date",
         *[F.col(c).alias(f"old_{n}") for c, n in
           (("intensity_max", "max"), ("intensity_average", "average"), ("intensity_min", "min"), ("intensity_index", "index"))],
@@ -92,10 +97,11 @@ def revision_diff(stored: DataFrame, latest: DataFrame) -> DataFrame:
     for n in ("max", "average", "min", "index"):
         d = ~F.col(f"old_{n}").eqNullSafe(F.col(f"new_{n}"))
         differs = d if differs is None else differs | d
+    # Distinct after the filter: only revised rows are de-duplicated.
     return j.filter(differs).select(
         "site_id", "from_date", "to_date", "old_max", "new_max", "old_average", "new_average",
         "old_min", "new_min", "old_index", "new_index",
-    )
+    ).distinct()
 
 
 def alert_episodes(blocks: DataFrame, limit: int = 220, labels=("high",)) -> DataFrame:

@@ -71,7 +71,7 @@ def missing_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stored blocks whose label differs from the band table's label for their average."""
     b, bands = tables(spark, data_dir, "intensity_blocks", "bands")
-    return quality.label_mismatch(stats.band_classify(b.distinct(), bands))
+    return quality.label_mismatch(stats.band_classify(b, bands))
 
 
 def block_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from blockwise.operators import merge, quality, records, stats
 from blockwise.operators.ordinal import with_ordinal
 from blockwise.plans.common import tables
 from blockwise.schemas import BLOCK_COLUMNS
+from blockwise.session import materialize
 
 
 def _responses(spark: SparkSession, data_dir: str, jobs: tuple[str, ...] | None = None) -> DataFrame:
@@ -124,7 +125,8 @@ def latest_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored block table after upserting the latest delivered value of every block."""
     target = tables(spark, data_dir, "intensity_blocks")
-    return merge.merge_upsert(target, latest_all_jobs(spark, data_dir))
+    # The batch feeds the size check, the update join and the insert check: parse the bodies once.
+    return merge.merge_upsert(target, materialize(latest_all_jobs(spark, data_dir)))
 
 
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row bound for sides that may be broadcast; anything larger is joined by shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Row bound for sides that may be broadcast (rows of a few narrow columns, tens of MB at most);
+# anything larger is joined by shuffle.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def use_utc(spark: SparkSession) -> None:

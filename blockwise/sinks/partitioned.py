@@ -30,10 +30,11 @@ def merge_months(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
 
     Only months present in the batch are read (dynamic partition pruning through a semi join with
     the batch's months) and rewritten (dynamic partition overwrite); other months keep their files.
-    The merged months are checkpointed first, so the write never reads the files it replaces. A
-    failed write leaves the earlier files in place.
+    The batch is checkpointed once, since the merge reads it several times; the merged months are
+    checkpointed too, so the write never reads the files it replaces. A failed write leaves the
+    earlier files in place.
     """
-    b = with_month(batch.select(*BLOCK_COLUMNS))
+    b = materialize(with_month(batch.select(*BLOCK_COLUMNS)))
     touched = b.select(MONTH).distinct()
     target = spark.read.parquet(path).join(F.broadcast(touched), MONTH, "left_semi")
     merged = merge_upsert(target, b)
@@ -82,6 +83,7 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     partitions present in the batch are read and rewritten. The first call creates the table.
     """
     stored = existing_table(spark, path)
+    batch = materialize(batch)
     values = [c for c in batch.columns if c not in keys and c != partition]
     if stored is None:
         merged = batch
