@@ -84,6 +84,9 @@ def ship_package(spark: SparkSession) -> None:
     target = run_dir(spark, "package")
     if target.startswith("file:"):
         target = target[len("file:"):]
+    if "://" in target:
+        # A remote shared folder: build the archive on the driver; addPyFile serves it to executors.
+        target = tempfile.mkdtemp(prefix="blockwise-package-")
     os.makedirs(target, exist_ok=True)
     archive = os.path.join(target, "blockwise.zip")
     with zipfile.ZipFile(archive, "w") as z:

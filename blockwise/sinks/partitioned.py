@@ -20,9 +20,20 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, F.date_format("from_date", "yyyy-MM"))
 
 
+def clustered(df: DataFrame, partition: str, *within: str) -> DataFrame:
+    """Range-partition rows on the partition column and then ``within`` columns.
+
+    Each task receives a contiguous slice, so it writes few partition folders, and a large month
+    is split over many tasks instead of landing in one.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartitionByRange(n, partition, *within)
+
+
 def write_months(df: DataFrame, path: str) -> None:
     """Write block rows as a table partitioned by month, replacing whatever is at ``path``."""
-    with_month(df.select(*BLOCK_COLUMNS)).repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    rows = clustered(with_month(df.select(*BLOCK_COLUMNS)), MONTH, "site_id", "from_date")
+    rows.write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
 def merge_months(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
@@ -38,7 +49,7 @@ def merge_months(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     touched = b.select(MONTH).distinct()
     target = spark.read.parquet(path).join(F.broadcast(touched), MONTH, "left_semi")
     merged = merge_upsert(target, b)
-    merged = materialize(merged.repartition(MONTH))
+    merged = materialize(clustered(merged, MONTH, "site_id", "from_date"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -69,10 +80,11 @@ def sorted_write(df: DataFrame, path: str, sort_key: str = "to_date", partitions
     """Store rows range-partitioned and sorted by ``sort_key``.
 
     Every file holds one contiguous key range in order, so Parquet min/max statistics let a time
-    range read skip most files and row groups.
+    range read skip most files and row groups. ``site_id`` is a secondary range key so that the
+    many blocks sharing one end time can spread over several files.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    df.repartitionByRange(n, sort_key).sortWithinPartitions(sort_key).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(n, sort_key, "site_id").sortWithinPartitions(sort_key, "site_id").write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -91,5 +103,5 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
         parts = batch.select(partition).distinct()
         target = stored.join(F.broadcast(parts), partition, "left_semi").select(*batch.columns)
         merged = merge_upsert(target, batch, keys, values)
-    merged = materialize(merged.repartition(partition))
+    merged = materialize(clustered(merged, partition, *keys))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)

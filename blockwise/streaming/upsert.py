@@ -32,7 +32,8 @@ def seed_stream_target(blocks: DataFrame, target_path: str) -> None:
     Rows not yet set by a delivery carry NULL delivery columns, which any delivery beats.
     """
     rows = blocks.select(*BLOCK_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in zip(WINNER, ("timestamp", "bigint", "int"))])
-    partitioned.with_month(rows).repartition(partitioned.MONTH).write.mode("overwrite").partitionBy(partitioned.MONTH).parquet(target_path)
+    ordered = partitioned.clustered(partitioned.with_month(rows), partitioned.MONTH, "site_id", "from_date")
+    ordered.write.mode("overwrite").partitionBy(partitioned.MONTH).parquet(target_path)
 
 
 def merge_newer(spark: SparkSession, target_path: str, latest: DataFrame) -> None:
@@ -52,7 +53,7 @@ def merge_newer(spark: SparkSession, target_path: str, latest: DataFrame) -> Non
         F.col("_stored").isNull() | F.col("_stored._fetched_at").isNull() | (F.struct(*WINNER) > F.col("_stored"))
     ).drop("_stored")
     merged = merge.merge_upsert(target, newer, BLOCK_KEYS, BLOCK_VALUES + WINNER)
-    merged = materialize(merged.repartition(partitioned.MONTH))
+    merged = materialize(partitioned.clustered(merged, partitioned.MONTH, "site_id", "from_date"))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partitioned.MONTH).parquet(target_path)
 
 
@@ -114,7 +115,7 @@ def stream_alerts(stream: DataFrame, alerts_path: str, checkpoint: str) -> None:
                 old.unionByName(rows), ["site_id", "run_start"], ["_fetched_at", "_response_id"],
                 [c for c in rows.columns if c not in ("site_id", "run_start")],
             ).select(*rows.columns)
-        rows = materialize(rows.repartition("run_month"))
+        rows = materialize(partitioned.clustered(rows, "run_month", "site_id", "run_start"))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_month").parquet(alerts_path)
 
     q = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
