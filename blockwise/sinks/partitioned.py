@@ -93,9 +93,9 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
 
     ``batch`` holds one row per key and the full row, including the ``partition`` column; only the
     partitions present in the batch are read and rewritten. The first call creates the table.
+    The batch is read several times: pass stored or checkpointed rows.
     """
     stored = existing_table(spark, path)
-    batch = materialize(batch)
     values = [c for c in batch.columns if c not in keys and c != partition]
     if stored is None:
         merged = batch

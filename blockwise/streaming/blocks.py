@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blockwise.functions.timefmt import floor_to_block
 from blockwise.operators.stats import DEFAULT_ANCHOR, valid_readings
-from blockwise.session import ship_package
+from blockwise.session import materialize, ship_package
 from blockwise.sinks import partitioned
 
 OUTPUT_SCHEMA = (
@@ -90,9 +90,10 @@ def stream_block_stats(readings: DataFrame, stats_path: str, checkpoint: str, la
     """Run the block stream until all available readings are consumed, upserting rows by key."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        # Every action on the micro-batch would rerun the stateful step: store its rows once.
+        rows = materialize(batch.withColumn("from_month", F.date_format("from_date", "yyyy-MM")))
+        if rows.isEmpty():
             return
-        rows = batch.withColumn("from_month", F.date_format("from_date", "yyyy-MM"))
         partitioned.upsert_by_key(batch.sparkSession, stats_path, rows, ["site_id", "from_date"], "from_month")
 
     ship_package(readings.sparkSession)
