@@ -113,3 +113,27 @@ def test_merge_dimension(spark):
     assert (out[1].name, out[1].style, out[1].hop, out[1].created_at, out[1].updated_at) == ("New", None, "H1", old, now)
     assert (out[2].name, out[2].updated_at) == ("N2", old)
     assert (out[3].hop, out[3].created_at, out[3].updated_at) == ("H3", now, now)
+
+
+def test_one_merge_of_many_runs_equals_merging_in_order(spark):
+    """Runs overlap on keys; merging their latest values at once leaves what sequential merges leave."""
+    import random
+
+    rnd = random.Random(7)
+    cols = ("site_id long, from_date timestamp, to_date timestamp, intensity_max smallint, intensity_average smallint, "
+            "intensity_min smallint, intensity_index string, response_id long, pos int, fetched_at timestamp")
+    target = blocks(spark, [(1, D[k], D[k + 1], 10, 9, 8, "low") for k in range(0, 8, 2)] * 2)
+    runs = []
+    for run in range(6):
+        fetched = dt.datetime(2024, 11, 10) + dt.timedelta(hours=run)
+        rows = []
+        for pos, k in enumerate(rnd.sample(range(8), 4)):
+            v = rnd.choice([None, rnd.randint(0, 400)])
+            rows.append((1, D[k], D[k + 1], v, v, v, rnd.choice([None, "low", "high"]), 100 + run, pos, fetched))
+        runs.append(rows)
+    sequential = target
+    for rows in runs:
+        batch = merge.latest_per_key(spark.createDataFrame(rows, cols))
+        sequential = spark.createDataFrame(merge.merge_upsert(sequential, batch).collect(), target.schema)
+    at_once = merge.merge_upsert(target, merge.latest_per_key(spark.createDataFrame([r for rows in runs for r in rows], cols)))
+    assert as_set(at_once) == as_set(sequential)
