@@ -72,6 +72,25 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     ).drop("_root")
 
 
+def unwrap_json(responses: DataFrame, key: str | None = "data", body: str = "body") -> DataFrame:
+    """Generic envelope unwrap: one row per element of the array under ``key`` (``None``: the body
+    itself is the array), as ``pos`` and VARIANT ``element``, next to the response's columns.
+
+    Bodies that are not exactly one JSON value, or hold no array there, give no rows; use
+    ``classify_responses`` for the reasons.
+    """
+    root = _parse_body(F.col(body))
+    path = "$" if key is None else f"$.{key}"
+    arr = F.try_variant_get(root, path, "array<variant>")
+    others = [c for c in responses.columns if c != body]
+    return responses.select(*others, F.posexplode(arr).alias("pos", "element"))
+
+
+def element_field(element: Column, path: str, kind: str = "STRING", cast: str = "string") -> Column:
+    """Field at ``path`` of an unwrapped element when its JSON type is ``kind``, else NULL."""
+    return _typed(element, path, kind, cast)
+
+
 def _typed(v: Column, path: str, kind: str, cast: str) -> Column:
     """Field at ``path`` when its JSON type is ``kind`` (STRING or BIGINT), else NULL."""
     x = F.try_variant_get(v, path, "variant")

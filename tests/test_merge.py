@@ -137,3 +137,10 @@ def test_one_merge_of_many_runs_equals_merging_in_order(spark):
         sequential = spark.createDataFrame(merge.merge_upsert(sequential, batch).collect(), target.schema)
     at_once = merge.merge_upsert(target, merge.latest_per_key(spark.createDataFrame([r for rows in runs for r in rows], cols)))
     assert as_set(at_once) == as_set(sequential)
+
+
+def test_staged_batch_key_guard(spark):
+    batch = blocks(spark, [(1, D[0], D[1], 1, 1, 1, "a"), (1, D[0], D[1], 2, 2, 2, "b"), (None, D[1], D[2], 1, 1, 1, "a"),
+                           (1, D[2], D[3], 1, 1, 1, "a")])
+    bad = {(r.site_id, r.from_date) for r in merge.require_unique(batch, ["site_id", "from_date", "to_date"]).collect()}
+    assert bad == {(1, D[0]), (None, D[1])}

@@ -98,3 +98,18 @@ def test_flatten_walks_nested_structs(spark):
     assert tuple(flat.first()) == (1, 2, 3, "x")
     renamed = records.rename_columns(flat, {"b.c": "c", "absent": "z"})
     assert renamed.columns == ["a", "c", "b.d.e", "b.d.f"]
+
+
+def test_unwrap_bare_array_and_other_keys(spark):
+    # Records of a paged random-record API, made up for the test.
+    df = spark.createDataFrame(
+        [(1, '[{"id": 5, "name": "Pale"}, {"id": 6, "name": null}]'), (2, '{"items": [{"id": 7}]}'), (3, "[1,")],
+        "page long, body string",
+    )
+    bare = records.unwrap_json(df, key=None).select(
+        "page", "pos", records.element_field(F.col("element"), "$.id", "BIGINT", "bigint").alias("id"),
+        records.element_field(F.col("element"), "$.name").alias("name"),
+    )
+    assert sorted(tuple(r) for r in bare.collect()) == [(1, 0, 5, "Pale"), (1, 1, 6, None)]
+    keyed = records.unwrap_json(df, key="items").select("page", "pos")
+    assert [tuple(r) for r in keyed.collect()] == [(2, 0)]
