@@ -148,3 +148,23 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(err).alias("mean_error"),
         F.max(F.abs(err)).alias("max_abs_error"),
     )
+
+
+def site_freshness(spark: SparkSession, data_dir: str, as_of: str = "2025-02-01T00:00Z", quiet_hours: int = 24) -> DataFrame:
+    """Per site: the newest measured half hour and the newest arrival up to ``as_of``, and whether
+    the feed has gone quiet (no arrival within ``quiet_hours`` before ``as_of``).
+
+    Sites without any reading up to ``as_of`` are listed as quiet with NULL times. One partial
+    aggregation per site; the join with sites then sees one row per site.
+    """
+    readings_, sites = tables(spark, data_dir, "readings", "sites")
+    cutoff = ts_lit(as_of)
+    seen = readings_.filter(F.col("ingested_at") <= cutoff).groupBy("site_id").agg(
+        F.max("ts").alias("last_ts"), F.max("ingested_at").alias("last_ingested_at"), F.count(F.lit(1)).alias("n_rows")
+    )
+    out = sites.select("site_id", "region_id").join(seen, "site_id", "left")
+    lag = (F.unix_micros(cutoff) - F.unix_micros("last_ingested_at")) / F.lit(3_600_000_000.0)
+    return out.select(
+        "site_id", "region_id", "last_ts", "last_ingested_at", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        lag.alias("lag_hours"), F.coalesce(lag > quiet_hours, F.lit(True)).alias("quiet"),
+    )
