@@ -105,7 +105,25 @@ def raw_records(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     With ``dedupe`` a response landed more than once contributes its records once; copies are
     identical, so distinct rows are exactly one per ``(response_id, pos)``.
     """
-    usable = classify_responses(responses.filter(_ok(F.col("status")))).filter(F.col("reason").isNull())
+    return records_of(classify_responses(responses.filter(_ok(F.col("status")))), dedupe)
+
+
+def parse_once(responses: DataFrame) -> DataFrame:
+    """Classified responses without their body text: context, status, ``reason`` and the parsed
+    record array. Checkpoint it when both rejects and records are needed, so bodies parse once."""
+    return classify_responses(responses).drop("body")
+
+
+def response_rejects(classified: DataFrame) -> DataFrame:
+    """Response-level quarantine rows (``pos`` -1) of classified responses."""
+    return classified.filter(F.col("reason").isNotNull()).select(
+        "response_id", F.lit(-1).alias("pos"), "site_id", "reason"
+    ).distinct()
+
+
+def records_of(classified: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Records of classified responses (see ``raw_records``)."""
+    usable = classified.filter(F.col("reason").isNull())
     exploded = usable.select(*_CONTEXT, F.posexplode("_data").alias("pos", "_e"))
     e = F.col("_e")
     out = exploded.select(
@@ -194,9 +212,14 @@ def conform_schema(records: DataFrame) -> DataFrame:
 
     Keeps the response context (``job``, ``run_start``) so later steps can select runs.
     """
-    checked = check_records(records).filter(F.col("reason").isNull())
-    return checked.select(
-        *[c for c in ("response_id", "pos", "site_id", "job", "run_start", "fetched_at") if c in records.columns],
+    return conform_checked(check_records(records))
+
+
+def conform_checked(checked: DataFrame) -> DataFrame:
+    """The valid rows of ``check_records`` output, typed."""
+    valid = checked.filter(F.col("reason").isNull())
+    return valid.select(
+        *[c for c in ("response_id", "pos", "site_id", "job", "run_start", "fetched_at") if c in checked.columns],
         "from_date", "to_date",
         F.col("max").cast("smallint").alias("intensity_max"),
         F.col("average").cast("smallint").alias("intensity_average"),
@@ -232,10 +255,23 @@ def reject_malformed(responses: DataFrame) -> DataFrame:
 def response_quarantine(responses: DataFrame) -> DataFrame:
     """Every rejected response (``pos`` -1) and record, each with exactly one reason."""
     c = classify_responses(responses)
-    bad = c.filter(F.col("reason").isNotNull()).select(
-        "response_id", F.lit(-1).alias("pos"), "site_id", "reason"
-    ).distinct()
-    return bad.unionByName(record_rejects(raw_records(responses, dedupe=True)))
+    return response_rejects(c).unionByName(record_rejects(records_of(c, dedupe=True)))
+
+
+def split_valid(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid typed records and every reject (response and record level) from one parse.
+
+    The classified responses are checkpointed, so writing the rejects and using the records
+    later never parse a body twice. The valid records are checkpointed as well.
+    """
+    from blockwise.session import materialize
+
+    classified = materialize(parse_once(responses))
+    checked = check_records(records_of(classified, dedupe=False))
+    rejects = response_rejects(classified).unionByName(
+        checked.filter(F.col("reason").isNotNull()).select("response_id", "pos", "site_id", "reason").distinct()
+    )
+    return materialize(conform_checked(checked)), rejects
 
 
 def union_batches(batches: list[DataFrame]) -> DataFrame:

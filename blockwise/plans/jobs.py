@@ -31,8 +31,15 @@ class BlockStore:
         self.target_path = f"{self.path}/intensity_blocks"
         partitioned.write_months(tables(spark, data_dir, "intensity_blocks"), self.target_path)
 
-    def write_rejects(self, responses: DataFrame) -> None:
-        records.response_quarantine(responses).write.mode("append").parquet(f"{self.path}/rejects")
+    def parse(self, responses: DataFrame) -> DataFrame:
+        """Parse bodies once, write every reject with its reason, return the valid records.
+
+        The classified responses (parsed record arrays, no body text) are checkpointed; rejects
+        and records are read from them without parsing again.
+        """
+        valid, rejects = records.split_valid(responses)
+        rejects.write.mode("append").parquet(f"{self.path}/rejects")
+        return valid
 
     def stage_and_merge(self, batch: DataFrame) -> DataFrame:
         """Reload the staging table with ``batch`` and merge it into the target in one write."""
@@ -49,8 +56,7 @@ def _jobs(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
 
 def load_responses(store: BlockStore, responses: DataFrame, alerts_path: str | None = None) -> DataFrame:
     """Rejects out, latest valid value per key staged and merged, one alert row per run."""
-    store.write_rejects(responses)
-    valid = materialize(records.valid_records(responses, dedupe=False))
+    valid = store.parse(responses)
     if alerts_path:
         alerts_for_runs(merge.first_block_per_run(valid)).write.mode("overwrite").parquet(alerts_path)
     return store.stage_and_merge(merge.latest_per_key(valid))
@@ -141,8 +147,7 @@ def catchup_load(spark: SparkSession, data_dir: str, end: str = DEFAULT_END, sta
     resp = _jobs(spark, data_dir, "daily").join(
         pending.select("site_id", F.col("interval_start").alias("run_start")), ["site_id", "run_start"], "left_semi"
     )
-    store.write_rejects(resp)
-    valid = materialize(records.valid_records(resp, dedupe=False))
+    valid = store.parse(resp)
     store.stage_and_merge(merge.latest_per_key(valid))
     loaded = valid.select("site_id", F.col("run_start").alias("interval_start")).distinct()
     next_id = spark.read.parquet(history).agg(F.max("run_id")).first()[0] or 0

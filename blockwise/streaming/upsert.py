@@ -71,9 +71,8 @@ def stream_upsert(stream: DataFrame, target_path: str, checkpoint: str, rejects_
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        daily = _daily(batch)
-        records.response_quarantine(daily).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
-        valid = materialize(records.valid_records(daily, dedupe=False))
+        valid, rejects = records.split_valid(_daily(batch))
+        rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
         if valid.isEmpty():
             return
         latest = merge.pick_max(
