@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwise.operators.stats import READING_COLUMNS, reading_reason
-from blockwise.sinks.partitioned import existing_table
+from blockwise.sinks.partitioned import clustered, existing_table
 
 
 def _new_only(spark: SparkSession, batch: DataFrame, path: str, key: str, day: str) -> DataFrame:
@@ -23,7 +23,8 @@ def land_responses(responses: DataFrame, path: str) -> None:
     """Append each response once, as received, partitioned by ``fetch_day``; reruns add nothing."""
     spark = responses.sparkSession
     batch = responses.dropDuplicates(["response_id"]).withColumn("fetch_day", F.to_date("fetched_at"))
-    _new_only(spark, batch, path, "response_id", "fetch_day").write.mode("append").partitionBy("fetch_day").parquet(path)
+    new = _new_only(spark, batch, path, "response_id", "fetch_day")
+    clustered(new, "fetch_day", "site_id").write.mode("append").partitionBy("fetch_day").parquet(path)
 
 
 def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,5 +43,8 @@ def ingest_readings(readings: DataFrame, path: str, quarantine_path: str) -> Non
     """Write good readings partitioned by measurement day and bad ones to quarantine; reruns add nothing."""
     spark = readings.sparkSession
     good, bad = split_readings(readings)
-    _new_only(spark, good, path, "reading_id", "day").write.mode("append").partitionBy("day").parquet(path)
+    # Copies collapse in the hash de-duplication (combined on the map side); the range clustering
+    # then gives each task a contiguous slice of days, so a day gets a few files, not one per task.
+    new = _new_only(spark, good, path, "reading_id", "day")
+    clustered(new, "day", "site_id").write.mode("append").partitionBy("day").parquet(path)
     bad.write.mode("append").parquet(quarantine_path)
