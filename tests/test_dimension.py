@@ -24,6 +24,7 @@ def replay(dim_rows, feed_rows):
 
 
 def test_dimension_load_equals_page_replay(spark, tmp_path):
+    # Dimension pages made up for the test.
     t = [dt.datetime(2024, 11, 1) + dt.timedelta(hours=h) for h in range(5)]
     old = dt.datetime(2024, 1, 1)
     a = lambda name, hop="H": ["u", "B", name, "S", hop, "M", "5%", "12°Blg"]

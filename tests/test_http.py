@@ -12,6 +12,7 @@ def save(folder, url, status, body):
 
 
 def test_fetch_with_params(spark, tmp_path):
+    # Saved answers and endpoints made up for the test.
     folder = str(tmp_path)
     save(folder, "https://api.example/x/1?site=A", 200, '{"data":[]}')
     save(folder, "https://api.example/x/2", 503, "busy")

@@ -28,6 +28,7 @@ GOOD = '{"data":[' + rec("2024-11-03T00:00Z", "2024-11-04T00:00Z", 230, 180, 120
 
 
 def test_response_cases(spark):
+    # Responses made up for the test, including deliberately broken bodies.
     df = responses(spark, [
         (200, GOOD),
         (200, '{"data":[]}'),
@@ -52,6 +53,7 @@ def test_response_cases(spark):
 
 
 def test_values_keep_json_types(spark):
+    # Records made up for the test, with deliberately mistyped and out-of-range values.
     body = '{"data":[' + ",".join([
         rec("2024-11-03T00:00Z", "2024-11-04T00:00Z", 12.5, '"12"', "null", '"low"'),
         rec("2024-11-03T00:00Z", "2024-11-04T00:00Z", 40000, 1, ..., 5),
