@@ -75,14 +75,16 @@ def test_append_matches_columns_by_name(spark, tmp_path):
 
 def test_snapshot_header_and_round_trip(spark, tmp_path):
     path = str(tmp_path / "snap")
-    blocks = rows(spark, [(2, D[0], D[1], None, 5, 4, None), (1, D[0], D[1], 7, 6, 5, "low"), (1, D[0], D[1], 7, 6, 5, "low")])
+    blocks = rows(spark, [(2, D[0], D[1], None, 5, 4, None), (1, D[0], D[1], 7, 6, 5, "low"), (1, D[0], D[1], 7, 6, 5, "low"),
+                          (3, D[0], D[1], 1, 1, 1, " moderate ")])
     back = storage.blocks_snapshot(blocks, path)
     first = sorted(glob.glob(os.path.join(path, "part-*.csv")))[0]
     with open(first) as f:
         assert f.readline().strip() == ",site_id,from,to,intensity.max,intensity.average,intensity.min,intensity.index"
     got = sorted(tuple(r) for r in back.collect())
-    assert [g[0] for g in got] == [0, 1, 2]
+    assert [g[0] for g in got] == [0, 1, 2, 3]
     assert got[2][1:] == (2, "2024-11-28T00:00Z", "2024-11-29T00:00Z", None, 5, 4, None)
+    assert got[3][-1] == " moderate "
     typed = storage.scan_snapshot(snapshot.read_snapshot(spark, path))
     assert sorted(map(tuple, typed.collect()), key=str) == sorted(map(tuple, blocks.collect()), key=str)
 
