@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwise.operators.stats import READING_COLUMNS, reading_reason
-from blockwise.sinks.partitioned import clustered, existing_table
+from blockwise.sinks.partitioned import clustered, existing_table, partitions_of
 
 
 def _new_only(spark: SparkSession, batch: DataFrame, path: str, key: str, day: str) -> DataFrame:
@@ -14,8 +14,7 @@ def _new_only(spark: SparkSession, batch: DataFrame, path: str, key: str, day: s
     stored = existing_table(spark, path)
     if stored is None:
         return batch
-    days = batch.select(day).distinct()
-    seen = stored.join(F.broadcast(days), day, "left_semi").select(key)
+    seen = stored.filter(F.col(day).isin(partitions_of(batch, day))).select(key)
     return batch.join(seen, key, "left_anti")
 
 

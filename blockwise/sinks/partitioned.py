@@ -30,6 +30,16 @@ def clustered(df: DataFrame, partition: str, *within: str) -> DataFrame:
     return df.repartitionByRange(n, partition, *within)
 
 
+def partitions_of(batch: DataFrame, partition: str) -> list:
+    """Distinct partition values of a batch (months or days: a list bounded by the calendar)."""
+    return [r[0] for r in batch.select(partition).distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, path: str, partition: str, values: list) -> DataFrame:
+    """The stored rows of the given partitions only; the filter prunes folders at planning time."""
+    return spark.read.parquet(path).filter(F.col(partition).isin(values))
+
+
 def write_months(df: DataFrame, path: str) -> None:
     """Write block rows as a table partitioned by month, replacing whatever is at ``path``."""
     rows = clustered(with_month(df.select(*BLOCK_COLUMNS)), MONTH, "site_id", "from_date")
@@ -39,15 +49,15 @@ def write_months(df: DataFrame, path: str) -> None:
 def merge_months(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` (one row per key) into the month-partitioned table at ``path``.
 
-    Only months present in the batch are read (dynamic partition pruning through a semi join with
-    the batch's months) and rewritten (dynamic partition overwrite); other months keep their files.
+    Only months present in the batch are read (their values filter the scan, so other month
+    folders are never listed or opened) and rewritten (dynamic partition overwrite); other months
+    keep their files.
     The batch is checkpointed once, since the merge reads it several times; the merged months are
     checkpointed too, so the write never reads the files it replaces. A failed write leaves the
     earlier files in place.
     """
     b = materialize(with_month(batch.select(*BLOCK_COLUMNS)))
-    touched = b.select(MONTH).distinct()
-    target = spark.read.parquet(path).join(F.broadcast(touched), MONTH, "left_semi")
+    target = read_partitions(spark, path, MONTH, partitions_of(b, MONTH))
     merged = merge_upsert(target, b)
     merged = materialize(clustered(merged, MONTH, "site_id", "from_date"))
     (
@@ -100,8 +110,7 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     if stored is None:
         merged = batch
     else:
-        parts = batch.select(partition).distinct()
-        target = stored.join(F.broadcast(parts), partition, "left_semi").select(*batch.columns)
+        target = read_partitions(spark, path, partition, partitions_of(batch, partition)).select(*batch.columns)
         merged = merge_upsert(target, batch, keys, values)
     merged = materialize(clustered(merged, partition, *keys))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)

@@ -46,8 +46,8 @@ def merge_newer(spark: SparkSession, target_path: str, latest: DataFrame) -> Non
         *BLOCK_COLUMNS, F.col("fetched_at").alias("_fetched_at"), F.col("response_id").alias("_response_id"),
         F.col("pos").alias("_pos"),
     ))
-    months = cand.select(partitioned.MONTH).distinct()
-    target = spark.read.parquet(target_path).join(F.broadcast(months), partitioned.MONTH, "left_semi")
+    cand = materialize(cand)
+    target = partitioned.read_partitions(spark, target_path, partitioned.MONTH, partitioned.partitions_of(cand, partitioned.MONTH))
     stored = target.groupBy(*BLOCK_KEYS).agg(F.max(F.struct(*WINNER)).alias("_stored"))
     newer = cand.join(stored, BLOCK_KEYS, "left").filter(
         F.col("_stored").isNull() | F.col("_stored._fetched_at").isNull() | (F.struct(*WINNER) > F.col("_stored"))
@@ -108,8 +108,8 @@ def stream_alerts(stream: DataFrame, alerts_path: str, checkpoint: str) -> None:
             return
         stored = partitioned.existing_table(spark, alerts_path)
         if stored is not None:
-            months = rows.select("run_month").distinct()
-            old = stored.join(F.broadcast(months), "run_month", "left_semi").select(*rows.columns)
+            months = partitioned.partitions_of(rows, "run_month")
+            old = stored.filter(F.col("run_month").isin(months)).select(*rows.columns)
             rows = merge.pick_max(
                 old.unionByName(rows), ["site_id", "run_start"], ["_fetched_at", "_response_id"],
                 [c for c in rows.columns if c not in ("site_id", "run_start")],
