@@ -65,6 +65,36 @@ class FolderTransport:
         return saved.get("status"), saved.get("body")
 
 
+# Retry policy of the scheduled load: three more attempts, one minute apart.
+DEFAULT_RETRIES = 3
+DEFAULT_BACKOFF_SECONDS = 60.0
+
+
+def retryable(status: int | None) -> bool:
+    """No response, rate limiting and server errors are worth another attempt."""
+    return status is None or status == 429 or status >= 500
+
+
+class RetryingTransport:
+    """Wraps a transport: repeats a request up to ``retries`` more times while it is retryable."""
+
+    def __init__(self, inner, retries: int = DEFAULT_RETRIES, backoff_seconds: float = DEFAULT_BACKOFF_SECONDS):
+        self.inner = inner
+        self.retries = retries
+        self.backoff_seconds = backoff_seconds
+
+    def get(self, url: str) -> tuple[int | None, str | None]:
+        import time
+
+        status, body = self.inner.get(url)
+        for attempt in range(self.retries):
+            if not retryable(status):
+                break
+            time.sleep(self.backoff_seconds * (attempt + 1) if self.backoff_seconds else 0)
+            status, body = self.inner.get(url)
+        return status, body
+
+
 def transport_from(spec: str):
     """``http`` or ``folder:<path>``."""
     if spec.startswith("folder:"):
@@ -82,11 +112,15 @@ def with_params(url: str, params: dict | None) -> str:
     return url + ("&" if "?" in url else "?") + urllib.parse.urlencode(items)
 
 
-def fetch(requests: DataFrame, transport, url: str = "url", params: str | None = None, partitions: int | None = None) -> DataFrame:
+def fetch(
+    requests: DataFrame, transport, url: str = "url", params: str | None = None, partitions: int | None = None,
+    concurrency: int = 1,
+) -> DataFrame:
     """One row per request: its columns plus ``status``, ``body`` and ``fetched_at``.
 
-    ``params`` names an optional map column of query parameters. ``partitions`` bounds the number
-    of concurrent requests.
+    ``params`` names an optional map column of query parameters. ``partitions`` and
+    ``concurrency`` (requests in flight per task) together bound the load on the server; wrap the
+    transport in ``RetryingTransport`` to retry failed requests.
     """
     from blockwise.session import ship_package
 
@@ -94,20 +128,25 @@ def fetch(requests: DataFrame, transport, url: str = "url", params: str | None =
     src = requests.repartition(partitions) if partitions else requests
     schema = f"{', '.join(f'`{n}` {t}' for n, t in src.dtypes)}, {FETCH_FIELDS}"
 
+    def one(target: str):
+        status, body = transport.get(target)
+        return status, body, pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            statuses, bodies, times = [], [], []
-            for i in range(len(pdf)):
-                target = with_params(pdf[url].iloc[i], pdf[params].iloc[i] if params else None)
-                status, body = transport.get(target)
-                statuses.append(status)
-                bodies.append(body)
-                times.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-            out = pdf.copy()
-            out["status"] = pd.array(statuses, dtype="Int32")
-            out["body"] = bodies
-            out["fetched_at"] = times
-            yield out
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                targets = [with_params(pdf[url].iloc[i], pdf[params].iloc[i] if params else None) for i in range(len(pdf))]
+                answers = list(pool.map(one, targets))
+                statuses = [a[0] for a in answers]
+                bodies = [a[1] for a in answers]
+                times = [a[2] for a in answers]
+                out = pdf.copy()
+                out["status"] = pd.array(statuses, dtype="Int32")
+                out["body"] = bodies
+                out["fetched_at"] = times
+                yield out
 
     return src.mapInPandas(run, schema)
 
@@ -122,7 +161,8 @@ class IntensityStatsSource(DataSource):
     """``spark.read.format("intensity_stats")``: block statistics of one site over a time range.
 
     Options: ``base``, ``endpoint``, ``site``, ``start`` and ``end`` (minute form), ``block``
-    (hours, 1-24), ``span_days`` (default 30) and ``transport`` (``http`` or ``folder:<path>``).
+    (hours, 1-24), ``span_days`` (default 30), ``transport`` (``http`` or ``folder:<path>``),
+    ``retries`` and ``backoff_seconds``.
     Each request window of at most ``span_days`` days is one partition.
     """
 
@@ -164,7 +204,11 @@ class _StatsReader(DataSourceReader):
         return [_Window(k, self._url(a, b)) for k, (a, b) in enumerate(ws)]
 
     def read(self, partition: _Window):
-        transport = transport_from(self.options.get("transport", "http"))
+        transport = RetryingTransport(
+            transport_from(self.options.get("transport", "http")),
+            int(self.options.get("retries", DEFAULT_RETRIES)),
+            float(self.options.get("backoff_seconds", DEFAULT_BACKOFF_SECONDS)),
+        )
         status, body = transport.get(partition.url)
         yield (self.options.get("site"), partition.window_no, partition.url, status, body, dt.datetime.now(dt.timezone.utc))
 

@@ -43,3 +43,24 @@ def test_stats_data_source_one_partition_per_window(spark, tmp_path):
     assert [r.window_no for r in rows] == [0, 1, 2]
     assert rows[0].url == first and rows[0].status == 200
     assert rows[2].url.startswith(f"{base}/stats/2024-12-31T00:00Z/2024-12-31T23:59Z/24") and rows[2].status == 404
+
+
+def test_retries_and_concurrency(spark, tmp_path):
+    marks = str(tmp_path)
+
+    class Flaky:
+        """Answers 503 on the first attempt for each URL, then 200 (made up for the test)."""
+
+        def get(self, url):
+            mark = os.path.join(marks, http.url_key(url))
+            if not os.path.exists(mark):
+                open(mark, "w").close()
+                return 503, "busy"
+            return 200, '{"data":[]}'
+
+    req = spark.createDataFrame([(f"https://api.example/r/{i}",) for i in range(12)], "url string")
+    got = http.fetch(req, http.RetryingTransport(Flaky(), retries=2, backoff_seconds=0), partitions=3, concurrency=4).collect()
+    assert len(got) == 12 and {r.status for r in got} == {200}
+    once = http.fetch(req.limit(1).selectExpr("url || '?x' AS url"), http.RetryingTransport(Flaky(), retries=0, backoff_seconds=0))
+    assert [r.status for r in once.collect()] == [503]
+    assert not http.retryable(404) and http.retryable(None) and http.retryable(429) and http.retryable(502)
