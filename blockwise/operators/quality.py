@@ -36,7 +36,9 @@ def reading_gaps(effective: DataFrame) -> DataFrame:
 def missing_blocks(blocks: DataFrame) -> DataFrame:
     """Days strictly between a site's first and last stored daily block that have no daily block."""
     days = daily_rows(blocks).select("site_id", F.col("from_date").alias("missing_from")).distinct()
-    bounds = days.groupBy("site_id").agg(F.min("missing_from").alias("_lo"), F.max("missing_from").alias("_hi"))
+    bounds = days.groupBy("site_id").agg(
+        F.date_trunc("day", F.min("missing_from")).alias("_lo"), F.date_trunc("day", F.max("missing_from")).alias("_hi")
+    )
     n = ((F.unix_seconds("_hi") - F.unix_seconds("_lo")) / DAY_SECONDS).cast("int")
     every = bounds.filter(n >= 2).select(
         "site_id", F.explode(F.sequence(F.lit(1), n - 1)).alias("_k"), "_lo"

@@ -119,3 +119,16 @@ def test_approx_percentiles_within_rank_error(spark):
         target = math.ceil(q * n)
         ok = [j for j in range(1, n + 1) if xs[j - 1] == got and abs(j - target) <= 0.01 * n]
         assert ok, (q, got)
+
+
+def test_missing_blocks_uses_utc_midnights(spark):
+    from blockwise.operators.quality import missing_blocks
+    from blockwise.schemas import BLOCKS
+
+    day = dt.timedelta(days=1)
+    start = dt.datetime(2024, 11, 1, 6)  # a daily block that does not start at midnight
+    rows = [(1, start, start + day, 1, 1, 1, "a"), (1, dt.datetime(2024, 11, 3), dt.datetime(2024, 11, 4), 1, 1, 1, "a"),
+            (1, dt.datetime(2024, 11, 5), dt.datetime(2024, 11, 6), 1, 1, 1, "a"),
+            (1, dt.datetime(2024, 11, 4), dt.datetime(2024, 11, 4, 4), 1, 1, 1, "a")]  # a 4-hour block is not a day
+    got = sorted(r.missing_from for r in missing_blocks(spark.createDataFrame(rows, BLOCKS)).collect())
+    assert got == [dt.datetime(2024, 11, 2), dt.datetime(2024, 11, 4)]
