@@ -60,6 +60,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def parallelism(df: DataFrame) -> int:
+    """Partitions for a repartition of ``df``: the shuffle setting, or more if the input is split finer.
+
+    Range partitioning is not resized at run time, so a large input keeps at least as many ranges
+    as it has input splits.
+    """
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        return max(configured, df.rdd.getNumPartitions())
+    except Exception:
+        return configured
+
+
 def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blockwise.operators.merge import merge_upsert
 from blockwise.schemas import BLOCK_COLUMNS
-from blockwise.session import materialize
+from blockwise.session import materialize, parallelism
 
 MONTH = "from_month"
 
@@ -26,8 +26,7 @@ def clustered(df: DataFrame, partition: str, *within: str) -> DataFrame:
     Each task receives a contiguous slice, so it writes few partition folders, and a large month
     is split over many tasks instead of landing in one.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(n, partition, *within)
+    return df.repartitionByRange(parallelism(df), partition, *within)
 
 
 def partitions_of(batch: DataFrame, partition: str) -> list:
@@ -93,7 +92,7 @@ def sorted_write(df: DataFrame, path: str, sort_key: str = "to_date", partitions
     range read skip most files and row groups. ``site_id`` is a secondary range key so that the
     many blocks sharing one end time can spread over several files.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = partitions or parallelism(df)
     df.repartitionByRange(n, sort_key, "site_id").sortWithinPartitions(sort_key, "site_id").write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
