@@ -61,16 +61,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def parallelism(df: DataFrame) -> int:
-    """Partitions for a repartition of ``df``: the shuffle setting, or more if the input is split finer.
+    """Partitions for a range repartition of ``df``: ``spark.sql.shuffle.partitions``.
 
-    Range partitioning is not resized at run time, so a large input keeps at least as many ranges
-    as it has input splits.
+    Range partitioning is not resized at run time, so size that setting for the cluster. (Asking
+    the input for its partition count is not used: on an adaptive plan it runs the upstream stages.)
     """
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    try:
-        return max(configured, df.rdd.getNumPartitions())
-    except Exception:
-        return configured
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
