@@ -79,5 +79,9 @@ def test_windows_are_partitioned(spark, query):
 
     p = plan(query(spark, data_dir("sf0.001")))
     for line in p.split("\n"):
-        if re.search(r"\bWindow(GroupLimit)? \[", line):
+        if re.search(r"\bWindowGroupLimit \[", line):
+            # WindowGroupLimit [partition keys], [order], function, limit
+            assert re.search(r"WindowGroupLimit \[[^\]]+\], \[", line), line
+        elif re.search(r"\bWindow \[", line):
+            # Window [window expressions], [partition keys], [order]
             assert re.search(r"\], \[[^\]]+\], \[", line), line
