@@ -43,3 +43,16 @@ def test_fitted_bands_label_held_out_blocks(spark):
     for year, cs in TRUE_CUTS.items():
         for label, c in zip(BAND_LABELS[1:], cs):
             assert abs(cuts[(year, label)] - c) <= 3
+
+
+def test_fit_on_stored_blocks_labels_held_out_sites(spark):
+    from tests.conftest import data_dir
+
+    blocks = spark.read.parquet(f"{data_dir('sf0.01')}/intensity_blocks.parquet")
+    train = blocks.filter(F.col("site_id") % 2 == 0)
+    held_out = blocks.filter((F.col("site_id") % 2 == 1) & F.col("intensity_index").isin(BAND_LABELS) & (F.year("from_date") == 2024))
+    fitted = fit_band_cutoffs(train).select("year", "label", "lo", "hi")
+    labelled = band_classify(held_out, fitted)
+    n = labelled.count()
+    right = labelled.filter(F.col("band_label") == F.col("intensity_index")).count()
+    assert n > 50 and right / n >= 0.9
