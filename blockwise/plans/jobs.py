@@ -44,7 +44,7 @@ class BlockStore:
     def stage_and_merge(self, batch: DataFrame) -> DataFrame:
         """Reload the staging table with ``batch`` and merge it into the target in one write."""
         catalog.stage_reload(batch, self.stage)
-        return partitioned.merge_months(self.spark, self.target_path, self.spark.table(self.stage))
+        return partitioned.merge_months(self.spark, self.target_path, self.spark.table(self.stage), batch_is_stored=True)
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.target_path).select(*BLOCK_COLUMNS)

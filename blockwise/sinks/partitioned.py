@@ -45,17 +45,20 @@ def write_months(df: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
-def merge_months(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+def merge_months(spark: SparkSession, path: str, batch: DataFrame, batch_is_stored: bool = False) -> DataFrame:
     """Upsert ``batch`` (one row per key) into the month-partitioned table at ``path``.
 
     Only months present in the batch are read (their values filter the scan, so other month
     folders are never listed or opened) and rewritten (dynamic partition overwrite); other months
     keep their files.
-    The batch is checkpointed once, since the merge reads it several times; the merged months are
+    The batch is checkpointed once, since the merge reads it several times (unless
+    ``batch_is_stored`` says it already is a stored table, such as a staging table); the merged months are
     checkpointed too, so the write never reads the files it replaces. A failed write leaves the
     earlier files in place.
     """
-    b = materialize(with_month(batch.select(*BLOCK_COLUMNS)))
+    b = with_month(batch.select(*BLOCK_COLUMNS))
+    if not batch_is_stored:
+        b = materialize(b)
     target = read_partitions(spark, path, MONTH, partitions_of(b, MONTH))
     merged = merge_upsert(target, b)
     merged = materialize(clustered(merged, MONTH, "site_id", "from_date"))
