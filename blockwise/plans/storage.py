@@ -11,7 +11,7 @@ from blockwise.functions.timefmt import format_minute, parse_timestamp
 from blockwise.operators import merge, records
 from blockwise.operators.ordinal import with_ordinal
 from blockwise.plans.common import tables
-from blockwise.schemas import BLOCK_COLUMNS, BLOCK_VALUES
+from blockwise.schemas import BLOCK_COLUMNS, BLOCK_KEYS, BLOCK_VALUES
 from blockwise.session import run_dir
 from blockwise.sinks import catalog, jdbc, landing, partitioned, snapshot
 
@@ -113,6 +113,24 @@ def jdbc_sink(spark: SparkSession, data_dir: str, mode: str = "overwrite", batch
     )
 
 
+def jdbc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the daily runs' latest block values into a database table with one ``MERGE``.
+
+    The stored blocks are first written to the database table; the batch is staged there and
+    merged by the database. Uses an embedded Derby database in the run's folder, like ``jdbc_sink``.
+    """
+    path, _ = workspace(spark, "jdbc-merge")
+    url = f"jdbc:derby:{path}/derby;create=true"
+    jdbc.jdbc_sink(tables(spark, data_dir, "intensity_blocks"), url, "INTENSITY_BLOCKS", mode="overwrite")
+    batch = merge.latest_per_key(daily_batch_records(spark, data_dir, dedupe=False))
+    jdbc.jdbc_merge(batch, url, "INTENSITY_BLOCKS", BLOCK_KEYS, BLOCK_VALUES)
+    back = spark.read.jdbc(url, "INTENSITY_BLOCKS")
+    return back.select(
+        F.col("site_id").cast("bigint"), "from_date", "to_date",
+        *[F.col(c).cast("smallint").alias(c) for c in BLOCK_VALUES[:3]], "intensity_index",
+    )
+
+
 def merge_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-partitioned block table after merging the latest daily values, touched months only."""
     path, _ = workspace(spark, "merge-sink")

@@ -99,6 +99,20 @@ def test_jdbc_overwrite_and_append(spark, tmp_path):
     assert spark.read.jdbc(url, "B").count() == 2
 
 
+def test_jdbc_merge_upserts_in_the_database(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/mdb;create=true"
+    target = rows(spark, [(1, D[0], D[1], 7, 6, 5, "low"), (1, D[0], D[1], 7, 6, 5, "low"), (2, D[0], D[1], 9, 9, 9, "high")])
+    batch = rows(spark, [(1, D[0], D[1], None, None, None, None), (3, D[0], D[1], 1, 1, 1, "low")])
+    jdbc.jdbc_sink(target, url, "BLOCKS")
+    keys = ["site_id", "from_date", "to_date"]
+    values = ["intensity_max", "intensity_average", "intensity_min", "intensity_index"]
+    jdbc.jdbc_merge(batch, url, "BLOCKS", keys, values)
+    first = sorted(tuple(r) for r in spark.read.jdbc(url, "BLOCKS").collect())
+    assert first == [(1, D[0], D[1], None, None, None, None)] * 2 + [(2, D[0], D[1], 9, 9, 9, "high"), (3, D[0], D[1], 1, 1, 1, "low")]
+    jdbc.jdbc_merge(batch, url, "BLOCKS", keys, values)
+    assert sorted(tuple(r) for r in spark.read.jdbc(url, "BLOCKS").collect()) == first
+
+
 def test_landing_rerun_adds_nothing(spark, tmp_path):
     t = dt.datetime(2024, 11, 3, 6)
     resp = spark.createDataFrame(
