@@ -58,3 +58,30 @@ def test_latest_feed_and_merge_on_odd_rows(spark):
     merged = runs.merge_dimension(spark, d)
     dim_ids = {r.id for r in spark.read.parquet(f"{d}/beer_dim.parquet").select("id").collect()}
     assert merged.count() == len(dim_ids | set(by_id))
+
+
+def test_pages_to_feed_then_merge(spark):
+    from pyspark.sql import functions as F
+
+    from blockwise.operators.dimension import pages_to_feed
+    from blockwise.operators.merge import merge_dimension
+    from blockwise.plans.runs import latest_feed
+
+    # Pages of a random-record API, made up for the test.
+    t1, t2 = dt.datetime(2024, 11, 1, 1), dt.datetime(2024, 11, 1, 2)
+    rec = lambda i, name: (
+        f'{{"id": {i}, "uid": "u{i}", "brand": "B", "name": "{name}", "style": "S", "hop": null, '
+        f'"malts": "M", "alcohol": "5%", "blg": "12°Blg", "extra": 1}}'
+    )
+    pages = spark.createDataFrame(
+        [(200, t1, f"[{rec(1, 'a')}, {rec(2, 'b')}]"), (200, t2, f"[{rec(1, 'c')}]"), (500, t2, "busy"),
+         (200, t2, '[{"uid": "no id"}]'), (200, t2, "[1,")],
+        "status int, fetched_at timestamp, body string",
+    )
+    feed = pages_to_feed(pages)
+    got = sorted((r.id, r.name, r.hop, r.fetched_at) for r in feed.collect())
+    assert got == [(1, "a", None, t1), (1, "c", None, t2), (2, "b", None, t1)]
+    now = dt.datetime(2025, 2, 1)
+    empty = spark.createDataFrame([], "id long, " + ", ".join(f"{c} string" for c in BEER_ATTRS) + ", created_at timestamp, updated_at timestamp")
+    dim = {r.id: r for r in merge_dimension(empty, latest_feed(feed), F.lit(now).cast("timestamp")).collect()}
+    assert dim[1].name == "c" and dim[2].created_at == now
