@@ -266,7 +266,13 @@ def split_valid(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     from blockwise.session import materialize
 
-    classified = materialize(parse_once(responses))
+    return split_classified(materialize(parse_once(responses)))
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_valid`` for responses already classified (and checkpointed) by ``parse_once``."""
+    from blockwise.session import materialize
+
     checked = check_records(records_of(classified, dedupe=False))
     rejects = response_rejects(classified).unionByName(
         checked.filter(F.col("reason").isNotNull()).select("response_id", "pos", "site_id", "reason").distinct()

@@ -31,13 +31,16 @@ class BlockStore:
         self.target_path = f"{self.path}/intensity_blocks"
         partitioned.write_months(tables(spark, data_dir, "intensity_blocks"), self.target_path)
 
-    def parse(self, responses: DataFrame) -> DataFrame:
+    def parse(self, responses: DataFrame, snapshot_path: str | None = None) -> DataFrame:
         """Parse bodies once, write every reject with its reason, return the valid records.
 
-        The classified responses (parsed record arrays, no body text) are checkpointed; rejects
-        and records are read from them without parsing again.
+        The classified responses (parsed record arrays, no body text) are checkpointed; rejects,
+        records and the optional raw-record snapshot are read from them without parsing again.
         """
-        valid, rejects = records.split_valid(responses)
+        classified = materialize(records.parse_once(responses))
+        if snapshot_path:
+            record_snapshot(records.records_of(classified), snapshot_path)
+        valid, rejects = records.split_classified(classified)
         rejects.write.mode("append").parquet(f"{self.path}/rejects")
         return valid
 
@@ -54,9 +57,11 @@ def _jobs(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     return tables(spark, data_dir, "responses").filter(F.col("job") == F.lit(job))
 
 
-def load_responses(store: BlockStore, responses: DataFrame, alerts_path: str | None = None) -> DataFrame:
+def load_responses(
+    store: BlockStore, responses: DataFrame, alerts_path: str | None = None, snapshot_path: str | None = None
+) -> DataFrame:
     """Rejects out, latest valid value per key staged and merged, one alert row per run."""
-    valid = store.parse(responses)
+    valid = store.parse(responses, snapshot_path)
     if alerts_path:
         alerts_for_runs(merge.first_block_per_run(valid)).write.mode("overwrite").parquet(alerts_path)
     return store.stage_and_merge(merge.latest_per_key(valid))
@@ -100,22 +105,23 @@ def extract_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed the block table by appending every valid backfill record; save the raw snapshot."""
     path, ns = storage.workspace(spark, "backfill")
-    resp = _jobs(spark, data_dir, "backfill")
-    raw = materialize(records.raw_records(resp))
+    classified = materialize(records.parse_once(_jobs(spark, data_dir, "backfill")))
+    raw = records.records_of(classified)
     record_snapshot(raw, f"{path}/snapshot")
-    records.response_quarantine(resp).write.mode("append").parquet(f"{path}/rejects")
+    checked = records.check_records(raw)
+    records.response_rejects(classified).unionByName(
+        checked.filter(F.col("reason").isNotNull()).select("response_id", "pos", "site_id", "reason")
+    ).write.mode("append").parquet(f"{path}/rejects")
     target, _ = catalog.create_block_tables(spark, ns, path)
     catalog.seed_table(tables(spark, data_dir, "intensity_blocks"), target)
-    catalog.append_load(records.conform_schema(raw).select(*BLOCK_COLUMNS), target)
+    catalog.append_load(records.conform_checked(checked).select(*BLOCK_COLUMNS), target)
     return spark.table(target)
 
 
 def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerunnable backfill: merge the latest backfill value of each key instead of appending."""
     store = BlockStore(spark, data_dir, "backfill-merge")
-    resp = _jobs(spark, data_dir, "backfill")
-    record_snapshot(records.raw_records(resp), f"{store.path}/snapshot")
-    load_responses(store, resp)
+    load_responses(store, _jobs(spark, data_dir, "backfill"), snapshot_path=f"{store.path}/snapshot")
     return store.table()
 
 
