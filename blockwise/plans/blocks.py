@@ -138,3 +138,22 @@ def top_intensity_blocks(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def band_cutoff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band cut-offs per year learned from the stored blocks' averages and labels."""
     return band_fit.fit_band_cutoffs(tables(spark, data_dir, "intensity_blocks"))
+
+
+def region_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's monthly mix of band labels on its stored daily blocks, as counts and shares.
+
+    Labels are normalised (trimmed, lower case) so that 'High' and 'high ' count as 'high'; a
+    missing label is its own group. Counts are reduced per site and month before the join with
+    sites, and the share's denominator is a window over the few labels of one region and month.
+    """
+    b = quality.daily_rows(tables(spark, data_dir, "intensity_blocks"))
+    label = F.lower(F.trim(F.col("intensity_index")))
+    per_site = b.groupBy("site_id", F.date_format("from_date", "yyyy-MM").alias("month"), label.alias("label")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_region = _with_region(spark, data_dir, per_site).groupBy("region_id", "month", "label").agg(
+        F.sum("_n").cast("long").alias("n")
+    )
+    total = Window.partitionBy("region_id", "month")
+    return per_region.withColumn("share", F.col("n") / F.sum("n").over(total))
