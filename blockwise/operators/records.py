@@ -269,15 +269,20 @@ def split_valid(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_classified(materialize(parse_once(responses)))
 
 
-def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``split_valid`` for responses already classified (and checkpointed) by ``parse_once``."""
+def split_classified(classified: DataFrame, store_valid: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``split_valid`` for responses already classified (and checkpointed) by ``parse_once``.
+
+    With ``store_valid`` off the valid records stay a plan over the checkpoint, for callers that
+    read them once.
+    """
     from blockwise.session import materialize
 
     checked = check_records(records_of(classified, dedupe=False))
     rejects = response_rejects(classified).unionByName(
         checked.filter(F.col("reason").isNotNull()).select("response_id", "pos", "site_id", "reason").distinct()
     )
-    return materialize(conform_checked(checked)), rejects
+    valid = conform_checked(checked)
+    return (materialize(valid) if store_valid else valid), rejects
 
 
 def union_batches(batches: list[DataFrame]) -> DataFrame:

@@ -47,6 +47,8 @@ def merge_newer(spark: SparkSession, target_path: str, latest: DataFrame) -> Non
         F.col("pos").alias("_pos"),
     ))
     cand = materialize(cand)
+    if cand.isEmpty():
+        return
     target = partitioned.read_partitions(spark, target_path, partitioned.MONTH, partitioned.partitions_of(cand, partitioned.MONTH))
     stored = target.groupBy(*BLOCK_KEYS).agg(F.max(F.struct(*WINNER)).alias("_stored"))
     newer = cand.join(stored, BLOCK_KEYS, "left").filter(
@@ -71,10 +73,9 @@ def stream_upsert(stream: DataFrame, target_path: str, checkpoint: str, rejects_
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        valid, rejects = records.split_valid(_daily(batch))
+        classified = materialize(records.parse_once(_daily(batch)))
+        valid, rejects = records.split_classified(classified, store_valid=False)
         rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
-        if valid.isEmpty():
-            return
         latest = merge.pick_max(
             valid, BLOCK_KEYS, ["fetched_at", "response_id", "pos"], BLOCK_VALUES + ["fetched_at", "response_id", "pos"]
         )
