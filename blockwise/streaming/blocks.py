@@ -90,11 +90,12 @@ def stream_block_stats(readings: DataFrame, stats_path: str, checkpoint: str, la
     """Run the block stream until all available readings are consumed, upserting rows by key."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Every action on the micro-batch would rerun the stateful step: store its rows once.
-        rows = materialize(batch.withColumn("from_month", F.date_format("from_date", "yyyy-MM")))
+        # Every action on the micro-batch would rerun the stateful step: store its rows once. The
+        # table is partitioned by day, so a batch rewrites only the days it touched.
+        rows = materialize(batch.withColumn("from_day", F.to_date("from_date")))
         if rows.isEmpty():
             return
-        partitioned.upsert_by_key(batch.sparkSession, stats_path, rows, ["site_id", "from_date"], "from_month")
+        partitioned.upsert_by_key(batch.sparkSession, stats_path, rows, ["site_id", "from_date"], "from_day")
 
     ship_package(readings.sparkSession)
     q = (
