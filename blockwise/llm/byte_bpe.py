@@ -62,39 +62,35 @@ def _pieces(ranks: bytes, split: str) -> _Pieces:
     return _Pieces(ranks, split)
 
 
-def _scan(text: str, start: int, split: str) -> tuple[list[int], list[int]]:
+def _scan(text: str, start: int, split: str, chunk: int, overlap: int) -> tuple[list[int], list[int]]:
     """Boundaries of a scan of the chunk at ``start``: those in its head, and those in its tail.
 
     A pre-token near the chunk's end may be cut off, and a contraction has up to three characters,
     so the tail leaves out boundaries that close to the end.
     """
     ends = start + np.cumsum([0, *map(len, regex.findall(split, text))])
-    head = ends[ends <= start + OVERLAP_CHARS]
-    tail = ends[(ends >= start + CHUNK_CHARS) & (ends < start + len(text) - 3)]
+    head = ends[ends <= start + overlap]
+    tail = ends[(ends >= start + chunk) & (ends < start + len(text) - 3)]
     return head.tolist(), tail.tolist()
 
 
-def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Overlapping chunks of long texts."""
-    keys, starts, chunks = [], [], []
-    for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist(), strict=True):
-        for start in range(0, len(text), CHUNK_CHARS):
-            keys.append(key)
-            starts.append(start)
-            chunks.append(text[start : start + CHUNK_CHARS + OVERLAP_CHARS])
-    return pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(starts, pa.int64()), pa.array(chunks, pa.string())], ["key", "start", "chunk"])
-
-
-def _stitched(long_texts: DataFrame, split: str) -> DataFrame:
+def _stitched(long_texts: DataFrame, split: str, chunk: int, overlap: int) -> DataFrame:
     """Pieces (key, part, text) of the texts (key, text); every piece starts and ends at true boundaries.
 
     A chunk that shares no boundary with the one before it (an unbroken run longer than the overlap)
     is joined to it, so the result is exact for any text.
     """
-    chunks = map_batches(long_texts, _cut, "key string, start long, chunk string").repartition("key", "start")
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, texts = batch["key"].to_pylist(), batch["text"].to_pylist()
+        rows = [(key, at, text[at : at + chunk + overlap]) for key, text in zip(keys, texts, strict=True) for at in range(0, len(text), chunk)]
+        columns = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string()), strict=True)], ["key", "start", "chunk"])
+
+    chunks = map_batches(long_texts, cut, "key string, start long, chunk string").repartition("key", "start")
 
     def boundaries(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [_scan(text, start, split) for text, start in zip(batch["chunk"].to_pylist(), batch["start"].to_pylist(), strict=True)]
+        found = [_scan(text, start, split, chunk, overlap) for text, start in zip(batch["chunk"].to_pylist(), batch["start"].to_pylist(), strict=True)]
         columns = [*batch.columns, pa.array([h for h, _ in found], pa.list_(pa.int64())), pa.array([t for _, t in found], pa.list_(pa.int64()))]
         return pa.RecordBatch.from_arrays(columns, ["key", "start", "chunk", "head", "tail"])
 
@@ -116,18 +112,22 @@ def _joined(order: str, col: str) -> Column:
     return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order, F.col(col).cast("string").alias("x")))), lambda r: r["x"]), "")
 
 
-def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", split: str = SPLIT) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", split: str = SPLIT,
+    chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS,
+) -> DataFrame:
     """Token ids of every text: ``id_col``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers).
 
     Special tokens are ordinary text. A null or empty text has no tokens; repeated rows give repeated
-    results; an empty table gives none. Other columns of ``docs`` are not read. ``ranks_path`` is read
+    results; an empty table gives none. Texts over ``chunk`` characters are cut into chunks that reach
+    ``overlap`` characters into the next. Other columns of ``docs`` are not read. ``ranks_path`` is read
     on the driver and sent to the executors.
     """
     spark = docs.sparkSession
     with open(ranks_path, "rb") as f:
         ranks = spark.sparkContext.broadcast(f.read())
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    is_long = F.length("text") > CHUNK_CHARS
+    is_long = F.length("text") > chunk
 
     def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = pa.array(map(_pieces(ranks.value, split).encode, batch["text"].to_pylist()), pa.binary())
@@ -137,7 +137,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     short = map_batches(rows.filter(~is_long), encoded, f"id {id_type}, ids binary")
 
     long_rows = rows.filter(is_long).withColumn("key", F.sha2("text", 256))
-    parts = map_batches(_stitched(long_rows.select("key", "text").dropDuplicates(["key"]), split), encoded, "key string, part long, ids binary")
+    parts = map_batches(_stitched(long_rows.select("key", "text").dropDuplicates(["key"]), split, chunk, overlap), encoded, "key string, part long, ids binary")
     whole = parts.groupBy("key").agg(_joined("part", "ids").cast("binary").alias("ids"))
     both = short.unionByName(long_rows.select("id", "key").join(whole, "key").select("id", "ids"))
     return both.select(F.col("id").alias(id_col), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")

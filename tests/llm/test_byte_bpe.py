@@ -17,14 +17,12 @@ TEXTS = [
 
 
 @pytest.mark.parametrize("chunk, overlap", [(32_768, 1_024), (64, 16), (50, 5)])
-def test_ids_equal_whole_text_encoding(spark, monkeypatch, chunk, overlap):
-    monkeypatch.setattr(byte_bpe, "CHUNK_CHARS", chunk)
-    monkeypatch.setattr(byte_bpe, "OVERLAP_CHARS", overlap)
+def test_ids_equal_whole_text_encoding(spark, chunk, overlap):
     with open(RANKS, "rb") as f:
         library = byte_bpe._pieces(f.read(), byte_bpe.SPLIT).encoding
     rows = [(i % 14, t, b"x") for i, t in enumerate(TEXTS)]
     df = spark.createDataFrame(rows, "doc_id long, text string, ids binary")
-    got = byte_bpe.decode(byte_bpe.encode(df, RANKS), RANKS).collect()
+    got = byte_bpe.decode(byte_bpe.encode(df, RANKS, chunk=chunk, overlap=overlap), RANKS).collect()
     want = sorted((i % 14, library.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(TEXTS))
     assert sorted((r.doc_id, np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded)) for r in got) == want
     assert all(r.n_tokens * 4 == len(r.ids) for r in got)
