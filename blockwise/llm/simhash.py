@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockwise.llm.common import map_batches, read, text_bytes
@@ -59,13 +59,14 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``id`` and 64-bit ``fp`` of every row. Null and empty texts have fingerprint 0."""
+    """``id``, ``version`` (a hash of the text) and 64-bit ``fp`` of every row; 0 for texts without words."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch["id"], pa.array([fingerprint(x, shingle) for x in batch["text"].to_pylist()], pa.int64())], ["id", "fp"])
+        return pa.RecordBatch.from_arrays(
+            [batch["id"], batch["version"], pa.array([fingerprint(x, shingle) for x in batch["text"].to_pylist()], pa.int64())], ["id", "version", "fp"])
 
-    rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
-    return map_batches(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, fp long")
+    rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), text_bytes(text_col).alias("text"))
+    return map_batches(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, version int, fp long")
 
 
 def block_masks(max_bits: int) -> list[int]:
@@ -160,6 +161,16 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _members(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """(id, version, fp, root, component_id) of every row; ``root`` is a fingerprint that names the component."""
+    prints = materialize(fingerprints(docs, id_col, text_col, shingle))
+    firsts = materialize(prints.groupBy("fp").agg(F.min("id").alias("first")))
+    found = components(links(firsts.select("fp"), max_bits))
+    member = firsts.join(found, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    smallest = member.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(member.join(smallest, "root").select("fp", "root", "component_id"), "fp")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -170,16 +181,22 @@ def near_duplicates(
     Repeated rows share a component, null ids count as larger than any id, and an empty table gives
     no rows. Other columns of ``docs`` are not read.
     """
-    prints = materialize(fingerprints(docs, id_col, text_col, shingle))
-    firsts = materialize(prints.groupBy("fp").agg(F.min("id").alias("first")))
-    found = components(links(firsts.select("fp"), max_bits))
-    member = firsts.join(found, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    smallest = member.groupBy("root").agg(F.min("first").alias("component_id"))
-    member = member.join(smallest, "root").select("fp", "component_id")
-    return prints.join(member, "fp").select(
+    return _members(docs, id_col, text_col, shingle, max_bits).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate component: its smallest id, any of equal rows."""
+    members = _members(docs, id_col, text_col, shingle, max_bits)
+    smallest = members.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "version")).alias("m")).select("m.id", "m.version")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own"), F.hash(text_col).alias("v"))
+    kept = rows.join(smallest, F.col("own").eqNullSafe(F.col("id")) & (F.col("v") == F.col("version")), "left_semi")
+    order = Window.partitionBy("own", "v").orderBy("own", "v")
+    return kept.withColumn("copy", F.row_number().over(order)).filter("copy = 1").select("row.*")
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return near_duplicates(read(spark, data_dir, "documents"))

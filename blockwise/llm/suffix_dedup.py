@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwise.llm.common import map_batches, read, text_bytes
@@ -221,6 +221,12 @@ def remove_repeats(
     return joined.select("row", cut_udf(F.struct("data", "spans")).alias("repeats")).select("row.*", "repeats")
 
 
+def whole_characters(kept_col: str) -> Column:
+    """Kept bytes as text; a character that lost some of its bytes goes."""
+    drop_broken = F.arrow_udf(lambda kept: pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string()), "string")
+    return drop_broken(kept_col)
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, how many repeat elsewhere in passages of 400 bytes, and a digest of the rest."""
     found = remove_repeats(read(spark, data_dir, "documents"))

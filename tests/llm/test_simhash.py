@@ -52,6 +52,9 @@ def test_components_equal_all_pairs(spark):
     got = sorted(tuple(r) for r in simhash.near_duplicates(df).collect())
     assert got == plain_components(rows)
     assert len({r[2] for r in got}) < len(rows) - 10
+    kept = simhash.drop_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({r[2] for r in got})
 
 
 def test_empty_table(spark):
