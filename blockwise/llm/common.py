@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,3 +31,18 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | N
                 yield out
 
     return df.mapInArrow(run, schema)
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], col: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches sorted by an integer column so that no run of equal values is split."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pa.concat_batches([rest, batch])
+        if len(rest):
+            values = rest[col].to_numpy()
+            cut = int(np.searchsorted(values, values[-1]))
+            if cut:
+                yield rest.slice(0, cut)
+                rest = rest.slice(cut)
+    if rest is not None and len(rest):
+        yield rest

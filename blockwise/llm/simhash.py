@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockwise.llm.common import map_batches, read, text_bytes
+from blockwise.llm.common import map_batches, read, text_bytes, whole_runs
 from blockwise.session import checked_broadcast, materialize, ship_package
 
 SHINGLE_WORDS = 4
@@ -123,25 +123,14 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ship_package(distinct.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = fp = np.empty(0, np.int64)
-        for batch in batches:
-            group = np.concatenate((group, batch["bucket"].to_numpy()))
-            fp = np.concatenate((fp, batch["fp"].to_numpy()))
-            whole = int(np.searchsorted(group, group[-1])) if len(group) else 0  # the last run may go on
-            if whole:
-                yield _links_batch(*_linked(group[:whole], fp[:whole], max_bits))
-                group, fp = group[whole:], fp[whole:]
-        if len(fp):
-            yield _links_batch(*_linked(group, fp, max_bits))
+        for batch in whole_runs(batches, "bucket"):
+            a, b = _linked(batch["bucket"].to_numpy(), batch["fp"].to_numpy(), max_bits)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     buckets = dealt.repartition("bucket").sortWithinPartitions("bucket")
     return buckets.mapInArrow(run, "a long, b long").distinct()
 
 
-def _links_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b); the root is the component's smallest node.
 

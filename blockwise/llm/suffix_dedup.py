@@ -10,7 +10,8 @@ there are at most logarithmically many.
 from __future__ import annotations
 
 import hashlib
-from functools import cache
+from collections.abc import Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.llm.common import map_batches, read, text_bytes
-from blockwise.session import run_dir
+from blockwise.llm.common import map_batches, read, text_bytes, whole_runs
+from blockwise.session import checked_broadcast, run_dir
 
 MATCH_BYTES = 400
 LEAD_BYTES = 96
 BATCHES = 2
+#: Different suffixes with equal beginnings that are compared in one task.
+CROWDED = 1000
 #: Bytes of a text that are scanned at a time; positions within take the low 20 bits of a sampling key.
 SCAN_BYTES = 1 << 19
 _POSITION_BITS = 20
@@ -101,19 +104,15 @@ class SuffixIndex:
         self.spark, self.folder, self.levels, self.batches = spark, folder, {}, 0
 
     def add(self, batch: DataFrame) -> DataFrame:
-        """Take in sampled suffixes and return those that may repeat, of this batch or an earlier one.
+        """Take in sampled suffixes and return those that share their leading bytes with others.
 
-        Rows are (key, body, copies, other, first): ``other`` tells that suffixes with the same leading
-        bytes go on differently, and ``first`` is one place where the suffix's bytes can be read.
+        Rows are (key, body, copies, bodies), of this batch or an earlier one: how often the suffix has
+        occurred so far, and how many different suffixes have begun like it.
         """
-        arrays = batch.groupBy("key", "body").agg(F.count("*").alias("copies"), F.min(F.struct("id", "version", "start", "n")).alias("first"))
-        own = self._write(arrays, f"batch-{self.batches}")
-        scanned = [own.withColumn("new", F.lit(1))]
-        scanned += [level.join(own.select("key"), "key", "left_semi").withColumn("new", F.lit(0)) for level in self.levels.values()]
-        merged = _merge(scanned)
+        own = self._write(batch.groupBy("key", "body").agg(F.count("*").alias("copies")), f"batch-{self.batches}")
+        merged = _merge([own, *(level.join(own.select("key"), "key", "left_semi") for level in self.levels.values())])
         shared = merged.groupBy("key").agg(F.count("*").alias("bodies"), F.sum("copies").alias("all")).filter("all > 1")
-        repeats = merged.join(shared, "key").select("key", "body", "copies", (F.col("bodies") > 1).alias("other"), "first")
-        found = self._write(repeats, f"repeats-{self.batches}")
+        found = self._write(merged.join(shared, "key").select("key", "body", "copies", "bodies"), f"shared-{self.batches}")
 
         level, equal = 0, [own]
         while level in self.levels:
@@ -124,35 +123,62 @@ class SuffixIndex:
         return found
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return _stored(df, f"{self.folder}/{name}")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _merge(arrays: list[DataFrame]) -> DataFrame:
-    both = arrays[0].select("key", "body", "copies", "first")
-    for other in arrays[1:]:
-        both = both.unionByName(other.select("key", "body", "copies", "first"))
-    return both.groupBy("key", "body").agg(F.sum("copies").alias("copies"), F.min("first").alias("first"))
+    return reduce(DataFrame.unionByName, arrays).groupBy("key", "body").agg(F.sum("copies").alias("copies"))
+
 
+def _signatures(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every passage in the suffixes' bytes: its row of the batch, its place there, its fingerprint."""
+    data = batch["data"].to_pylist()
+    counts = np.array([len(x) - length + 1 for x in data], np.int64)
+    rows = np.repeat(np.arange(len(data)), counts)
+    at = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = [xxhash.xxh3_64_intdigest(x[i : i + length]) for x, n in zip(data, counts.tolist(), strict=True) for i in range(n)]
+    return rows, at, np.array(hashes, np.uint64).view(np.int64)
 
-def _passages(docs: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
-    """Which passages of suffixes that go on differently repeat: (key, body, at array<long>)."""
-    where = repeats.select("key", "body", "first.*")
-    texts = where.join(docs.withColumnRenamed("id", "own").withColumnRenamed("version", "v"), F.col("id").eqNullSafe(F.col("own")) & (F.col("version") == F.col("v")))
-    texts = texts.select("key", "body", F.expr(f"substring(data, int(start) + 1, int(n) + {length - 1})").alias("data"))
 
-    def prints(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data = batch["data"].to_pylist()
-        counts = [len(x) - length + 1 for x in data]
-        rows = pa.array(np.repeat(np.arange(len(data)), counts))
-        at = [i for n in counts for i in range(n)]
-        hashes = [_signed(xxhash.xxh3_64_intdigest(x[i : i + length])) for x, n in zip(data, counts, strict=True) for i in range(n)]
-        return pa.RecordBatch.from_arrays([batch["key"].take(rows), batch["body"].take(rows), pa.array(at, pa.int64()), pa.array(hashes, pa.int64())], ["key", "body", "at", "print"])
+def _repeated_passages(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """Which passages repeat among suffixes that begin alike and go on differently: (key, body, at).
 
-    each = map_batches(texts.dropDuplicates(["key", "body"]), prints, "key long, body long, at long, print long")
-    again = each.groupBy("key", "print").agg(F.count("*").alias("times")).filter("times > 1").drop("times")
-    return each.join(again, ["key", "print"]).groupBy("key", "body").agg(F.collect_list("at").alias("at"))
+    ``places`` has one place to read each suffix at. Suffixes that begin alike are compared in one task
+    while they are few; where they are many, their passages are dealt out by fingerprint.
+    """
+
+    def with_bytes(chosen: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("id").alias("own"), F.col("version").alias("v"), "data")
+        found = texts.join(checked_broadcast(chosen), F.col("own").eqNullSafe(F.col("id")) & (F.col("v") == F.col("version")))
+        part = F.expr(f"substring(data, int(start) + 1, int(n) + {length - 1})")
+        return found.select("key", "body", part.alias("data")).dropDuplicates(["key", "body"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_runs(batches, "key"):
+            rows, at, prints = _signatures(batch, length)
+            keys = batch["key"].to_numpy()[rows]
+            order = np.lexsort((prints, keys))
+            same = (np.diff(keys[order]) == 0) & (np.diff(prints[order]) == 0)
+            again = np.sort(order[np.concatenate(([False], same)) | np.concatenate((same, [False]))]) if len(order) else order
+            owners, sizes = np.unique(rows[again], return_counts=True)
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(at[again]))
+            yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(owners)), batch["body"].take(pa.array(owners)), lists], ["key", "body", "at"])
+
+    def passages(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, at, prints = _signatures(batch, length)
+        return pa.RecordBatch.from_arrays(
+            [batch["key"].take(pa.array(rows)), batch["body"].take(pa.array(rows)), pa.array(at), pa.array(prints)], ["key", "body", "at", "print"])
+
+    few = with_bytes(places.filter(F.col("bodies") <= CROWDED)).repartition("key").sortWithinPartitions("key")
+    dealt = map_batches(with_bytes(places.filter(F.col("bodies") > CROWDED)), passages, "key long, body long, at long, print long")
+    again = dealt.groupBy("key", "print").agg(F.count("*").alias("times")).filter("times > 1").drop("times")
+    crowded = dealt.join(again, ["key", "print"]).groupBy("key", "body").agg(F.collect_list("at").alias("at"))
+    return few.mapInArrow(compare, "key long, body long, at array<long>").unionByName(crowded)
 
 
 def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES, lead: int = LEAD_BYTES, batches: int = BATCHES) -> DataFrame:
@@ -160,30 +186,23 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES, lead: int = LEAD_
 
     One row (id, version, spans) for each document that has any; spans may touch or overlap.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "suffixes")
-    sampled = suffixes(docs, length, lead).withColumn("batch", F.pmod("version", F.lit(batches)))
-    sampled.write.partitionBy("batch").parquet(f"{folder}/sampled")
-    stored = spark.read.schema(sampled.schema).parquet(f"{folder}/sampled")
-    index = SuffixIndex(spark, folder)
-    found = [index.add(stored.filter(F.col("batch") == i).drop("batch")) for i in range(batches)]
-    repeats = found[0]
-    for more in found[1:]:
-        repeats = repeats.unionByName(more)
-    repeats = repeats.groupBy("key", "body").agg(F.max("copies").alias("copies"), F.max("other").alias("other"), F.min("first").alias("first"))
-
-    every = F.array(F.struct(F.lit(0).cast("long").alias("from"), (F.col("first.n") - 1).alias("to")))
-    whole = repeats.filter("copies > 1").select("key", "body", every.alias("runs"))
-    partly = _passages(docs, repeats.filter("other"), length).select(
-        "key", "body", F.transform("at", lambda x: F.struct(x.alias("from"), x.alias("to"))).alias("runs"))
-    partly = partly.join(whole, ["key", "body"], "left_anti")
-    hits = stored.join(whole.unionByName(partly), ["key", "body"]).select("id", "version", F.transform(
-        "runs", lambda r: F.struct((F.col("start") + r["from"]).alias("from"), (F.col("start") + r["to"] + length).alias("to"))).alias("spans"))
-    return hits.groupBy("id", "version").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    folder = run_dir(docs.sparkSession, "suffixes")
+    sampled = _stored(suffixes(docs, length, lead), f"{folder}/sampled")
+    index = SuffixIndex(docs.sparkSession, folder)
+    shared = [index.add(sampled.filter(F.pmod("version", F.lit(batches)) == i)) for i in range(batches)]
+    shared = reduce(DataFrame.unionByName, shared).groupBy("key", "body").agg(F.max("copies").alias("copies"), F.max("bodies").alias("bodies"))
+    found = _stored(sampled.join(shared, ["key", "body"]), f"{folder}/found")
+
+    whole = found.filter("copies > 1").select("id", "version", F.struct("start", (F.col("start") + F.col("n") - 1 + length).alias("end")).alias("span"))
+    places = found.filter("bodies > 1").dropDuplicates(["key", "body"]).drop("copies")
+    partly = _repeated_passages(docs, places, length)
+    single = found.filter("copies = 1").join(partly, ["key", "body"]).withColumn("first", F.explode("at"))
+    single = single.select("id", "version", F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("first") + length).alias("end")).alias("span"))
+    return whole.unionByName(single).groupBy("id", "version").agg(F.collect_list("span").alias("spans"))
 
 
 def _cut(data: bytes, spans: np.ndarray) -> tuple[bytes, int]:
-    """The bytes outside all spans (from, to), and how many separate stretches were taken out."""
+    """The bytes outside all spans (start, end), and how many separate stretches were taken out."""
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
     ends = np.maximum.accumulate(spans[:, 1])
     new = np.concatenate(([True], spans[1:, 0] > ends[:-1]))
@@ -210,14 +229,15 @@ def remove_repeats(
         for x, runs in zip(batch.field(0), batch.field(1), strict=True):
             text = x.as_py()
             flat = runs.values
-            kept, n = (text, 0) if flat is None else _cut(text, np.column_stack((flat.field("from").to_numpy(), flat.field("to").to_numpy())))
+            kept, n = (text, 0) if flat is None else _cut(text, np.column_stack((flat.field("start").to_numpy(), flat.field("end").to_numpy())))
             out.append((len(text), len(text) - len(kept), n, kept))
         n_bytes, removed, count, kept = zip(*out, strict=True) if out else ((), (), (), ())
         return pa.StructArray.from_arrays([pa.array(n_bytes, pa.int64()), pa.array(removed, pa.int64()), pa.array(count, pa.int64()), pa.array(kept, pa.binary())], ["n_bytes", "n_removed", "n_spans", "kept"])
 
     cut_udf = F.arrow_udf(lambda r: cut(r), "n_bytes long, n_removed long, n_spans long, kept binary")
     rows = docs.drop("repeats").select(F.struct("*").alias("row"), F.col(id_col).alias("own"), F.hash(data).alias("v"), data.alias("data"))
-    joined = rows.join(spans, F.col("own").eqNullSafe(F.col("id")) & (F.col("v") == F.col("version")), "left")
+    same = F.col("own").eqNullSafe(F.col("id")) & (F.col("v") == F.col("version"))
+    joined = rows.join(spans, same, "left")
     return joined.select("row", cut_udf(F.struct("data", "spans")).alias("repeats")).select("row.*", "repeats")
 
 

@@ -23,8 +23,9 @@ def plain(rows, length):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("batches, length, lead", [(1, 40, 12), (3, 40, 12), (4, 30, 30)])
-def test_equals_scan_of_every_string(spark, batches, length, lead):
+@pytest.mark.parametrize("batches, length, lead, crowded", [(1, 40, 12, 1000), (3, 40, 12, 3), (4, 30, 30, 0)])
+def test_equals_scan_of_every_string(spark, monkeypatch, batches, length, lead, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
     rng = random.Random(7)
     make = lambda n: "".join(rng.choices("abcdé \n", k=n))
     shared = [make(n) for n in (25, 39, 45, 70, 300)]
