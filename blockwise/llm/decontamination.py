@@ -48,16 +48,19 @@ def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _probes(docs: DataFrame, items: DataFrame, window: int, probes: int) -> DataFrame:
-    """The rarest terms of every window that can occur: (item_id, item, window, term, at, probes)."""
+    """Items with windows that can occur: (item_id, item, key, windows).
+
+    ``windows`` has the places of each such window's rarest terms in the item.
+    """
     placed = items.select("item_id", "item", F.posexplode("item").alias("at", "term"))
     times = _occurrences(docs, placed.select("term").distinct()).groupBy("term").agg(F.count("*").alias("times"))
     ranked = placed.join(times, "term", "left").groupBy("item_id", "item").agg(
-        F.array_sort(F.collect_list(F.struct("at", F.coalesce("times", F.lit(0)).alias("times"), "term"))).alias("terms"))
-    starts = ranked.withColumn("window", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("item") - window))))
-    inside = F.transform(F.slice("terms", F.col("window") + 1, window), lambda t: F.struct(t["times"].alias("times"), t["at"].alias("at"), t["term"].alias("term")))
-    rare = starts.withColumn("rare", F.slice(F.array_sort(inside), 1, probes)).filter(F.col("rare")[0]["times"] > 0)
-    return rare.select("item_id", "item", "window", F.size("rare").alias("probes"), F.explode("rare").alias("r")).select(
-        "item_id", "item", "window", "probes", "r.at", "r.term")
+        F.array_sort(F.collect_list(F.struct("at", F.coalesce("times", F.lit(0)).alias("times")))).alias("places"))
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("item") - window))
+    rare = F.transform(starts, lambda s: F.slice(F.array_sort(F.transform(
+        F.slice("places", s + 1, window), lambda t: F.struct(t["times"].alias("times"), t["at"].alias("at")))), 1, probes))
+    windows = F.transform(F.filter(rare, lambda r: r[0]["times"] > 0), lambda r: F.transform(r, lambda t: t["at"]))
+    return ranked.select("item_id", "item", F.xxhash64("item_id", "item").alias("key"), windows.alias("windows")).filter(F.size("windows") > 0)
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -74,25 +77,29 @@ def proximity_matches(
     the position its first word would have, which may lie before the document's start.
     """
     keyed = _keyed(docs, id_col, text_col)
-    sought = _probes(keyed, _items(benchmark, item_col, "text"), window, probes)
     folder = run_dir(docs.sparkSession, "postings")
-    sought.write.parquet(f"{folder}/probes")
-    sought = docs.sparkSession.read.schema(sought.schema).parquet(f"{folder}/probes")
-    postings = _occurrences(keyed, sought.select("term").distinct())
-    postings.write.parquet(f"{folder}/postings")
-    postings = docs.sparkSession.read.schema(postings.schema).parquet(f"{folder}/postings")
+    items = _stored(_probes(keyed, _items(benchmark, item_col, "text"), window, probes), f"{folder}/items")
+    sought = items.select("key", F.array_min(F.transform("windows", F.size)).alias("least"), F.explode(F.array_distinct(F.flatten("windows"))).alias("at"), "item")
+    sought = sought.select("key", "least", "at", F.get("item", F.col("at")).alias("term"))
+    postings = _stored(_occurrences(keyed, sought.select("term").distinct()), f"{folder}/postings")
 
     adjusted = postings.join(checked_broadcast(sought), "term").withColumn("base", F.col("pos") - F.col("at"))
     # Positions at most ``slack`` apart share a range of twice that length, which holds few of them.
     near = F.floor(F.col("base") / (slack + 1))
     adjusted = adjusted.withColumn("near", F.explode(F.array(near, near + 1) if slack else F.array(near)))
-    met = adjusted.groupBy("id", "version", "item_id", "item", "window", "probes", "near").agg(F.collect_set(F.struct("base", "at")).alias("met"))
-    together = lambda first: F.size(F.array_distinct(F.transform(
-        F.filter("met", lambda m: m["base"].between(first["base"], first["base"] + slack)), lambda m: m["at"]))) == F.col("probes")
+    met = adjusted.groupBy("id", "version", "key", "least", "near").agg(F.collect_set(F.struct("base", "at")).alias("met"))
+    met = met.filter(F.size("met") >= F.col("least")).join(checked_broadcast(items), "key")
+    together = lambda first: F.exists("windows", lambda places: F.forall(places, lambda at: F.exists("met", lambda m: (
+        m["at"] == at) & m["base"].between(first["base"], first["base"] + slack))))
     met = met.withColumn("base", F.explode(F.transform(F.filter("met", together), lambda m: m["base"])))
     return met.select("id", "version", "item_id", "item", "base").distinct()
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _exact(words: Column, place: Column, window: int) -> Column:
     """Start positions in ``words`` of the item's windows that occur there with the item at ``place``."""
     equal = F.transform(place["item"], lambda w, i: F.coalesce(F.get(words, place["base"] + i) == w, F.lit(False)))
