@@ -8,6 +8,7 @@ then compared word by word. Everything runs as built-in DataFrame functions.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,14 +101,18 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once, however often ``body`` or its lambdas use it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _exact(words: Column, place: Column, window: int) -> Column:
     """Start positions in ``words`` of the item's windows that occur there with the item at ``place``."""
     equal = F.transform(place["item"], lambda w, i: F.coalesce(F.get(words, place["base"] + i) == w, F.lit(False)))
     length = F.least(F.lit(window), F.size(place["item"]))
     starts = F.sequence(F.lit(0), F.size(place["item"]) - length)
-    return F.struct(
-        place["item_id"].alias("item_id"), length.alias("length"),
-        F.transform(F.filter(starts, lambda s: F.forall(F.slice(equal, s + 1, length), lambda e: e)), lambda s: place["base"] + s).alias("starts"))
+    found = _let(equal, lambda e: F.filter(starts, lambda s: F.forall(F.slice(e, s + 1, length), lambda x: x)))
+    return F.struct(place["item_id"].alias("item_id"), length.alias("length"), F.transform(found, lambda s: place["base"] + s).alias("starts"))
 
 
 def contamination(
@@ -128,9 +133,8 @@ def contamination(
     size = F.size("words")
     n_words = size - (F.col("words")[0] == "").cast("int") - ((size > 1) & (F.element_at("words", -1) == "")).cast("int")
     lowered = F.when(F.col("places").isNotNull(), F.transform("words", ascii_lower))
-    joined = joined.select("row", "places", n_words.cast("long").alias("n_words"), lowered.alias("words"), F.size(lowered).alias("n"))
-    found = joined.select("row", "n_words", "n", F.filter(
-        F.transform("places", lambda p: _exact(F.col("words"), p, window)), lambda h: F.size(h["starts"]) > 0).alias("hits"))
+    hits = _let(lowered, lambda words: F.filter(F.transform("places", lambda p: _exact(words, p, window)), lambda h: F.size(h["starts"]) > 0))
+    found = joined.select("row", n_words.cast("long").alias("n_words"), hits.alias("hits"))
     hit = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.flatten(
         F.transform(h["starts"], lambda s: F.sequence(s, s + h["length"] - 1))))))
     items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item_id"].cast("string"))))
@@ -141,7 +145,7 @@ def contamination(
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words, words inside benchmark windows, and which items they come from."""
-    found = contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    found = contamination(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id", "leaks.n_words", "leaks.n_hit", F.size("leaks.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"), (F.col("leaks.n_hit") > 0).alias("contaminated"))
