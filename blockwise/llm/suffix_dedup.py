@@ -249,6 +249,6 @@ def whole_characters(kept_col: str) -> Column:
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, how many repeat elsewhere in passages of 400 bytes, and a digest of the rest."""
-    found = remove_repeats(read(spark, data_dir, "documents"))
+    found = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select(
         "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
