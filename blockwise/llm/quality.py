@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from blockwise.llm.common import read
 from blockwise.session import materialize, ship_package
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 12
 #: Rows for each pattern of votes that the scorer is trained on.
-ROWS_PER_PATTERN = 300
+ROWS_PER_PATTERN = 100
 MAX_PATTERNS = 50
 SLICE_BYTES = 1 << 20
 SYMBOLS = re.compile(r"[^\w\s]")
@@ -84,19 +84,18 @@ def features(text: str) -> np.ndarray:
         gram = np.zeros(len(x), np.uint32)
         for n in range(4):
             gram = gram[: len(x) - n] * np.uint32(0x01000193) + x[n:] + np.uint32(n + 1)
-            counts += np.bincount((gram * np.uint32(0x9E3779B1)) >> np.uint32(18), minlength=BUCKETS)
+            counts += np.bincount((gram * np.uint32(0x9E3779B1)) // np.uint32((1 << 32) // BUCKETS), minlength=BUCKETS)
     return np.sqrt(counts / max(1.0, counts.sum()))
 
 
 def fit(x: np.ndarray, good: np.ndarray, weight: np.ndarray, steps: int = 300, l2: float = 1e-4) -> np.ndarray:
     """Logistic regression on uncertain labels by accelerated gradient descent; the last weight is the bias."""
-    x = np.hstack((x, np.ones((len(x), 1))))
-    w = ahead = np.zeros(x.shape[1])
-    weight = weight / max(weight.sum(), 1e-12)
+    w = ahead = np.zeros(x.shape[1] + 1, np.float32)
+    weight = (weight / max(weight.sum(), 1e-12)).astype(np.float32)
     for step in range(steps):
-        error = weight * (1 / (1 + np.exp(-x @ ahead)) - good)
-        new = ahead - 2.0 * (x.T @ error + l2 * ahead)
-        ahead, w = new + step / (step + 3) * (new - w), new
+        error = weight * (1 / (1 + np.exp(-(x @ ahead[:-1] + ahead[-1]))) - good).astype(np.float32)
+        new = ahead - 2 * (np.append(error @ x, error.sum()) + l2 * ahead)
+        ahead, w = new + np.float32(step / (step + 3)) * (new - w), new
     return w
 
 
