@@ -11,6 +11,7 @@ import math
 import os
 import re
 from functools import cache
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -25,7 +26,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: What an unknown character scores below the least likely piece.
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 CACHED_WORD_CHARS = 64
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
@@ -63,20 +64,21 @@ class Counter(dict):
 
     def viterbi(self, text: str) -> int:
         """Pieces on the best path. An unknown character counts as its UTF-8 bytes."""
-        ends: list[list[tuple[int, float]]] = [[] for _ in text]
-        for end, match in self.automaton.iter(text):
-            ends[end].append(match)
-        best, count = [0.0], [0]
-        for i, char in enumerate(text):
-            top, pieces = -math.inf, 0
-            for size, score in sorted(ends[i], reverse=True):
-                if best[i + 1 - size] + score > top:
-                    top, pieces = best[i + 1 - size] + score, count[i + 1 - size] + 1
-            if char not in self.single and best[i] + self.unknown > top:
-                top, pieces = best[i] + self.unknown, count[i] + len(char.encode("utf-8", "replace"))
-            best.append(top)
-            count.append(pieces)
-        return count[-1]
+        best, count, top, pieces = [0.0], [0], -math.inf, 0
+        single, unknown, at = self.single, self.unknown, 0
+        # Matches come by their last character, the longest first; the last one only closes the text.
+        for end, (size, score) in chain(self.automaton.iter(text), [(len(text), (1, 0.0))]):
+            while at < end:
+                char = text[at]
+                if char not in single and best[at] + unknown > top:
+                    top, pieces = best[at] + unknown, count[at] + len(char.encode("utf-8", "replace"))
+                best.append(top)
+                count.append(pieces)
+                top, at = -math.inf, at + 1
+            start = end + 1 - size
+            if best[start] + score > top:
+                top, pieces = best[start] + score, count[start] + 1
+        return count[len(text)]
 
     def tokens(self, text: str) -> int:
         text = SPACE + text.replace(" ", SPACE) if text else ""
