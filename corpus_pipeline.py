@@ -12,7 +12,7 @@ from blockwise.llm.common import read
 from blockwise.session import run_dir
 
 #: Documents whose language is less likely than this are taken for noise.
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
