@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 # Minute form used by the API and snapshots, e.g. 2024-11-03T00:00Z.
 MINUTE_PATTERN = "yyyy-MM-dd'T'HH:mm'Z'"
-MINUTE_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}Z$"
+MINUTE_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}Z\z"
 # Second form with an explicit offset, e.g. 2024-11-03T00:00:00+00:00 or ...-05:30.
-OFFSET_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
+OFFSET_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\z"
 
 DAY_SECONDS = 86_400
 

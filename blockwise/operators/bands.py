@@ -28,6 +28,9 @@ def fit_band_cutoffs(blocks: DataFrame, value: str = "intensity_average", label:
         F.sum(F.when(F.col("r") < F.col("b"), F.col("n")).otherwise(0)).alias("lower"),
         F.sum(F.when(F.col("r") >= F.col("b"), F.col("n")).otherwise(0)).alias("upper"),
     )
+    # A boundary may also lie above every average: then no block has its label or a higher one.
+    above = per_value.groupBy("year", "b").agg((F.max("v") + 1).alias("v"), F.lit(0).alias("lower"), F.lit(0).alias("upper"))
+    per_value = per_value.unionByName(above)
     below = Window.partitionBy("year", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("year", "b")
     scored = per_value.select(

@@ -46,11 +46,13 @@ def _ok(status: Column) -> Column:
 def _parse_body(body: Column) -> Column:
     """Root JSON value of a body, or NULL unless the whole text is exactly one JSON value.
 
-    The parser stops after the first complete value, so the body is wrapped in brackets and must
-    give an array of exactly one element: trailing text makes the wrapped form fail or grow.
+    The parser stops after the first complete value, so the body becomes an array's first element and
+    its own hash the second: text that ends the array early or adds to it cannot leave both in place.
     """
-    arr = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(arr) == 1, F.element_at(arr, 1))
+    mark = F.xxhash64(body)
+    text = F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]"))
+    arr = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    return F.when((F.size(arr) == 2) & (F.try_variant_get(F.get(arr, F.lit(1)), "$", "bigint") == mark), F.get(arr, F.lit(0)))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -92,9 +94,16 @@ def element_field(element: Column, path: str, kind: str = "STRING", cast: str =
 
 
 def _typed(v: Column, path: str, kind: str, cast: str) -> Column:
-    """Field at ``path`` when its JSON type is ``kind`` (STRING or BIGINT), else NULL."""
+    """Field at ``path`` when its JSON type is ``kind`` (STRING or BIGINT), else NULL.
+
+    Integers beyond 64 bits are parsed as decimals; they become the largest BIGINT, so that range
+    checks see them.
+    """
     x = F.try_variant_get(v, path, "variant")
-    return F.when(F.schema_of_variant(x) == F.lit(kind), F.try_variant_get(x, "$", cast))
+    found = F.when(F.schema_of_variant(x) == F.lit(kind), F.try_variant_get(x, "$", cast))
+    if kind != "BIGINT":
+        return found
+    return F.when(F.schema_of_variant(x).rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit(2**63 - 1)).otherwise(found)
 
 
 def raw_records(responses: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -46,4 +46,7 @@ def ingest_readings(readings: DataFrame, path: str, quarantine_path: str) -> Non
     # then gives each task a contiguous slice of days, so a day gets a few files, not one per task.
     new = _new_only(spark, good, path, "reading_id", "day")
     clustered(new, "day", "site_id").write.mode("append").partitionBy("day").parquet(path)
+    stored = existing_table(spark, quarantine_path)
+    if stored is not None:
+        bad = bad.join(stored.select("reading_id"), "reading_id", "left_anti")
     bad.write.mode("append").parquet(quarantine_path)

@@ -19,6 +19,7 @@ import os
 import urllib.error
 import urllib.parse
 import urllib.request
+from http.client import HTTPException
 from collections.abc import Iterator
 
 import pandas as pd
@@ -41,7 +42,7 @@ class UrlTransport:
                 return r.status, r.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as e:
             return e.code, e.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, OSError):
+        except (urllib.error.URLError, HTTPException, OSError):
             return None, None
 
 

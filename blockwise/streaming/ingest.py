@@ -1,36 +1,19 @@
 """Validate and store raw readings continuously, quarantining bad rows and ignoring redeliveries.
 
-Redelivered copies are whole-row copies with the same arrival time, so deduplicating by
-``reading_id`` within a watermark on ``ingested_at`` catches them in the same or a later batch and
-after a restart (the state is checkpointed) while keeping state bounded. The good rows and the
-quarantine are two file-sink queries; the file sink's commit log makes each exactly once.
+Each micro-batch is landed like a batch load: readings are compared with those stored for the same
+days, so any delay is accepted, and a redelivered copy or a replayed batch adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from blockwise.operators.stats import READING_COLUMNS, reading_reason
+from blockwise.sinks.landing import ingest_readings
 
 
-def _deduped(readings: DataFrame, horizon: str) -> DataFrame:
-    return readings.withWatermark("ingested_at", horizon).dropDuplicatesWithinWatermark(["reading_id"])
-
-
-def stream_reading_ingest(readings: DataFrame, path: str, quarantine_path: str, checkpoint: str, horizon: str = "1 day") -> None:
+def stream_reading_ingest(readings: DataFrame, path: str, quarantine_path: str, checkpoint: str) -> None:
     """Write good readings partitioned by day and bad ones with a reason, until input is consumed."""
-    reason = reading_reason(F.col("intensity"))
-    d = _deduped(readings, horizon)
-    good = d.filter(reason.isNull()).select(*READING_COLUMNS, F.to_date("ts").alias("day"))
-    bad = d.filter(reason.isNotNull()).select("reading_id", "site_id", "ts", "kind", "intensity", reason.alias("reason"))
-    q1 = (
-        good.writeStream.format("parquet").partitionBy("day").option("path", path)
-        .option("checkpointLocation", f"{checkpoint}/good").trigger(availableNow=True).start()
-    )
-    q2 = (
-        bad.writeStream.format("parquet").option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start()
+    (
+        readings.writeStream.foreachBatch(lambda batch, _: ingest_readings(batch, path, quarantine_path))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     )
-    q1.awaitTermination()
-    q2.awaitTermination()
