@@ -22,7 +22,8 @@ from blockwise.session import checked_broadcast, run_dir, ship_package
 
 RECORDS_PER_FILE = 10_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-PIECE = 1 << 20
+#: Compressed bytes that are inflated at a time.
+PIECE = 1 << 14
 
 
 def _base32(sha1_hex: Column) -> Column:
@@ -55,14 +56,15 @@ def write_archives(pages: DataFrame, folder: str, id_col: str, url_col: str, htm
 
 def inflate(data: bytes) -> Iterator[bytes]:
     """The contents of a gzip file with one or more members, piece by piece."""
-    stream = zlib.decompressobj(31)
-    while data:
-        piece = stream.decompress(data, PIECE)
-        if piece:
-            yield piece
-        data = stream.unconsumed_tail
-        if stream.eof:
-            data, stream = stream.unused_data.lstrip(b"\0"), zlib.decompressobj(31)
+    at = 0
+    while at < len(data):
+        stream = zlib.decompressobj(31)
+        while not stream.eof and at < len(data):
+            piece = data[at : at + PIECE]
+            yield stream.decompress(piece)
+            at += len(piece) - len(stream.unused_data)
+        while at < len(data) and data[at] == 0:
+            at += 1
 
 
 def records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
