@@ -7,7 +7,7 @@ is reduced before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockwise.schemas import BLOCK_KEYS, BLOCK_VALUES
@@ -47,17 +47,22 @@ def merge_upsert(
     Every target row whose key matches takes the source values, NULLs included; source keys absent
     from the target are added once; nothing is deleted and repeated target rows stay repeated.
     Other target columns are kept. When the batch is proven small it is broadcast, so the target is
-    never shuffled; otherwise the target joins by shuffle and only its distinct keys feed the insert
-    check (pre-aggregated, so hot keys collapse before the shuffle). ``source`` is read several
-    times, so pass a stored or checkpointed batch when it is expensive to compute.
+    never shuffled; otherwise one full outer join gives both updates and inserts. ``source`` is read
+    several times, so pass a stored or checkpointed batch when it is expensive to compute.
     """
     keys = BLOCK_KEYS if keys is None else keys
     values = BLOCK_VALUES if values is None else values
     types = dict(target.dtypes)
-    src = source.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in values], F.lit(True).alias("_hit"))
+    others = [c for c in target.columns if c in source.columns and c not in (*keys, *values)]
+    src = source.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in (*values, *others)], F.lit(True).alias("_hit"))
     small = fits(source, broadcast_rows)
-    side = F.broadcast(src) if small else src
-    joined = target.join(side, keys, "left")
+    if not small:
+        both = target.withColumn("_old", F.lit(True)).join(src, keys, "full_outer")
+        takes = {c: F.col("_hit").isNotNull() for c in values} | {c: F.col("_old").isNull() for c in others}
+        return both.select(
+            *[F.when(takes[c], F.col(f"_new_{c}")).otherwise(F.col(c)).cast(types[c]).alias(c) if c in takes else F.col(c) for c in target.columns]
+        )
+    joined = target.join(F.broadcast(src), keys, "left")
     updated = joined.select(
         *[
             (F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).cast(types[c]).alias(c) if c in values else F.col(c))
@@ -65,17 +70,31 @@ def merge_upsert(
         ]
     )
     src_keys = source.select(*keys)
-    if small:
-        matched = target.select(*keys).join(F.broadcast(src_keys), keys, "left_semi").distinct()
-        inserts = source.join(F.broadcast(matched), keys, "left_anti")
-    else:
-        inserts = source.join(target.select(*keys).distinct(), keys, "left_anti")
+    matched = target.select(*keys).join(F.broadcast(src_keys), keys, "left_semi").distinct()
+    inserts = source.join(F.broadcast(matched), keys, "left_anti")
     inserts = inserts.select(
         *[(F.col(c).cast(types[c]) if c in source.columns else F.lit(None).cast(types[c])).alias(c) for c in target.columns]
     )
     return updated.unionByName(inserts)
 
 
+def versions(records: DataFrame) -> DataFrame:
+    """The versions that deliveries of each block went through, numbered from 1.
+
+    A version starts when the delivered values change (back to earlier ones too) and is valid until
+    the next one starts. Of deliveries with one ``fetched_at`` the greatest ``response_id`` and then
+    ``pos`` counts, so copies change nothing.
+    """
+    times = pick_max(records, [*BLOCK_KEYS, "fetched_at"], ["response_id", "pos"], BLOCK_VALUES)
+    order = Window.partitionBy(*BLOCK_KEYS).orderBy("fetched_at")
+    row = times.withColumn("_row", F.struct(*BLOCK_VALUES))
+    starts = row.withColumn("_before", F.lag("_row").over(order)).filter(~F.col("_before").eqNullSafe(F.col("_row")))
+    return starts.select(
+        *BLOCK_KEYS, F.row_number().over(order).alias("version"), F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(order).alias("valid_to"), *BLOCK_VALUES,
+    )
+
+
 def require_unique(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key is NULL or repeated; a staged batch must have none of them."""
     cond = None

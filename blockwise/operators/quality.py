@@ -6,18 +6,19 @@ the time span (48 half hours or one block per day), not by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockwise.functions.alerts import threshold_alert
 from blockwise.functions.timefmt import DAY_SECONDS
+from blockwise.schemas import BLOCK_KEYS, BLOCK_VALUES
 
 SLOT_SECONDS = 1800
 
 
 def daily_rows(blocks: DataFrame) -> DataFrame:
     """Rows whose block is exactly one day long."""
-    return blocks.filter(F.unix_seconds("to_date") - F.unix_seconds("from_date") == DAY_SECONDS)
+    return blocks.filter(F.unix_micros("to_date") - F.unix_micros("from_date") == DAY_SECONDS * 1_000_000)
 
 
 def reading_gaps(effective: DataFrame) -> DataFrame:
@@ -63,23 +64,44 @@ def label_mismatch(labelled: DataFrame) -> DataFrame:
     )
 
 
-def block_sanity_check(blocks: DataFrame) -> DataFrame:
-    """One row per distinct stored row and broken rule: ``order``, ``span`` or ``length``."""
+def broken_rules() -> Column:
+    """Rules that a block row breaks: ``order`` of its values, ``span`` or ``length`` of its time."""
     mx, av, mn = F.col("intensity_max"), F.col("intensity_average"), F.col("intensity_min")
-    secs = F.unix_seconds("to_date") - F.unix_seconds("from_date")
+    hour, length = 3_600_000_000, F.unix_micros("to_date") - F.unix_micros("from_date")
     order_bad = mx.isNotNull() & av.isNotNull() & mn.isNotNull() & ~((mn <= av) & (av <= mx))
     span_bad = F.col("to_date") <= F.col("from_date")
     length_bad = (F.col("to_date") > F.col("from_date")) & ~(
-        (secs % 3600 == 0) & (secs >= 3600) & (secs <= 24 * 3600)
+        (length % hour == 0) & (length >= hour) & (length <= 24 * hour)
     )
-    reasons = F.array(
+    return F.array_compact(F.array(
         F.when(order_bad, F.lit("order")), F.when(span_bad, F.lit("span")), F.when(length_bad, F.lit("length"))
-    )
+    ))
+
+
+def block_sanity_check(blocks: DataFrame) -> DataFrame:
+    """One row per distinct stored row and broken rule (see ``broken_rules``)."""
     cols = ["site_id", "from_date", "to_date", "intensity_max", "intensity_average", "intensity_min"]
     # Rows are checked first and only broken ones de-duplicated; the label column is part of a
     # distinct row, so it is kept through the distinct and dropped after.
-    broken = blocks.filter(order_bad | span_bad | length_bad).distinct()
-    return broken.select(*cols, F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
+    broken = blocks.filter(F.size(broken_rules()) > 0).distinct()
+    return broken.select(*cols, F.explode(broken_rules()).alias("reason"))
+
+
+def repair_blocks(blocks: DataFrame, delivered: DataFrame) -> DataFrame:
+    """One row per stored key: its values after repair, or ``reason`` why it can't be repaired.
+
+    A key whose rows are all equal and break no rule keeps them as one row. Any other key takes the
+    values ``delivered`` has for it (one row per key); without such, or if these break a rule too,
+    ``reason`` says what is wrong with the stored rows.
+    """
+    row = F.struct(*BLOCK_VALUES)
+    keys = blocks.groupBy(*BLOCK_KEYS).agg(F.min(row).alias("low"), F.max(row).alias("high"), F.bool_or(F.size(broken_rules()) > 0).alias("broken"))
+    equal = F.col("low").eqNullSafe(F.col("high"))
+    new = delivered.select(*BLOCK_KEYS, F.struct(*BLOCK_VALUES).alias("new"))
+    chosen = keys.join(new, BLOCK_KEYS, "left").withColumn("kept", F.when(equal & ~F.col("broken"), F.col("low")).otherwise(F.col("new")))
+    wrong = F.when(F.col("broken"), F.lit("impossible")).otherwise(F.lit("conflict")).alias("wrong")
+    values = chosen.select(*BLOCK_KEYS, "kept.*", F.col("kept").isNull().alias("lost"), wrong)
+    return values.select(*BLOCK_KEYS, *BLOCK_VALUES, F.when(F.col("lost") | (F.size(broken_rules()) > 0), F.col("wrong")).alias("reason"))
 
 
 def revision_diff(stored: DataFrame, latest: DataFrame) -> DataFrame:

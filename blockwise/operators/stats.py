@@ -66,11 +66,30 @@ def block_stats(
     Blocks are anchored at ``anchor``; empty blocks give no row. ``block_hours`` may be a column
     (one length per row, e.g. per site) so blocks of different lengths coexist.
     """
+    return _summary(with_block(effective, block_hours, anchor), series, value)
+
+
+def with_block(readings: DataFrame, block_hours: int | Column = 24, anchor: str | dt.datetime = DEFAULT_ANCHOR) -> DataFrame:
+    """Readings with the bounds ``from_date`` and ``to_date`` of the block that holds their ``ts``."""
     hours = block_hours if isinstance(block_hours, Column) else F.lit(int(block_hours))
-    b = effective.withColumn("from_date", floor_to_block(F.col("ts"), anchor, hours)).withColumn(
+    return readings.withColumn("from_date", floor_to_block(F.col("ts"), anchor, hours)).withColumn(
         "to_date", F.timestamp_micros(F.unix_micros("from_date") + hours.cast("long") * F.lit(3_600_000_000))
     )
-    agg = b.groupBy(*series, "from_date", "to_date").agg(
+
+
+def reading_blocks(readings: DataFrame, block_hours: int | Column = 24, anchor: str | dt.datetime = DEFAULT_ANCHOR) -> DataFrame:
+    """``block_stats`` of the effective values of raw readings, with one shuffle.
+
+    Readings are dealt by site and block, so a block's half hours are chosen and summarised where they
+    lie. A site with very many readings still spreads over as many tasks as it has blocks.
+    """
+    dealt = with_block(valid_readings(readings), block_hours, anchor).repartition("site_id", "from_date")
+    order = [F.col("kind") == F.lit("actual"), "ingested_at", "reading_id"]
+    return _summary(pick_max(dealt, ["site_id", "from_date", "to_date", "ts"], order, ["intensity"]), ("site_id",), "intensity")
+
+
+def _summary(readings: DataFrame, series: tuple[str, ...], value: str) -> DataFrame:
+    agg = readings.groupBy(*series, "from_date", "to_date").agg(
         F.max(value).alias("intensity_max"),
         F.sum(F.col(value).cast("long")).alias("_sum"),
         F.min(value).alias("intensity_min"),

@@ -6,30 +6,71 @@ delivery of each key wins, which is what applying the runs in order would leave
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.functions.timefmt import utc
-from blockwise.operators import merge, ranges, records, stats
+from blockwise.functions.timefmt import snap_day_bounds, utc
+from blockwise.operators import merge, quality, ranges, records, stats
 from blockwise.operators.ordinal import with_ordinal
 from blockwise.plans import storage
 from blockwise.plans.common import tables
-from blockwise.plans.responses import alerts_for_runs
-from blockwise.plans.runs import DEFAULT_END, DEFAULT_START
-from blockwise.schemas import BEER_ATTRS, BLOCK_COLUMNS
-from blockwise.session import materialize
-from blockwise.sinks import catalog, partitioned, snapshot
+from blockwise.plans.responses import alerts_for_runs, latest_all_jobs
+from blockwise.plans.runs import API_BASE, API_ENDPOINT, DEFAULT_END, DEFAULT_START
+from blockwise.schemas import BEER_ATTRS, BLOCK_COLUMNS, BLOCK_KEYS, BLOCK_VALUES, BLOCKS, LOAD_RUNS
+from blockwise.session import materialize, use_utc
+from blockwise.sinks import catalog, landing, partitioned, snapshot
 
 
 class BlockStore:
-    """The job's tables: the month-partitioned target, its staging table and side outputs."""
+    """A lasting block table stored by month, and what its loads keep beside it.
+
+    Opens ``database.table`` and its staging table under ``path``, or creates them. The folder also
+    holds rejected input, alerts, landed answers and the history of loaded intervals.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str):
-        self.spark = spark
-        self.path, ns = storage.workspace(spark, name)
-        self.target, self.stage = catalog.create_block_tables(spark, ns, self.path, month_partitioned=True)
-        self.target_path = f"{self.path}/intensity_blocks"
-        partitioned.write_months(tables(spark, data_dir, "intensity_blocks"), self.target_path)
+    def __init__(self, spark: SparkSession, path: str, database: str, table: str = "intensity_blocks"):
+        use_utc(spark)
+        self.spark, self.path = spark, path
+        self.target, self.stage = catalog.create_block_tables(spark, database, path, table, month_partitioned=True)
+        self.target_path = f"{path}/{table}"
+
+    @classmethod
+    def copy_of(cls, blocks: DataFrame, name: str) -> BlockStore:
+        """A new store that starts with the rows of ``blocks``, for loads that must leave these alone."""
+        store = cls(blocks.sparkSession, *storage.workspace(blocks.sparkSession, name))
+        partitioned.write_months(blocks, store.target_path)
+        store.register()
+        return store
+
+    def register(self) -> None:
+        """Make months that were written as files known to the catalog."""
+        self.spark.catalog.recoverPartitions(self.target)
+        self.spark.catalog.refreshTable(self.target)
+
+    def history(self) -> DataFrame:
+        """Attempts to load each interval, in the form of the run history; none for a new store."""
+        return self.spark.read.schema(LOAD_RUNS).parquet(self._history())
+
+    def _history(self) -> str:
+        path = f"{self.path}/load_runs"
+        if partitioned.existing_table(self.spark, path) is None:
+            self.spark.createDataFrame([], LOAD_RUNS).write.mode("append").parquet(path)
+        return path
+
+    def record(self, loaded: DataFrame) -> None:
+        """Add a successful attempt for each interval (site_id, interval_start, interval_end) of ``loaded``."""
+        before = self.history()
+        last = before.agg(F.max("run_id")).first()[0] or 0
+        tries = before.groupBy("site_id", "interval_start").agg(F.max("try_number").alias("tries"))
+        done = loaded.join(tries, ["site_id", "interval_start"], "left").select(
+            (F.lit(last + 1) + F.monotonically_increasing_id()).alias("run_id"), "site_id", "interval_start", "interval_end",
+            F.lit("success").alias("state"), (F.coalesce("tries", F.lit(0)) + 1).alias("try_number"),
+            F.current_timestamp().alias("started_at"), F.current_timestamp().alias("finished_at"),
+        )
+        materialize(done).write.mode("append").parquet(self._history())
 
     def parse(self, responses: DataFrame, snapshot_path: str | None = None) -> DataFrame:
         """Parse bodies once, write every reject with its reason, return the valid records.
@@ -45,12 +86,20 @@ class BlockStore:
         return valid
 
     def stage_and_merge(self, batch: DataFrame) -> DataFrame:
-        """Reload the staging table with ``batch`` and merge it into the target in one write."""
+        """Reload the staging table with ``batch`` and merge it into the target in one write.
+
+        A batch with a repeated or NULL key is refused before anything is merged.
+        """
         catalog.stage_reload(batch, self.stage)
-        return partitioned.merge_months(self.spark, self.target_path, self.spark.table(self.stage), batch_is_stored=True)
+        staged = self.spark.table(self.stage)
+        if wrong := merge.require_unique(staged, BLOCK_KEYS).take(3):
+            raise ValueError(f"The batch has repeated or NULL keys, such as {[tuple(r) for r in wrong]}")
+        partitioned.merge_months(self.spark, self.target_path, staged, batch_is_stored=True)
+        self.register()
+        return self.table()
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.target_path).select(*BLOCK_COLUMNS)
+        return self.spark.table(self.target).select(*BLOCK_COLUMNS)
 
 
 def _jobs(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -69,7 +118,7 @@ def load_responses(
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every daily run's blocks into the block table by keyed upsert and record its alert."""
-    store = BlockStore(spark, data_dir, "daily-load")
+    store = BlockStore.copy_of(tables(spark, data_dir, "intensity_blocks"), "daily-load")
     load_responses(store, _jobs(spark, data_dir, "daily"), f"{store.path}/alerts")
     return store.table()
 
@@ -78,7 +127,7 @@ def last_day_upsert(spark: SparkSession, data_dir: str, as_of: str = "2025-01-15
     """Upsert yesterday's and today's blocks for one as-of time (the run starting yesterday 00:00)."""
     a = utc(as_of)
     run_start = int(a.timestamp()) // 86_400 * 86_400 - 86_400
-    store = BlockStore(spark, data_dir, "last-day")
+    store = BlockStore.copy_of(tables(spark, data_dir, "intensity_blocks"), "last-day")
     run = _jobs(spark, data_dir, "daily").filter(F.col("run_start") == F.timestamp_seconds(F.lit(run_start)))
     load_responses(store, run)
     return store.table()
@@ -120,7 +169,7 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerunnable backfill: merge the latest backfill value of each key instead of appending."""
-    store = BlockStore(spark, data_dir, "backfill-merge")
+    store = BlockStore.copy_of(tables(spark, data_dir, "intensity_blocks"), "backfill-merge")
     load_responses(store, _jobs(spark, data_dir, "backfill"), snapshot_path=f"{store.path}/snapshot")
     return store.table()
 
@@ -128,44 +177,86 @@ def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_block_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily block statistics and band labels from readings, upserted into the block table."""
     readings, bands = tables(spark, data_dir, "readings", "bands")
-    blocks = stats.band_classify(stats.block_stats(stats.reading_dedup(readings), 24), bands)
+    blocks = stats.band_classify(stats.reading_blocks(readings), bands)
     batch = blocks.select(
         "site_id", "from_date", "to_date",
         *[F.col(c).cast("smallint").alias(c) for c in ("intensity_max", "intensity_average", "intensity_min")],
         F.col("band_label").alias("intensity_index"),
     )
-    store = BlockStore(spark, data_dir, "reading-blocks")
+    store = BlockStore.copy_of(tables(spark, data_dir, "intensity_blocks"), "reading-blocks")
     store.stage_and_merge(batch)
     return store.table()
 
 
 def catchup_load(spark: SparkSession, data_dir: str, end: str = DEFAULT_END, start: str = DEFAULT_START) -> DataFrame:
-    """Load every interval without a successful run, later intervals winning, and record them.
+    """Load every interval without a successful run into a copy of the block table."""
+    sites, runs, blocks = tables(spark, data_dir, "sites", "load_runs", "intensity_blocks")
+    store = BlockStore.copy_of(blocks, "catchup")
+    runs.write.parquet(f"{store.path}/load_runs")
+    catch_up(store, sites, _jobs(spark, data_dir, "daily"), start, end)
+    return store.table()
+
 
-    A success row is appended to the run history for each interval that delivered records, so a
-    second restart finds nothing new to load.
+def catch_up(store: BlockStore, sites: DataFrame, responses: DataFrame, start: str, end: str) -> None:
+    """Load every interval that the store has not loaded, later intervals winning, and record them.
+
+    Intervals that delivered no valid record stay pending; a second call finds nothing new to load.
     """
-    sites, runs = tables(spark, data_dir, "sites", "load_runs")
-    store = BlockStore(spark, data_dir, "catchup")
-    history = f"{store.path}/load_runs"
-    runs.write.mode("overwrite").parquet(history)
-    pending = ranges.pending_intervals(ranges.interval_table(sites, start, end), spark.read.parquet(history))
-    resp = _jobs(spark, data_dir, "daily").join(
+    pending = materialize(ranges.pending_intervals(ranges.interval_table(sites, start, end), store.history()))
+    resp = responses.join(
         pending.select("site_id", F.col("interval_start").alias("run_start")), ["site_id", "run_start"], "left_semi"
     )
     valid = store.parse(resp)
     store.stage_and_merge(merge.latest_per_key(valid))
     loaded = valid.select("site_id", F.col("run_start").alias("interval_start")).distinct()
-    next_id = spark.read.parquet(history).agg(F.max("run_id")).first()[0] or 0
-    done = loaded.join(pending, ["site_id", "interval_start"]).select(
-        (F.lit(next_id + 1) + F.monotonically_increasing_id()).alias("run_id"), "site_id", "interval_start", "interval_end",
-        F.lit("success").alias("state"), F.lit(1).alias("try_number"),
-        F.current_timestamp().alias("started_at"), F.current_timestamp().alias("finished_at"),
-    )
-    done.write.mode("append").parquet(history)
+    store.record(loaded.join(pending, ["site_id", "interval_start"]))
+
+
+def load_from_api(
+    store: BlockStore, sites: DataFrame, ask: Callable[[DataFrame, int], DataFrame],
+    start: str = DEFAULT_START, end: str = DEFAULT_END, attempts: int = 4, block: int = 24,
+) -> DataFrame:
+    """The whole daily job: request, land, check, merge, alert and record what is not loaded yet.
+
+    ``ask(requests, attempt)`` adds ``status``, ``body`` and ``fetched_at`` to requests with a ``url``,
+    as ``lambda requests, _: http.fetch(requests, transport)`` does. An interval whose answer holds no
+    valid record is asked for again; after ``attempts`` it stays pending for the next run. Where
+    intervals overlap, the later one's values count.
+    """
+    frm, to = snap_day_bounds(F.col("interval_start"), F.col("interval_end"))
+    url = ranges.request_url(API_BASE, API_ENDPOINT, frm, to, F.lit(block), F.col("code")).alias("url")
+    pending = ranges.pending_intervals(ranges.interval_table(sites, start, end), store.history())
+    pending = materialize(pending.join(sites.select("site_id", "code"), "site_id").select("site_id", "interval_start", "interval_end", url))
+    run, found = uuid.uuid4().hex, []
+    left = pending.select("site_id", F.col("interval_start").alias("run_start"), "url")
+    for attempt in range(1, attempts + 1):
+        answers = materialize(ask(left, attempt).select(
+            F.xxhash64(F.lit(run), F.lit(attempt), "site_id", "run_start").alias("response_id"), "site_id", F.lit("daily").alias("job"),
+            "url", "run_start", "fetched_at", F.lit(block).alias("block_hours"), "status", "body"))
+        landing.land_responses(answers, f"{store.path}/landed")
+        found.append(store.parse(answers))
+        left = materialize(left.join(found[-1].select("site_id", "run_start").distinct(), ["site_id", "run_start"], "left_anti"))
+        if left.isEmpty():
+            break
+    valid = records.union_batches(found)
+    store.stage_and_merge(merge.pick_max(valid, BLOCK_KEYS, ["run_start", "pos"], BLOCK_VALUES))
+    alerts_for_runs(merge.first_block_per_run(valid)).write.mode("append").parquet(f"{store.path}/alerts")
+    loaded = valid.select("site_id", F.col("run_start").alias("interval_start")).distinct()
+    store.record(loaded.join(pending.drop("url"), ["site_id", "interval_start"]))
     return store.table()
 
 
+def block_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored block table with one possible row per key; what can't be repaired goes to quarantine."""
+    blocks = tables(spark, data_dir, "intensity_blocks")
+    path, _ = storage.workspace(spark, "repair")
+    repaired = materialize(quality.repair_blocks(blocks, latest_all_jobs(spark, data_dir)))
+    lost = repaired.filter(F.col("reason").isNotNull()).select(*BLOCK_KEYS, "reason")
+    blocks.join(lost, BLOCK_KEYS).write.parquet(f"{path}/quarantine")
+    partitioned.write_months(repaired.filter(F.col("reason").isNull()), f"{path}/intensity_blocks")
+    return spark.read.schema(BLOCKS).parquet(f"{path}/intensity_blocks").select(*BLOCK_COLUMNS)
+
+
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fetched pages into the dimension, each merged with the clock at its fetch time.
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockwise.functions.timefmt import ts_lit
+from blockwise.functions.timefmt import DAY_SECONDS, ts_lit
 from blockwise.operators import quality, stats
 from blockwise.plans.common import tables
 from blockwise.session import checked_broadcast
 
 # Rank error allowed for approximate percentiles, as a fraction of the group size.
 PERCENTILE_RANK_ERROR = 0.01
+# Readings of a site at one time of day that weigh as much as the pattern of all sites.
+PROFILE_WEIGHT = 10.0
 
 
 def effective_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,7 @@ def effective_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_stats(spark: SparkSession, data_dir: str, block_hours: int = 24, anchor: str = stats.DEFAULT_ANCHOR) -> DataFrame:
     """Max, rounded average and min intensity per site and fixed-length block."""
-    return stats.block_stats(effective_readings(spark, data_dir), block_hours, anchor)
+    return stats.reading_blocks(tables(spark, data_dir, "readings"), block_hours, anchor)
 
 
 def time_range_filter(spark: SparkSession, data_dir: str, start: str = "2024-12-01T00:00Z", end: str = "2025-01-01T00:00Z") -> DataFrame:
@@ -122,10 +124,8 @@ def approx_region_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_block_stats(spark: SparkSession, data_dir: str, anchor: str = stats.DEFAULT_ANCHOR) -> DataFrame:
     """Block statistics where each site uses its configured block length, with band labels."""
     readings, sites, bands = tables(spark, data_dir, "readings", "sites", "bands")
-    e = stats.reading_dedup(readings)
-    lengths = sites.select("site_id", "block_hours")
-    with_len = e.join(checked_broadcast(lengths), "site_id")
-    blocks = stats.block_stats(with_len, F.col("block_hours"), anchor)
+    with_len = readings.join(checked_broadcast(sites.select("site_id", "block_hours")), "site_id")
+    blocks = stats.reading_blocks(with_len, F.col("block_hours"), anchor)
     return stats.band_classify(blocks, bands)
 
 
@@ -168,3 +168,51 @@ def site_freshness(spark: SparkSession, data_dir: str, as_of: str = "2025-02-01T
         "site_id", "region_id", "last_ts", "last_ingested_at", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
         lag.alias("lag_hours"), F.coalesce(lag > quiet_hours, F.lit(True)).alias("quiet"),
     )
+
+
+def cleanest_window(spark: SparkSession, data_dir: str, hours: int = 4) -> DataFrame:
+    """Each region's span of ``hours`` with the lowest mean intensity per UTC day, beside the day's mean.
+
+    A span counts when each of its half hours has a reading of the region; the earliest wins a tie.
+    Readings are summed per region and half hour first, so the window sees at most 48 rows a day.
+    """
+    size = 2 * hours
+    slot = F.floor(F.unix_seconds("ts") / quality.SLOT_SECONDS).cast("long")
+    slots = effective_readings(spark, data_dir).groupBy("region_id", F.to_date("ts").alias("day"), slot.alias("slot")).agg(
+        F.sum("intensity").alias("total"), F.count("intensity").alias("n")
+    )
+    ahead = Window.partitionBy("region_id", "day").orderBy("slot").rangeBetween(0, size - 1)
+    spans = slots.select(
+        "region_id", "day", "slot", "total", "n", F.count("slot").over(ahead).alias("filled"),
+        (F.sum("total").over(ahead) / F.sum("n").over(ahead)).alias("mean"),
+    )
+    best = spans.groupBy("region_id", "day").agg(
+        F.min(F.when(F.col("filled") == size, F.struct("mean", "slot"))).alias("best"), (F.sum("total") / F.sum("n")).alias("day_mean")
+    ).filter(F.col("best").isNotNull())
+    return best.select(
+        "region_id", "day",
+        F.timestamp_seconds(F.col("best.slot") * quality.SLOT_SECONDS).alias("window_start"),
+        F.timestamp_seconds((F.col("best.slot") + size) * quality.SLOT_SECONDS).alias("window_end"),
+        F.col("best.mean").alias("window_mean"), "day_mean",
+    )
+
+
+def two_day_forecast(spark: SparkSession, data_dir: str, as_of: str = "2025-01-30T00:00Z") -> DataFrame:
+    """Expected intensity of each site for the 96 half hours from ``as_of``, from actuals known by then.
+
+    A prediction is the site's mean plus its usual difference from that mean at this time of day. The
+    difference leans on that of all sites where a site has few readings (``PROFILE_WEIGHT``).
+    """
+    known = tables(spark, data_dir, "readings").filter((F.col("kind") == "actual") & (F.col("ingested_at") < ts_lit(as_of)))
+    slot = F.floor(F.pmod(F.unix_seconds("ts"), F.lit(DAY_SECONDS)) / quality.SLOT_SECONDS).cast("int").alias("slot")
+    per_slot = stats.reading_dedup(known).groupBy("site_id", slot).agg(F.sum("intensity").alias("total"), F.count("intensity").alias("n"))
+    # At most 48 rows for each site from here on.
+    sites = per_slot.groupBy("site_id").agg((F.sum("total") / F.sum("n")).alias("level"))
+    off = per_slot.join(sites, "site_id").select("site_id", "slot", "n", (F.col("total") - F.col("n") * F.col("level")).alias("off"))
+    shared = off.groupBy("slot").agg((F.sum("off") / F.sum("n")).alias("usual"))
+    half_hours = sites.select("site_id", "level", F.explode(F.sequence(F.lit(0), F.lit(95))).alias("k"))
+    half_hours = half_hours.withColumn("ts", F.timestamp_seconds(F.unix_seconds(ts_lit(as_of)) + F.col("k") * quality.SLOT_SECONDS))
+    found = half_hours.select("site_id", "level", "ts", slot).join(off, ["site_id", "slot"], "left").join(F.broadcast(shared), "slot", "left")
+    none = F.lit(0.0)
+    pattern = (F.coalesce("off", none) + PROFILE_WEIGHT * F.coalesce("usual", none)) / (F.coalesce("n", none) + PROFILE_WEIGHT)
+    return found.select("site_id", "ts", F.greatest(none, F.col("level") + pattern).alias("predicted"))

@@ -10,7 +10,7 @@ from blockwise.functions.timefmt import parse_timestamp
 from blockwise.operators import merge, quality, records, stats
 from blockwise.operators.ordinal import with_ordinal
 from blockwise.plans.common import tables
-from blockwise.schemas import BLOCK_COLUMNS
+from blockwise.schemas import BLOCK_COLUMNS, BLOCK_KEYS, BLOCK_VALUES
 from blockwise.session import materialize
 
 
@@ -137,7 +137,7 @@ def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our daily statistics from readings against the upstream service's latest daily values."""
-    ours = stats.block_stats(stats.reading_dedup(tables(spark, data_dir, "readings")), 24)
+    ours = stats.reading_blocks(tables(spark, data_dir, "readings"))
     up = quality.daily_rows(latest_all_jobs(spark, data_dir))
     o = ours.select(
         "site_id", "from_date", F.col("intensity_max").alias("our_max"),
@@ -152,3 +152,32 @@ def reconcile_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
         "site_id", "from_date", "our_max", "our_average", "our_min", "upstream_max", "upstream_average", "upstream_min",
         (F.col("upstream_average").cast("int") - F.col("our_average")).alias("diff_average"),
     )
+
+
+def block_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each block's delivered values, with the time from and until which it was the latest."""
+    return merge.versions(records.valid_records(_responses(spark, data_dir), dedupe=False))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each daily load marked successful.
+
+    ``no_response``, ``no_record`` (no valid record of the interval), ``not_stored``, ``differs`` (no
+    stored row has the delivered values) or ``stored``.
+    """
+    runs, stored = tables(spark, data_dir, "load_runs", "intensity_blocks")
+    interval = ["site_id", "interval_start", "interval_end"]
+    loads = runs.filter(F.col("state") == "success").select(*interval).distinct()
+    daily = _responses(spark, data_dir, ("daily",))
+    answered = daily.select("site_id", F.col("run_start").alias("interval_start"), F.lit(True).alias("answered")).distinct()
+    own = daily_valid(spark, data_dir).filter(F.col("run_start") == F.col("from_date"))
+    names = {"from_date": "interval_start", "to_date": "interval_end"}
+    delivered = merge.latest_per_key(own).select(*BLOCK_KEYS, F.struct(*BLOCK_VALUES).alias("delivered")).withColumnsRenamed(names)
+    kept = stored.groupBy(*BLOCK_KEYS).agg(F.collect_set(F.struct(*BLOCK_VALUES)).alias("kept")).withColumnsRenamed(names)
+    found = loads.join(answered, ["site_id", "interval_start"], "left").join(delivered, interval, "left").join(kept, interval, "left")
+    same = F.exists("kept", lambda row: row.eqNullSafe(F.col("delivered")))
+    return found.select(
+        *interval,
+        F.when(F.col("answered").isNull(), "no_response").when(F.col("delivered").isNull(), "no_record")
+        .when(F.col("kept").isNull(), "not_stored").when(~same, "differs").otherwise("stored").alias("outcome"),
+    )

@@ -59,16 +59,20 @@ def merge_months(spark: SparkSession, path: str, batch: DataFrame, batch_is_stor
     b = with_month(batch.select(*BLOCK_COLUMNS))
     if not batch_is_stored:
         b = materialize(b)
-    target = read_partitions(spark, path, MONTH, partitions_of(b, MONTH))
-    merged = merge_upsert(target, b)
-    merged = materialize(clustered(merged, MONTH, "site_id", "from_date"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
-    return spark.read.parquet(path).select(*BLOCK_COLUMNS)
+    empty = existing_table(spark, path) is None
+    target = b.limit(0) if empty else read_partitions(spark, path, MONTH, partitions_of(b, MONTH))
+    replace_partitions(merge_upsert(target, b), path, MONTH, "site_id", "from_date")
+    return spark.read.schema(b.schema).parquet(path).select(*BLOCK_COLUMNS)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition: str, *within: str) -> DataFrame:
+    """Replace the partitions that ``rows`` hold and keep the others; returns the stored rows.
+
+    The rows are checkpointed first, so they may be computed from the files that they replace.
+    """
+    rows = materialize(clustered(rows, partition, *within))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    return rows
 
 
 def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -114,5 +118,4 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     else:
         target = read_partitions(spark, path, partition, partitions_of(batch, partition)).select(*batch.columns)
         merged = merge_upsert(target, batch, keys, values)
-    merged = materialize(clustered(merged, partition, *keys))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    replace_partitions(merged, path, partition, *keys)

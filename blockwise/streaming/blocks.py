@@ -1,113 +1,52 @@
-"""Keep 24-hour block statistics current while readings, late ones included, keep arriving.
+"""Keep block statistics current while readings, however late, keep arriving.
 
-State is kept per ``(site_id, block)`` with ``applyInPandasWithState``: the block's effective
-reading per half hour (actual over forecast, latest arrival, greatest id), at most 48 entries for
-a day whatever the input volume. Each micro-batch recomputes only the blocks it touched and emits
-them in update mode; the rows are upserted by key. A block's state is dropped once the watermark on
-arrival time passes the block's end, i.e. when no reading for it can still arrive.
+The effective reading of every half hour is stored by day of its block. Each micro-batch is merged into
+the days it touches, and these days' blocks are computed anew, so no reading comes too late, and a
+replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from blockwise.functions.timefmt import floor_to_block
-from blockwise.operators.stats import DEFAULT_ANCHOR, valid_readings
-from blockwise.session import materialize, ship_package
+from blockwise.operators import stats
+from blockwise.session import materialize
 from blockwise.sinks import partitioned
 
-OUTPUT_SCHEMA = (
-    "site_id long, from_date timestamp, to_date timestamp, intensity_max int, intensity_average int, "
-    "intensity_min int, n_readings long"
-)
-STATE_SCHEMA = "ts array<long>, actual array<boolean>, ingested array<long>, rid array<long>, value array<int>"
-SLOT_COLUMNS = ["ts", "actual", "ingested", "rid", "value"]
-
+DAY = "from_day"
 
-def _effective(slots: pd.DataFrame) -> pd.DataFrame:
-    """The best row per half hour: actual first, then latest arrival, then greatest id."""
-    ranked = slots.sort_values(["ts", "actual", "ingested", "rid"], ascending=[True, False, False, False])
-    return ranked.drop_duplicates("ts", keep="first")
 
+def _with_day(df: DataFrame, block_hours: int, anchor: str) -> DataFrame:
+    """The day that a reading's block starts on, so that a block never spreads over two partitions."""
+    return stats.with_block(df, block_hours, anchor).withColumn(DAY, F.to_date("from_date")).drop("from_date", "to_date")
 
-def _make_updater(block_micros: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        site_id, from_micros = int(key[0]), int(key[1])
-        if state.hasTimedOut:
-            state.remove()
-            return
-        parts = [b[SLOT_COLUMNS] for b in batches]
-        if state.exists:
-            ts, actual, ingested, rid, value = state.get
-            parts.append(pd.DataFrame({"ts": ts, "actual": actual, "ingested": ingested, "rid": rid, "value": value}))
-        slots = _effective(pd.concat(parts, ignore_index=True))
-        state.update((
-            slots["ts"].astype("int64").tolist(), slots["actual"].astype(bool).tolist(),
-            slots["ingested"].astype("int64").tolist(), slots["rid"].astype("int64").tolist(),
-            slots["value"].astype("int64").tolist(),
-        ))
-        to_micros = from_micros + block_micros
-        state.setTimeoutTimestamp(max(to_micros // 1000, state.getCurrentWatermarkMs() + 1))
-        v = slots["value"].astype("int64")
-        n = len(v)
-        yield pd.DataFrame({
-            "site_id": [site_id],
-            "from_date": [pd.Timestamp(from_micros, unit="us")],
-            "to_date": [pd.Timestamp(to_micros, unit="us")],
-            "intensity_max": [int(v.max())],
-            "intensity_average": [int((2 * int(v.sum()) + n) // (2 * n))],
-            "intensity_min": [int(v.min())],
-            "n_readings": [n],
-        })
-
-    return update
 
-
-def block_updates(readings: DataFrame, lateness: str = "11 days", block_hours: int = 24, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """Streaming DataFrame of changed block rows (update mode) from a stream of raw readings."""
-    v = valid_readings(readings).withWatermark("ingested_at", lateness)
-    keyed = v.select(
-        "site_id",
-        F.unix_micros(floor_to_block(F.col("ts"), anchor, block_hours)).alias("from_micros"),
-        F.unix_micros("ts").alias("ts"),
-        (F.col("kind") == F.lit("actual")).alias("actual"),
-        F.unix_micros("ingested_at").alias("ingested"),
-        F.col("reading_id").alias("rid"),
-        F.col("intensity").alias("value"),
-        "ingested_at",
-    )
-    return keyed.groupBy("site_id", "from_micros").applyInPandasWithState(
-        _make_updater(block_hours * 3_600_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def stream_block_stats(readings: DataFrame, stats_path: str, checkpoint: str, lateness: str = "11 days") -> None:
-    """Run the block stream until all available readings are consumed, upserting rows by key."""
+def stream_block_stats(
+    readings: DataFrame, stats_path: str, effective_path: str, checkpoint: str,
+    block_hours: int = 24, anchor: str = stats.DEFAULT_ANCHOR,
+) -> None:
+    """Take in all available readings: effective ones to ``effective_path``, their blocks to ``stats_path``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Every action on the micro-batch would rerun the stateful step: store its rows once. The
-        # table is partitioned by day, so a batch rewrites only the days it touched.
-        rows = materialize(batch.withColumn("from_day", F.to_date("from_date")))
-        if rows.isEmpty():
+        spark = batch.sparkSession
+        new = materialize(_with_day(stats.reading_dedup(batch), block_hours, anchor))
+        days = partitioned.partitions_of(new, DAY)
+        if not days:
             return
-        partitioned.upsert_by_key(batch.sparkSession, stats_path, rows, ["site_id", "from_date"], "from_day")
-
-    ship_package(readings.sparkSession)
-    q = (
-        block_updates(readings, lateness).writeStream.outputMode("update").foreachBatch(apply)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+        rows = new
+        if partitioned.existing_table(spark, effective_path) is not None:
+            rows = rows.unionByName(partitioned.read_partitions(spark, effective_path, DAY, days))
+        effective = _with_day(stats.reading_dedup(rows), block_hours, anchor)
+        effective = partitioned.replace_partitions(effective, effective_path, DAY, "site_id", "ts")
+        blocks = stats.block_stats(effective, block_hours, anchor).withColumn(DAY, F.to_date("from_date"))
+        partitioned.replace_partitions(blocks, stats_path, DAY, "site_id")
+
+    q = readings.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
-def read_block_stats(spark, stats_path: str) -> DataFrame:
+def read_block_stats(spark: SparkSession, stats_path: str) -> DataFrame:
     return spark.read.parquet(stats_path).select(
         "site_id", "from_date", "to_date", "intensity_max", "intensity_average", "intensity_min", "n_readings"
     )
-
-
