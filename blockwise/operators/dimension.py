@@ -17,7 +17,7 @@ from blockwise.schemas import BEER_ATTRS
 def pages_to_feed(
     pages: DataFrame, key: str = "id", attrs: list[str] | None = None, body: str = "body", fetched_at: str = "fetched_at"
 ) -> DataFrame:
-    """One row per record of every successful page: integer ``key``, text attributes, fetch time.
+    """One row per record of every successful page: integer ``key``, text attributes, fetch time, ``pos`` in the page.
 
     Pages whose status is not 200 or whose body is not a JSON array give no rows; elements without
     an integer key are dropped, since a dimension row needs its key.
@@ -29,6 +29,6 @@ def pages_to_feed(
     rows = elements.select(
         element_field(e, f"$.{key}", "BIGINT", "bigint").alias(key),
         *[element_field(e, f"$.{a}").alias(a) for a in attrs],
-        F.col(fetched_at).alias("fetched_at"),
+        F.col(fetched_at).alias("fetched_at"), "pos",
     )
     return rows.filter(F.col(key).isNotNull())

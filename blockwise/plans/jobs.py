@@ -9,17 +9,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwise.functions.timefmt import snap_day_bounds, utc
 from blockwise.operators import merge, quality, ranges, records, stats
+from blockwise.operators.dimension import pages_to_feed
 from blockwise.operators.ordinal import with_ordinal
 from blockwise.plans import storage
 from blockwise.plans.common import tables
 from blockwise.plans.responses import alerts_for_runs, latest_all_jobs
 from blockwise.plans.runs import API_BASE, API_ENDPOINT, DEFAULT_END, DEFAULT_START
-from blockwise.schemas import BEER_ATTRS, BLOCK_COLUMNS, BLOCK_KEYS, BLOCK_VALUES, BLOCKS, LOAD_RUNS
+from blockwise.schemas import BEER_ATTRS, BEER_DIM, BLOCK_COLUMNS, BLOCK_KEYS, BLOCK_VALUES, BLOCKS, LOAD_RUNS
 from blockwise.session import materialize, use_utc
 from blockwise.sinks import catalog, landing, partitioned, snapshot
 
@@ -270,7 +271,26 @@ def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     path, _ = storage.workspace(spark, "dimension")
     feed.write.mode("overwrite").parquet(f"{path}/staged_pages")
     staged = spark.read.parquet(f"{path}/staged_pages")
-    tie = F.xxhash64(*[F.col(c) for c in BEER_ATTRS])
+    replay_pages(dim, staged, F.xxhash64(*BEER_ATTRS)).write.mode("overwrite").parquet(f"{path}/beer_dim")
+    return spark.read.parquet(f"{path}/beer_dim")
+
+
+def load_dimension(pages: DataFrame, path: str) -> DataFrame:
+    """Upsert fetched pages (``status``, ``body``, ``fetched_at``) into the lasting dimension under ``path``.
+
+    The dimension and its staging table are created if absent. Within a page an id's last record counts.
+    """
+    spark = pages.sparkSession
+    pages_to_feed(pages).write.mode("overwrite").parquet(f"{path}/staged_pages")
+    dim = partitioned.existing_table(spark, f"{path}/beer_dim")
+    dim = spark.createDataFrame([], BEER_DIM) if dim is None else dim
+    merged = replay_pages(dim, spark.read.parquet(f"{path}/staged_pages"), F.col("pos"))
+    materialize(merged).write.mode("overwrite").parquet(f"{path}/beer_dim")
+    return spark.read.parquet(f"{path}/beer_dim")
+
+
+def replay_pages(dim: DataFrame, staged: DataFrame, tie: Column) -> DataFrame:
+    """The dimension after merging each page in order of its fetch time; ``tie`` orders an id's records in one page."""
     pages = staged.groupBy("id").agg(
         F.min(F.struct(F.col("fetched_at").alias("_f"), (-tie).alias("_t"), *[F.col(c) for c in BEER_ATTRS])).alias("_first"),
         F.max(F.struct(F.col("fetched_at").alias("_f"), tie.alias("_t"), *[F.col(c) for c in BEER_ATTRS])).alias("_last"),
@@ -286,10 +306,8 @@ def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
             return F.when(fetched, F.col(f"_last.{c}")).otherwise(F.col(f"_d_{c}")).alias(c)
         return F.when(in_d, F.col(f"_d_{c}")).otherwise(F.col(f"_first.{c}")).alias(c)
 
-    out = j.select(
+    return j.select(
         "id", *[attr(c) for c in BEER_ATTRS],
         F.when(in_d, F.col("_d_created_at")).otherwise(F.col("_first._f")).alias("created_at"),
         F.when(fetched, F.col("_last._f")).otherwise(F.col("_d_updated_at")).alias("updated_at"),
     )
-    out.write.mode("overwrite").parquet(f"{path}/beer_dim")
-    return spark.read.parquet(f"{path}/beer_dim")
