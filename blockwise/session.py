@@ -31,11 +31,13 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set (shared storage). Only a session without it, such as a local
-    test session, gets a fresh folder of its own.
+    On a cluster this must be set (shared storage). Only a local session without it, such as a test
+    session, gets a fresh folder of its own.
     """
     found = _configured_checkpoint_dir(spark)
     if not found:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         found = tempfile.mkdtemp(prefix="blockwise-")
     try:
         if not spark.sparkContext.getCheckpointDir():

@@ -88,10 +88,10 @@ class RetryingTransport:
         import time
 
         status, body = self.inner.get(url)
-        for attempt in range(self.retries):
+        for _ in range(self.retries):
             if not retryable(status):
                 break
-            time.sleep(self.backoff_seconds * (attempt + 1) if self.backoff_seconds else 0)
+            time.sleep(self.backoff_seconds)
             status, body = self.inner.get(url)
         return status, body
 
