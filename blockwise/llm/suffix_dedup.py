@@ -16,7 +16,7 @@ from functools import cache, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwise.llm.common import map_batches, read, text_bytes, whole_runs
@@ -211,18 +211,21 @@ def _cut(data: bytes, spans: np.ndarray) -> tuple[bytes, int]:
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES, lead: int = LEAD_BYTES, batches: int = BATCHES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES, lead: int = LEAD_BYTES, batches: int = BATCHES,
+    as_text: bool = False,
 ) -> DataFrame:
     """All columns of ``docs`` plus ``repeats``: n_bytes, n_removed, n_spans and the bytes ``kept``.
 
     A byte goes when a string of ``length`` bytes over it also starts anywhere else in the corpus, the
-    same document included. Matches never cross documents. Null texts count as empty; repeated rows
+    same document included. Matches never cross documents. With ``as_text``, ``kept`` is text, and a
+    character that lost some of its bytes goes whole. Null texts count as empty; repeated rows
     are copies of each other; texts shorter than ``length`` stay whole; an empty table gives no rows.
     An existing column ``repeats`` is replaced.
     """
     data = text_bytes(text_col)
     keyed = docs.select(F.col(id_col).alias("id"), F.hash(data).alias("version"), data.alias("data"))
     spans = repeated_spans(keyed, length, lead, batches)
+    kept_type = "string" if as_text else "binary"
 
     def cut(batch: pa.RecordBatch) -> pa.Array:
         out = []
@@ -230,23 +233,17 @@ def remove_repeats(
             text = x.as_py()
             flat = runs.values
             kept, n = (text, 0) if flat is None else _cut(text, np.column_stack((flat.field("start").to_numpy(), flat.field("end").to_numpy())))
-            out.append((len(text), len(text) - len(kept), n, kept))
+            out.append((len(text), len(text) - len(kept), n, kept.decode("utf-8", "ignore") if as_text else kept))
         n_bytes, removed, count, kept = zip(*out, strict=True) if out else ((), (), (), ())
-        return pa.StructArray.from_arrays([pa.array(n_bytes, pa.int64()), pa.array(removed, pa.int64()), pa.array(count, pa.int64()), pa.array(kept, pa.binary())], ["n_bytes", "n_removed", "n_spans", "kept"])
+        return pa.StructArray.from_arrays([pa.array(n_bytes, pa.int64()), pa.array(removed, pa.int64()), pa.array(count, pa.int64()), pa.array(kept, pa.string() if as_text else pa.binary())], ["n_bytes", "n_removed", "n_spans", "kept"])
 
-    cut_udf = F.arrow_udf(lambda r: cut(r), "n_bytes long, n_removed long, n_spans long, kept binary")
+    cut_udf = F.arrow_udf(lambda r: cut(r), f"n_bytes long, n_removed long, n_spans long, kept {kept_type}")
     rows = docs.drop("repeats").select(F.struct("*").alias("row"), F.col(id_col).alias("own"), F.hash(data).alias("v"), data.alias("data"))
     same = F.col("own").eqNullSafe(F.col("id")) & (F.col("v") == F.col("version"))
     joined = rows.join(spans, same, "left")
     return joined.select("row", cut_udf(F.struct("data", "spans")).alias("repeats")).select("row.*", "repeats")
 
 
-def whole_characters(kept_col: str) -> Column:
-    """Kept bytes as text; a character that lost some of its bytes goes."""
-    drop_broken = F.arrow_udf(lambda kept: pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string()), "string")
-    return drop_broken(kept_col)
-
-
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, how many repeat elsewhere in passages of 400 bytes, and a digest of the rest."""
     found = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))

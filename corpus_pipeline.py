@@ -29,8 +29,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that other places repeat; documents that consist of such go."""
-    kept = suffix_dedup.remove_repeats(docs)
-    text = F.when(F.col("repeats.n_removed") > 0, suffix_dedup.whole_characters("repeats.kept")).otherwise(F.col("text"))
+    kept = suffix_dedup.remove_repeats(docs, as_text=True)
+    text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept")).otherwise(F.col("text"))
     kept = kept.filter("repeats.n_removed = 0 or repeats.n_removed < repeats.n_bytes").withColumn("text", text)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

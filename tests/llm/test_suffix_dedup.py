@@ -64,3 +64,11 @@ def test_levels_merge_geometrically(spark, tmp_path):
 
 def test_empty_table(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_characters_that_lose_bytes_go_whole(spark):
+    """A repeated run of bytes ends inside a character: its first byte is shared, its last is not."""
+    texts = ["0123456789é-", "abc 0123456789è+"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = suffix_dedup.remove_repeats(df, length=8, lead=3, as_text=True).orderBy("doc_id").select("repeats.*").collect()
+    assert [(r.n_removed, r.n_spans, r.kept) for r in got] == [(11, 1, "-"), (11, 1, "abc +")]
