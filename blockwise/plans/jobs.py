@@ -202,15 +202,20 @@ def catch_up(store: BlockStore, sites: DataFrame, responses: DataFrame, start: s
     """Load every interval that the store has not loaded, later intervals winning, and record them.
 
     Intervals that delivered no valid record stay pending; a second call finds nothing new to load.
+    The table's months are merged one after another, and an interval is recorded once the last month
+    it has blocks in is stored, so a failed write keeps what was loaded before it.
     """
     pending = materialize(ranges.pending_intervals(ranges.interval_table(sites, start, end), store.history()))
     resp = responses.join(
         pending.select("site_id", F.col("interval_start").alias("run_start")), ["site_id", "run_start"], "left_semi"
     )
-    valid = store.parse(resp)
-    store.stage_and_merge(merge.latest_per_key(valid))
-    loaded = valid.select("site_id", F.col("run_start").alias("interval_start")).distinct()
-    store.record(loaded.join(pending, ["site_id", "interval_start"]))
+    valid = partitioned.with_month(store.parse(resp))
+    latest = materialize(partitioned.with_month(merge.latest_per_key(valid)))
+    loaded = valid.groupBy("site_id", F.col("run_start").alias("interval_start")).agg(F.max(partitioned.MONTH).alias("last_month"))
+    loaded = materialize(loaded.join(pending, ["site_id", "interval_start"]))
+    for month in sorted(partitioned.partitions_of(latest, partitioned.MONTH)):
+        store.stage_and_merge(latest.filter(F.col(partitioned.MONTH) == month))
+        store.record(loaded.filter(F.col("last_month") == month))
 
 
 def load_from_api(

@@ -12,7 +12,7 @@ from blockwise.operators import merge, records
 from blockwise.operators.ordinal import with_ordinal
 from blockwise.plans.common import tables
 from blockwise.schemas import BLOCK_COLUMNS, BLOCK_KEYS, BLOCK_VALUES
-from blockwise.session import run_dir
+from blockwise.session import parallelism, run_dir
 from blockwise.sinks import catalog, jdbc, landing, partitioned, snapshot
 
 
@@ -106,8 +106,8 @@ def jdbc_sink(spark: SparkSession, data_dir: str, mode: str = "overwrite", batch
     url = f"jdbc:derby:{path}/derby;create=true"
     blocks = tables(spark, data_dir, "intensity_blocks")
     jdbc.jdbc_sink(blocks, url, "INTENSITY_BLOCKS", mode=mode, batch_size=batch_size)
-    back = spark.read.jdbc(url, "INTENSITY_BLOCKS")
-    return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in BLOCK_COLUMNS]).select(
+    back = jdbc.read_table(spark, url, "INTENSITY_BLOCKS", "site_id", parallelism(blocks))
+    return back.select(
         F.col("site_id").cast("bigint"), "from_date", "to_date",
         *[F.col(c).cast("smallint").alias(c) for c in BLOCK_VALUES[:3]], "intensity_index",
     )
@@ -124,7 +124,7 @@ def jdbc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     jdbc.jdbc_sink(tables(spark, data_dir, "intensity_blocks"), url, "INTENSITY_BLOCKS", mode="overwrite")
     batch = merge.latest_per_key(daily_batch_records(spark, data_dir, dedupe=False))
     jdbc.jdbc_merge(batch, url, "INTENSITY_BLOCKS", BLOCK_KEYS, BLOCK_VALUES)
-    back = spark.read.jdbc(url, "INTENSITY_BLOCKS")
+    back = jdbc.read_table(spark, url, "INTENSITY_BLOCKS", "site_id", parallelism(batch))
     return back.select(
         F.col("site_id").cast("bigint"), "from_date", "to_date",
         *[F.col(c).cast("smallint").alias(c) for c in BLOCK_VALUES[:3]], "intensity_index",

@@ -24,16 +24,22 @@ def _daily(batch: DataFrame) -> DataFrame:
 
 
 WINNER = ["_fetched_at", "_response_id", "_pos"]
+DAY = "from_day"
+
+
+def _with_day(df: DataFrame) -> DataFrame:
+    """Partition column: the UTC day of ``from_date``, so that a micro-batch rewrites only the days it brings."""
+    return df.withColumn(DAY, F.to_date("from_date"))
 
 
 def seed_stream_target(blocks: DataFrame, target_path: str) -> None:
-    """Store the block table for a stream: month partitions plus the delivery that set each row.
+    """Store the block table for a stream: day partitions plus the delivery that set each row.
 
     Rows not yet set by a delivery carry NULL delivery columns, which any delivery beats.
     """
     rows = blocks.select(*BLOCK_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in zip(WINNER, ("timestamp", "bigint", "int"))])
-    ordered = partitioned.clustered(partitioned.with_month(rows), partitioned.MONTH, "site_id", "from_date")
-    ordered.write.mode("overwrite").partitionBy(partitioned.MONTH).parquet(target_path)
+    ordered = partitioned.clustered(_with_day(rows), DAY, "site_id", "from_date")
+    ordered.write.mode("overwrite").partitionBy(DAY).parquet(target_path)
 
 
 def merge_newer(spark: SparkSession, target_path: str, latest: DataFrame) -> None:
@@ -42,21 +48,24 @@ def merge_newer(spark: SparkSession, target_path: str, latest: DataFrame) -> Non
     Keeping the winning delivery with each row makes the result independent of the order in which
     files arrive and of replays: an older or repeated delivery never overwrites a newer one.
     """
-    cand = partitioned.with_month(latest.select(
+    cand = _with_day(latest.select(
         *BLOCK_COLUMNS, F.col("fetched_at").alias("_fetched_at"), F.col("response_id").alias("_response_id"),
         F.col("pos").alias("_pos"),
     ))
     cand = materialize(cand)
     if cand.isEmpty():
         return
-    target = partitioned.read_partitions(spark, target_path, partitioned.MONTH, partitioned.partitions_of(cand, partitioned.MONTH))
+    target = partitioned.read_partitions(spark, target_path, DAY, partitioned.partitions_of(cand, DAY))
     stored = target.groupBy(*BLOCK_KEYS).agg(F.max(F.struct(*WINNER)).alias("_stored"))
     newer = cand.join(stored, BLOCK_KEYS, "left").filter(
         F.col("_stored").isNull() | F.col("_stored._fetched_at").isNull() | (F.struct(*WINNER) > F.col("_stored"))
     ).drop("_stored")
+    newer = materialize(newer)
+    if newer.isEmpty():
+        return
+    target = target.filter(F.col(DAY).isin(partitioned.partitions_of(newer, DAY)))
     merged = merge.merge_upsert(target, newer, BLOCK_KEYS, BLOCK_VALUES + WINNER)
-    merged = materialize(partitioned.clustered(merged, partitioned.MONTH, "site_id", "from_date"))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partitioned.MONTH).parquet(target_path)
+    partitioned.replace_partitions(merged, target_path, DAY, "site_id", "from_date")
 
 
 def read_stream_target(spark: SparkSession, target_path: str) -> DataFrame:

@@ -41,6 +41,33 @@ def test_second_catch_up_loads_nothing(spark, odd):
     assert (as_set(reopened.table()), reopened.history().count()) == (rows, attempts)
 
 
+def test_a_failed_write_keeps_earlier_intervals(spark, odd, monkeypatch):
+    sites, runs, stored, resp = tables(spark, odd, "sites", "load_runs", "intensity_blocks", "responses")
+
+    def load(store):
+        jobs.catch_up(store, sites, resp.filter("job = 'daily'"), "2024-11-01T00:00Z", "2025-02-01T00:00Z")
+
+    whole, broken = (jobs.BlockStore.copy_of(stored, name) for name in ("whole", "broken"))
+    for store in (whole, broken):
+        runs.write.parquet(f"{store.path}/load_runs")
+    load(whole)
+    merge, batches = broken.stage_and_merge, []
+
+    def fail_once(batch):
+        batches.append(batch)
+        if len(batches) == 2:
+            raise OSError("made up for the test")
+        return merge(batch)
+
+    monkeypatch.setattr(broken, "stage_and_merge", fail_once)
+    with pytest.raises(OSError):
+        load(broken)
+    assert runs.count() < broken.history().count() < whole.history().count()
+    load(broken)
+    assert broken.history().count() == whole.history().count()
+    assert as_set(broken.table()) == as_set(whole.table())
+
+
 def test_daily_job_asks_again_and_only_for_what_is_missing(spark, tmp_path):
     """The answers are made up for the test: site 1 fails once, site 2 never answers."""
     sites = spark.createDataFrame([(i, 1, f"s{i}", "x", 24, D, None) for i in (1, 2)], SITES)

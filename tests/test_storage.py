@@ -89,6 +89,14 @@ def test_snapshot_header_and_round_trip(spark, tmp_path):
     assert sorted(map(tuple, typed.collect()), key=str) == sorted(map(tuple, blocks.collect()), key=str)
 
 
+def test_snapshot_files_follow_the_ordinal(spark, tmp_path):
+    storage.blocks_snapshot(rows(spark, [(k % 7, D[k], D[k + 1], k, k, k, None) for k in range(60)]), str(tmp_path / "s"))
+    files = sorted(glob.glob(str(tmp_path / "s" / "part-*.csv")))
+    assert len(files) > 1
+    lines = [line for f in files for line in open(f).read().splitlines()[1:]]
+    assert [int(line.split(",")[0]) for line in lines] == list(range(60))
+
+
 def test_jdbc_overwrite_and_append(spark, tmp_path):
     url = f"jdbc:derby:{tmp_path}/db;create=true"
     blocks = rows(spark, [(1, D[0], D[1], 7, 6, 5, "low"), (1, D[1], D[2], None, None, None, None)])
@@ -99,6 +107,17 @@ def test_jdbc_overwrite_and_append(spark, tmp_path):
     assert spark.read.jdbc(url, "B").count() == 2
 
 
+def test_jdbc_table_is_read_in_ranges(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/ranges;create=true"
+    blocks = rows(spark, [(k, D[0], D[1], 7, 6, 5, "low") for k in (None, 1, 1, 4, 9, 12)])
+    jdbc.jdbc_sink(blocks, url, "B")
+    back = jdbc.read_table(spark, url, "B", "site_id", 3)
+    assert back.rdd.getNumPartitions() == 3
+    assert sorted(map(str, back.collect())) == sorted(map(str, blocks.collect()))
+    jdbc.jdbc_sink(blocks.limit(0), url, "B")
+    assert jdbc.read_table(spark, url, "B", "site_id", 3).isEmpty()
+
+
 def test_jdbc_merge_upserts_in_the_database(spark, tmp_path):
     url = f"jdbc:derby:{tmp_path}/mdb;create=true"
     target = rows(spark, [(1, D[0], D[1], 7, 6, 5, "low"), (1, D[0], D[1], 7, 6, 5, "low"), (2, D[0], D[1], 9, 9, 9, "high")])
