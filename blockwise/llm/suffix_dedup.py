@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwise.llm.common import map_batches, read, text_bytes, whole_runs
-from blockwise.session import checked_broadcast, run_dir
+from blockwise.session import checked_broadcast, materialize, run_dir
 
 MATCH_BYTES = 400
 LEAD_BYTES = 96
 BATCHES = 2
 #: Different suffixes with equal beginnings that are compared in one task.
 CROWDED = 1000
+#: Places of one suffix that are joined with its counts in one task.
+CELL = 4096
 #: Bytes of a text that are scanned at a time; positions within take the low 20 bits of a sampling key.
 SCAN_BYTES = 1 << 19
 _POSITION_BITS = 20
@@ -181,6 +183,20 @@ def _repeated_passages(docs: DataFrame, places: DataFrame, length: int) -> DataF
     return few.mapInArrow(compare, "key long, body long, at array<long>").unionByName(crowded)
 
 
+def _with_counts(sampled: DataFrame, shared: DataFrame, cell: int = CELL) -> DataFrame:
+    """The suffixes that ``shared`` names, with their greatest ``copies`` and ``bodies``.
+
+    Places of a suffix with more than ``cell`` copies are dealt out over several tasks.
+    """
+    cells = F.ceil(F.col("copies") / cell).cast("int")
+    counts = lambda rows: rows.groupBy("key", "body").agg(F.max("copies").alias("copies"), F.max("bodies").alias("bodies"))
+    common = materialize(counts(shared.filter(F.col("copies") > cell)).select("key", "body", cells.alias("cells")))
+    own = F.pmod(F.xxhash64("id", "version", "start"), F.coalesce("cells", F.lit(1))).cast("int")
+    dealt = sampled.join(checked_broadcast(common), ["key", "body"], "left").withColumn("cell", own).drop("cells")
+    spread = counts(shared).withColumn("cell", F.explode(F.sequence(F.lit(0), cells - 1)))
+    return dealt.join(spread, ["key", "body", "cell"]).drop("cell")
+
+
 def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES, lead: int = LEAD_BYTES, batches: int = BATCHES) -> DataFrame:
     """Byte spans of the documents (id, version, data) covered by passages that occur elsewhere too.
 
@@ -190,8 +206,7 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES, lead: int = LEAD_
     sampled = _stored(suffixes(docs, length, lead), f"{folder}/sampled")
     index = SuffixIndex(docs.sparkSession, folder)
     shared = [index.add(sampled.filter(F.pmod("version", F.lit(batches)) == i)) for i in range(batches)]
-    shared = reduce(DataFrame.unionByName, shared).groupBy("key", "body").agg(F.max("copies").alias("copies"), F.max("bodies").alias("bodies"))
-    found = _stored(sampled.join(shared, ["key", "body"]), f"{folder}/found")
+    found = _stored(_with_counts(sampled, reduce(DataFrame.unionByName, shared)), f"{folder}/found")
 
     whole = found.filter("copies > 1").select("id", "version", F.struct("start", (F.col("start") + F.col("n") - 1 + length).alias("end")).alias("span"))
     places = found.filter("bodies > 1").dropDuplicates(["key", "body"]).drop("copies")

@@ -72,3 +72,10 @@ def test_characters_that_lose_bytes_go_whole(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = suffix_dedup.remove_repeats(df, length=8, lead=3, as_text=True).orderBy("doc_id").select("repeats.*").collect()
     assert [(r.n_removed, r.n_spans, r.kept) for r in got] == [(11, 1, "-"), (11, 1, "abc +")]
+
+
+def test_places_of_common_suffixes_keep_their_counts(spark):
+    sampled = spark.createDataFrame([(i, 0, i, 1, i % 3, 0) for i in range(30)], "id long, version int, start long, n long, key long, body long")
+    shared = spark.createDataFrame([(0, 0, 4, 1), (0, 0, 10, 2), (1, 0, 2, 1)], "key long, body long, copies long, bodies long")
+    found = suffix_dedup._with_counts(sampled, shared, cell=3).select("id", "copies", "bodies").collect()
+    assert sorted(map(tuple, found)) == [(i, *((10, 2) if i % 3 == 0 else (2, 1))) for i in range(30) if i % 3 < 2]
