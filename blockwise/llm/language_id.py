@@ -135,21 +135,21 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", r
 
     Bucket frequencies come from all rows. Weights and temperature come from at most
     ``rows_per_language`` rows of each of the ``MAX_LANGUAGES`` most frequent languages, drawn by a
-    hash of the text. Without any such row the model answers ``und``.
+    hash of the text; copies of a text count as one. Without any such row the model answers ``und``.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
+    hashed = rows.withColumn("draw", F.xxhash64(F.lit("sample"), "text"))
+    sizes = {r["lang"]: r["count"] for r in hashed.select("lang", "draw").distinct().groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
     if not sizes:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS, 0)), 1.0)
     frequency, n = _document_frequencies(rows.select("text"))
     idf = np.log((1 + n) / (1 + frequency)) + 1
 
     # Twice the rows wanted pass the hash, then exactly the lowest hashes stay.
-    draw = F.xxhash64(F.lit("sample"), "text")
     share = F.lit(0.0)
     for lang, size in sizes.items():
         share = F.when(F.col("lang") == lang, F.lit(min(1.0, 2 * rows_per_language / size))).otherwise(share)
-    drawn = rows.withColumn("draw", draw).filter((F.pmod("draw", F.lit(1 << 30)) / (1 << 30)) < share)
+    drawn = hashed.filter((F.pmod("draw", F.lit(1 << 30)) / (1 << 30)) < share).dropDuplicates(["lang", "draw"])
     drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).filter(F.col("place") <= rows_per_language)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,13 @@ def test_odd_texts(spark):
     assert all(0 <= x.score <= 1 for x in got.values())
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    copied = [(f"{w} {w}", "en") for w in ("aaa", "bbb", "ccc", "ddd") for _ in range(50)]
+    rows = copied + [("the cat and the dog", "en"), ("der hund und die katze", "de")]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), rows_per_language=5)
+    assert [model.predict(x)[0] for x in ("the cat and the dog", "ddd", "aaa", "bbb", "ccc", "der hund")] == ["en"] * 5 + ["de"]
+
+
 def test_no_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language_id.train(empty)
