@@ -1,10 +1,9 @@
 """Exact removal of long passages that occur more than once in a corpus.
 
-The index is a family of suffix arrays. Suffixes are sampled at positions that only the bytes around
-them decide, so equal passages are sampled alike, and they are kept in the order of fingerprints of
-their leading bytes: equal beginnings lie side by side, as in any suffix array. A new batch gets its
-own array, is merge-scanned against the arrays there are, and arrays of equal size are merged, so
-there are at most logarithmically many.
+The index is a family of hash tables of suffixes. Suffixes are sampled at positions that only the bytes
+around them decide, so equal passages are sampled alike, and they are found by fingerprints of their
+leading bytes; nothing is sorted. A new batch gets its own table, is joined with the tables there are,
+and tables of equal size are merged, so there are at most logarithmically many.
 """
 
 from __future__ import annotations
@@ -100,7 +99,7 @@ def suffixes(docs: DataFrame, length: int, lead: int) -> DataFrame:
 
 
 class SuffixIndex:
-    """Arrays of distinct suffixes under ``folder``; level i holds what 2**i batches brought."""
+    """Tables of distinct suffixes under ``folder``; level i holds what 2**i batches brought."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder, self.levels, self.batches = spark, folder, {}, 0
@@ -133,8 +132,8 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _merge(arrays: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, arrays).groupBy("key", "body").agg(F.sum("copies").alias("copies"))
+def _merge(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables).groupBy("key", "body").agg(F.sum("copies").alias("copies"))
 
 
 def _signatures(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
