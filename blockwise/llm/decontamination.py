@@ -72,10 +72,11 @@ def proximity_matches(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
     slack: int = 0, window: int = WINDOW_WORDS, probes: int = PROBES,
 ) -> DataFrame:
-    """Where the rarest terms of a window stand as in the item, give or take ``slack`` words.
+    """Where a window's words stand in the item's order with at most ``slack`` other words between.
 
     Rows are distinct (id, version, item_id, item, base): ``item`` holds the item's words and ``base``
-    the position its first word would have, which may lie before the document's start.
+    the position its first word would have, which may lie before the document's start. Without
+    ``slack``, only the rarest terms of a window are compared.
     """
     keyed = _keyed(docs, id_col, text_col)
     folder = run_dir(docs.sparkSession, "postings")
@@ -93,7 +94,29 @@ def proximity_matches(
     together = lambda first: F.exists("windows", lambda places: F.forall(places, lambda at: F.exists("met", lambda m: (
         m["at"] == at) & m["base"].between(first["base"], first["base"] + slack))))
     met = met.withColumn("base", F.explode(F.transform(F.filter("met", together), lambda m: m["base"])))
-    return met.select("id", "version", "item_id", "item", "base").distinct()
+    met = met.select("id", "version", "item_id", "item", "base").distinct()
+    return _in_order(keyed, met, slack, window) if slack else met
+
+
+def _in_order(keyed: DataFrame, met: DataFrame, slack: int, window: int) -> DataFrame:
+    """The places of ``met`` near which all words of a window occur in order, with the exact ``base``."""
+    places = met.groupBy("id", "version").agg(F.collect_list(F.struct("item_id", "item", "base")).alias("places"))
+    texts = keyed.select(F.col("id").alias("own"), F.col("version").alias("v"), _split(ascii_lower(F.col("text"))).alias("words"))
+    found = texts.join(places, F.col("own").eqNullSafe(F.col("id")) & (F.col("v") == F.col("version")))
+    found = found.select("id", "version", "words", F.explode("places").alias("place")).select("id", "version", "words", "place.*")
+    length = F.least(F.lit(window), F.size("item"))
+    found = found.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("item") - length)))
+    found = found.withColumn("base", F.explode(F.sequence(F.col("base") - slack, F.col("base"))))
+    first = F.col("base") + F.col("start")
+
+    def follow(at: Column, word: Column) -> Column:
+        """The next place of ``word`` after ``at``, or null."""
+        ahead = F.array_position(F.slice("words", at + 2, slack + 1), word)
+        return F.when(ahead > 0, at + ahead.cast("int"))
+
+    last = F.aggregate(F.slice("item", F.col("start") + 2, length - 1), first, follow)
+    found = found.filter((first >= 0) & (F.get("words", first) == F.get("item", F.col("start"))))
+    return found.filter(last - first < length + slack).select("id", "version", "item_id", "item", "base").distinct()
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:

@@ -55,6 +55,14 @@ def test_proximity_allows_words_between(spark):
     assert found(2) == [1, 2]
 
 
+def test_proximity_needs_all_words_in_order(spark):
+    texts = ["one rare two big bird sings", "rare bird sings", "rare big sings bird", "rare x big x bird x sings", "x Rare, big bird x x sings"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, "rare big bird sings")], "item_id long, text string")
+    found = decontamination.proximity_matches(docs, items, slack=2).select("id", "base").collect()
+    assert sorted(map(tuple, found)) == [(0, 1), (4, 1)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
