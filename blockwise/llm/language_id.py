@@ -21,9 +21,10 @@ from blockwise.session import ship_package
 
 BUCKETS = 1 << 15
 LONGEST_GRAM = 3
-#: Bounds of the training sample: languages, the most frequent first, and rows of each.
-MAX_LANGUAGES = 100
+#: Bounds of the training sample: rows of each language, and of all as long as each keeps the least number.
 ROWS_PER_LANGUAGE = 600
+SAMPLE_ROWS = 60_000
+LEAST_ROWS = 50
 EPOCHS = 3
 SLICE_CHARS = 1 << 20
 UNDETERMINED = "und"
@@ -83,7 +84,9 @@ def train_ftrl(
             grown = n[at] + g * g
             z[at] += g - (np.sqrt(grown) - np.sqrt(n[at])) / rate * w
             n[at] = grown
-    return weights(z, n)
+    for i in range(0, BUCKETS, 1024):
+        z[i : i + 1024] = weights(z[i : i + 1024], n[i : i + 1024])
+    return z
 
 
 def fit_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
@@ -95,11 +98,27 @@ def fit_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
     return float(options[int(np.argmin(loss))])
 
 
+class SparseWeights:
+    """The non-zero weights, bucket by bucket."""
+
+    def __init__(self, weights: np.ndarray):
+        bucket, self.language = np.nonzero(weights)
+        self.value, self.n_languages = weights[bucket, self.language], weights.shape[1]
+        self.language = self.language.astype(np.int32)
+        self.first = np.searchsorted(bucket, np.arange(BUCKETS + 1))
+
+    def logits(self, at: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """Sums over a vector's non-zero places ``at`` with values ``x``, for each language."""
+        first, size = self.first[at], self.first[at + 1] - self.first[at]
+        places = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
+        return np.bincount(self.language[places], self.value[places] * np.repeat(x, size), self.n_languages)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
     idf: np.ndarray
-    weights: np.ndarray
+    weights: SparseWeights
     temperature: float
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -107,7 +126,7 @@ class LanguageModel:
         if counts is None or not self.languages:
             return UNDETERMINED, 0.0
         at, x = _vector(counts, self.idf)
-        p = _softmax(x @ self.weights[at] / self.temperature)
+        p = _softmax(self.weights.logits(at, x) / self.temperature)
         return self.languages[int(p.argmax())], float(min(1.0, p.max()))
 
 
@@ -134,22 +153,21 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", r
     """Fit a model on rows with a text and a language.
 
     Bucket frequencies come from all rows. Weights and temperature come from at most
-    ``rows_per_language`` rows of each of the ``MAX_LANGUAGES`` most frequent languages, drawn by a
-    hash of the text; copies of a text count as one. Without any such row the model answers ``und``.
+    ``rows_per_language`` rows of each language, fewer if there are very many languages, drawn by a
+    hash of the text; copies of a text count as one. Every language is learned. Without any such row the model answers ``und``.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("text is not null and lang is not null")
     hashed = rows.withColumn("draw", F.xxhash64(F.lit("sample"), "text"))
-    sizes = {r["lang"]: r["count"] for r in hashed.select("lang", "draw").distinct().groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
+    sizes = {r["lang"]: r["count"] for r in hashed.select("lang", "draw").distinct().groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS, 0)), 1.0)
+        return LanguageModel([], np.zeros(BUCKETS), SparseWeights(np.zeros((BUCKETS, 0))), 1.0)
     frequency, n = _document_frequencies(rows.select("text"))
     idf = np.log((1 + n) / (1 + frequency)) + 1
 
     # Twice the rows wanted pass the hash, then exactly the lowest hashes stay.
-    share = F.lit(0.0)
-    for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, F.lit(min(1.0, 2 * rows_per_language / size))).otherwise(share)
-    drawn = hashed.filter((F.pmod("draw", F.lit(1 << 30)) / (1 << 30)) < share).dropDuplicates(["lang", "draw"])
+    rows_per_language = min(rows_per_language, max(LEAST_ROWS, SAMPLE_ROWS // len(sizes)))
+    shares = labelled.sparkSession.createDataFrame([(lang, min(1.0, 2 * rows_per_language / size)) for lang, size in sizes.items()], "lang string, share double")
+    drawn = hashed.join(F.broadcast(shares), "lang").filter((F.pmod("draw", F.lit(1 << 30)) / (1 << 30)) < F.col("share")).dropDuplicates(["lang", "draw"])
     drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).filter(F.col("place") <= rows_per_language)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,12 +181,13 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", r
     sample = drawn.select("text", "lang", "draw").mapInArrow(vectors, "lang string, draw long, at array<int>, x array<float>")
     sample = sample.toPandas().sort_values(["lang", "draw"])
     languages = sorted(set(sample["lang"]))
-    classes = np.array([languages.index(x) for x in sample["lang"]], int)
+    classes = np.searchsorted(np.array(languages, object), sample["lang"].to_numpy(object)) if languages else np.empty(0, int)
     inputs = [(np.asarray(a), np.asarray(x, float)) for a, x in zip(sample["at"], sample["x"], strict=True)]
-    kept_back = np.arange(len(classes)) % 5 == 0 if len(classes) >= 50 else np.zeros(len(classes), bool)
+    # Each fifth row of a language, so that rare ones are trained on too.
+    kept_back = sample.groupby("lang").cumcount().to_numpy() % 5 == 4 if len(classes) >= 50 else np.zeros(len(classes), bool)
     weights = train_ftrl([v for v, k in zip(inputs, kept_back, strict=True) if not k], classes[~kept_back], len(languages))
     logits = np.array([x @ weights[a] for (a, x), k in zip(inputs, kept_back, strict=True) if k]).reshape(-1, len(languages))
-    return LanguageModel(languages, idf, weights, fit_temperature(logits, classes[kept_back]))
+    return LanguageModel(languages, idf, SparseWeights(weights), fit_temperature(logits, classes[kept_back]))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -35,6 +35,13 @@ def test_copies_do_not_crowd_out_other_texts(spark):
     assert [model.predict(x)[0] for x in ("the cat and the dog", "ddd", "aaa", "bbb", "ccc", "der hund")] == ["en"] * 5 + ["de"]
 
 
+def test_every_labelled_language_is_learned(spark):
+    word = lambda i: chr(0x4E00 + i) * 3
+    rows = [(f"{word(i)} {word(i)[:2]}{'a' * k}", f"l{i:03}") for i in range(120) for k in range(1 + (i < 110))]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert [model.predict(word(i))[0] for i in range(120)] == [f"l{i:03}" for i in range(120)]
+
+
 def test_no_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language_id.train(empty)
