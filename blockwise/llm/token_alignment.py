@@ -9,6 +9,7 @@ two tokens; how often a pair of ids is linked is counted over the whole corpus.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +29,16 @@ from blockwise.session import materialize, run_dir, ship_package
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
-#: Different windows, and bytes of text, of the documents that are priced together.
-CHUNK_WINDOWS = 50_000
-CHUNK_BYTES = 1 << 25
-CACHED_PIECES = 200_000
+#: Windows whose alignment a task remembers.
+MEMO_WINDOWS = 100_000
+#: Different linked pairs, counted by document, of the documents that are priced together.
+CHUNK_PAIRS = 2_000_000
 #: Texts are handed to the piece tokenizer in parts of about so many characters.
 PART_CHARS = 1 << 20
-#: Columns of documents and of windows, which are stored together.
+#: Columns of documents and of linked pairs, which are stored together.
 ROWS = pa.schema([
     *((name, pa.int64()) for name in ("chunk", "n_a", "n_b", "n_groups", "n_links")), ("groups_sha256", pa.string()), ("used", pa.binary()),
-    ("window", pa.int32()), ("times", pa.int64()), ("pairs", pa.list_(pa.int64())),
+    ("pair", pa.int64()), ("place", pa.int32()), ("times", pa.int64()),
 ])
 
 
@@ -52,31 +54,29 @@ class _Vocabulary:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-class _BytePairs(dict):
-    """Token ids of pre-tokens by a byte-level tokenizer, which never merges across them."""
+class _BytePairs:
+    """Token ids by a byte-level tokenizer."""
 
     def __init__(self, definition: bytes):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True
-        self.find = regex.compile(SPLIT).findall
         # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [b for b in range(256) if b not in printable]
         value = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        size = self.tokenizer.get_vocab_size()
-        names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
-        self.vocabulary = _Vocabulary([bytes(value[c] for c in t) if all(c in value for c in t) else t.encode() for t in names])
-
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        self[piece] = ids
-        return ids
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        special = {i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.vocabulary = _Vocabulary([t.encode() if i in special else bytes(value[c] for c in t) for i, t in enumerate(names)])
+        # Where ids follow the order of merges, they are ranks for a faster encoder of the same kind.
+        model = json.loads(definition)["model"]
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        self.fast = None
+        if merged == sorted(merged):
+            ranks = {t: i for i, t in enumerate(self.vocabulary.tokens) if i not in special}
+            self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array([i for piece in self.find(text) for i in self[piece]], np.uint32)
+        return np.array(self.fast.encode_ordinary(text) if self.fast else self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 class _Pieces:
@@ -98,113 +98,113 @@ class _Pieces:
         return np.concatenate([np.array(self.processor.encode(x), np.uint32) for x in (*parts, text[at:])])
 
 
-def align(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int], list[tuple[int, int]]]:
-    """Groups and links of two token sequences over the same bytes, given their tokens' ends.
-
-    Returns where each group ends in ``a`` and in ``b``, and the pairs of places that overlap.
-    """
-    ends_a, ends_b, links, i, j = [], [], [], 0, 0
-    while i < len(a):
-        links.append((i, j))
-        if a[i] == b[j]:
-            i, j = i + 1, j + 1
-            ends_a.append(i)
-            ends_b.append(j)
-        elif a[i] < b[j]:
-            i += 1
-        else:
-            j += 1
-    return ends_a, ends_b, links
-
-
 class _Windows(dict):
-    """Numbers of windows by their token ids, and the alignment of each."""
+    """Alignments of windows by their token ids: (text of the groups, number of groups, linked id pairs)."""
 
     def __init__(self, a: _Vocabulary, b: _Vocabulary):
         super().__init__()
         self.a, self.b = a, b
-        self.groups: list[str] = []
-        self.sizes: list[tuple[int, int]] = []
-        self.pairs: list[list[int]] = []
-
-    def __missing__(self, key: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(x, np.uint32) for x in key)
-        ends_a, ends_b, links = align(np.cumsum(self.a.length[a]).tolist(), np.cumsum(self.b.length[b]).tolist())
-        a, b = a.tolist(), b.tolist()
-        own = [",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])) for i, k, j, m in zip([0, *ends_a], ends_a, [0, *ends_b], ends_b, strict=False)]
-        self.groups.append(";".join(own))
-        self.sizes.append((len(own), len(links)))
-        self.pairs.append([a[i] << 32 | b[j] for i, j in links])
-        self[key] = len(self)
-        return self[key]
-
-
-def _anchored(a: np.ndarray, b: np.ndarray, va: _Vocabulary, vb: _Vocabulary) -> Iterator[tuple[bytes, bytes]]:
+        # Ids as they stand within a group and at the end of its A or B ids.
+        self.texts = [f"{i}{end}" for v, ends in ((a, ",|"), (b, ",;")) for i in range(len(v.tokens)) for end in ends]
+
+    def of(self, keys: list[tuple[bytes, bytes]]) -> list[tuple[str, int, bytes]]:
+        found = [self.get(key) for key in keys]
+        if missing := list(dict.fromkeys(key for key, x in zip(keys, found, strict=True) if x is None)):
+            if len(self) > MEMO_WINDOWS:
+                self.clear()
+            new = dict(zip(missing, self._align(missing), strict=True))
+            self.update(new)
+            found = [new[key] if x is None else x for key, x in zip(keys, found, strict=True)]
+        return found
+
+    def _align(self, keys: list[tuple[bytes, bytes]]) -> Iterator[tuple[str, int, bytes]]:
+        """Align windows, laid end to end. Each byte where a token ends is the last of one overlap."""
+        a, b = (np.frombuffer(b"".join(x), np.uint32).astype(np.int64) for x in zip(*keys, strict=True))
+        ends_a, ends_b = np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b])
+        ends = np.union1d(ends_a, ends_b)
+        i, j = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        links = (a[i] << 32 | b[j]).tobytes()
+        shared = ends[ends_a[i] == ends_b[j]]
+        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        texts = np.concatenate((2 * a + (shared[group_a] == ends_a), 2 * (len(self.a.tokens) + b) + (shared[group_b] == ends_b)))
+        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+        parts = list(map(self.texts.__getitem__, texts[order].tolist()))
+
+        n_a, n_b = (np.cumsum([len(x) // 4 for x in side]) for side in zip(*keys, strict=True))
+        last = ends_a[n_a - 1]
+        tokens, groups, linked = ([0, *x.tolist()] for x in (n_a + n_b, np.searchsorted(shared, last) + 1, 8 * np.searchsorted(ends, last) + 8))
+        for k in range(len(keys)):
+            yield "".join(parts[tokens[k] : tokens[k + 1]]), groups[k + 1] - groups[k], links[linked[k] : linked[k + 1]]
+
+
+def _anchored(a: np.ndarray, b: np.ndarray, va: _Vocabulary, vb: _Vocabulary) -> list[tuple[bytes, bytes]]:
     """Windows of token ids between anchors."""
     starts_a, starts_b = (np.cumsum(v.length[x]) - v.length[x] for x, v in ((a, va), (b, vb)))
     _, i, j = np.intersect1d(starts_a[va.spaced[a]], starts_b[vb.spaced[b]], assume_unique=True, return_indices=True)
     i, j = np.flatnonzero(va.spaced[a])[i] * 4, np.flatnonzero(vb.spaced[b])[j] * 4
     a, b = a.tobytes(), b.tobytes()
     i, j = ([0, *x[x > 0].tolist(), len(y)] for x, y in ((i, a), (j, b)))
-    return zip((a[s:e] for s, e in zip(i, i[1:], strict=False)), (b[s:e] for s, e in zip(j, j[1:], strict=False)), strict=True)
+    return [(a[s:e], b[t:f]) for s, e, t, f in zip(i, i[1:], j, j[1:], strict=False)]
 
 
-def _aligned(docs: DataFrame, byte_bpe: bytes, pieces: bytes) -> DataFrame:
-    """Alignments of the documents (id, text), and the windows of each chunk of documents.
+class _Chunk:
+    """Documents whose linked pairs are looked up together."""
 
-    A document's row has its counts and digest and, packed, which of the chunk's windows it has how often.
-    A window's row has its number, how often the chunk has it, and its linked id pairs.
-    """
+    def __init__(self, number: int):
+        self.number, self.docs, self.pairs, self.times, self.size = number, [], [], [], 0
+
+    def add(self, doc: tuple, links: np.ndarray) -> None:
+        pairs, times = np.unique(links, return_counts=True)
+        self.docs.append(doc)
+        self.pairs.append(pairs)
+        self.times.append(times)
+        self.size += len(pairs)
+
+    def rows(self, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        """A row for each document, with the places of its pairs in the chunk's list packed, and one for each pair."""
+        pairs, places = np.unique(np.concatenate(self.pairs), return_inverse=True)
+        used, at = [], 0
+        for times in self.times:
+            own = places[at : at + len(times)]
+            packed = np.concatenate((np.diff(own, prepend=0), times)).astype("<u4").tobytes()
+            used.append(len(packed).to_bytes(8, "little") + pa.compress(packed, "zstd", asbytes=True))
+            at += len(own)
+        names = ("id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
+        yield _rows(schema, chunk=[self.number] * len(used), used=used, **dict(zip(names, zip(*self.docs, strict=True), strict=True)))
+        times = np.bincount(places, np.concatenate(self.times), len(pairs)).astype(np.int64)
+        yield _rows(schema, chunk=[self.number] * len(pairs), pair=pairs, place=np.arange(len(pairs), dtype=np.int32), times=times)
+
+
+def _aligned(docs: DataFrame, byte_bpe: bytes, pieces: bytes) -> DataFrame:
+    """Alignments of the documents (id, text), and how often each chunk of documents links which id pairs."""
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast((byte_bpe, pieces))
     id_type = docs.schema["id"].dataType.simpleString()
-    columns = f"id {id_type}, chunk long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, used binary, window int, times long, pairs array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer_a, tokenizer_b = _BytePairs(shared.value[0]), _Pieces(shared.value[1])
-        va, vb = tokenizer_a.vocabulary, tokenizer_b.vocabulary
-        chunk, size, times = TaskContext.get().partitionId() << 32, 0, np.zeros(0, np.int64)
-        windows, schema = _Windows(va, vb), None
-
-        def document(text: str | None) -> tuple:
-            nonlocal times
-            data = b" " + text.encode() if text else b""
-            a, b = (tokenizer_a.encode(" " + text), tokenizer_b.encode(text)) if text else (np.zeros(0, np.uint32),) * 2
-            if not text or va.text(a) != data or vb.text(b) != data:
-                return 0, 0, 0, 0, "", b""
-            found = [windows[key] for key in _anchored(a, b, va, vb)]
-            groups, links = np.array([windows.sizes[w] for w in found]).sum(axis=0).tolist()
-            digest = hashlib.sha256(";".join(map(windows.groups.__getitem__, found)).encode()).hexdigest()
-            used, count = np.unique(found, return_counts=True)
-            if len(times) < len(windows):
-                times = np.concatenate((times, np.zeros(len(windows), np.int64)))
-            times[used] += count
-            packed = np.concatenate((np.diff(used, prepend=0), count)).astype("<u4").tobytes()
-            return len(a), len(b), groups, links, digest, len(packed).to_bytes(8, "little") + pa.compress(packed, "zstd", asbytes=True)
-
-        def window_rows() -> pa.RecordBatch:
-            n = len(windows)
-            return _rows(schema, chunk=[chunk] * n, window=range(n), times=times[:n], pairs=windows.pairs)
-
+        bpe, model = _BytePairs(shared.value[0]), _Pieces(shared.value[1])
+        windows = _Windows(bpe.vocabulary, model.vocabulary)
+        chunk, schema, nothing = _Chunk(TaskContext.get().partitionId() << 32), None, np.zeros(0, np.int64)
         for batch in batches:
-            schema, at = ROWS.insert(0, pa.field("id", batch["id"].type)), 0
-            while at < len(batch):
-                rows, first = [], at
-                while at < len(batch) and len(windows) < CHUNK_WINDOWS and size < CHUNK_BYTES:
-                    text = batch["text"][at].as_py()
-                    rows.append(document(text))
-                    size += len(text or "")
-                    at += 1
-                found = dict(zip(("n_a", "n_b", "n_groups", "n_links", "groups_sha256", "used"), zip(*rows, strict=True), strict=True))
-                yield _rows(schema, id=batch["id"].slice(first, len(rows)), chunk=[chunk] * len(rows), **found)
-                if len(windows) >= CHUNK_WINDOWS or size >= CHUNK_BYTES:
-                    yield window_rows()
-                    windows, size, times, chunk = _Windows(va, vb), 0, np.zeros(0, np.int64), chunk + 1
-        if schema:
-            yield window_rows()
-
-    return docs.mapInArrow(run, columns)
+            schema = ROWS.insert(0, pa.field("id", batch["id"].type))
+            for key, value in zip(batch["id"], batch["text"], strict=True):
+                text, key = value.as_py(), key.as_py()
+                data = b" " + text.encode() if text else b""
+                a, b = (bpe.encode(" " + text), model.encode(text)) if text else (nothing, nothing)
+                if not text or bpe.vocabulary.text(a) != data or model.vocabulary.text(b) != data:
+                    chunk.add((key, 0, 0, 0, 0, ""), nothing)
+                else:
+                    groups, counts, links = zip(*windows.of(_anchored(a, b, bpe.vocabulary, model.vocabulary)), strict=True)
+                    links = np.frombuffer(b"".join(links), np.int64)
+                    chunk.add((key, len(a), len(b), sum(counts), len(links), hashlib.sha256("".join(groups)[:-1].encode()).hexdigest()), links)
+                if chunk.size > CHUNK_PAIRS:
+                    yield from chunk.rows(schema)
+                    chunk = _Chunk(chunk.number + 1)
+        if chunk.docs:
+            yield from chunk.rows(schema)
+
+    return docs.mapInArrow(run, f"id {id_type}, chunk long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, used binary, pair long, place int, times long")
 
 
 def _rows(schema: pa.Schema, **columns: pa.Array | list) -> pa.RecordBatch:
@@ -215,14 +215,11 @@ def _rows(schema: pa.Schema, **columns: pa.Array | list) -> pa.RecordBatch:
 
 
 def _priced(docs: pa.Table, prices: pa.Table) -> pa.Table:
-    """The documents of a chunk with ``n_best`` and ``count_sum``, from the prices of its windows."""
-    prices = prices.sort_by("window")
-    worth = np.column_stack([prices[c].to_numpy() for c in ("best", "total")]).astype(np.int64).reshape(-1, 2)
+    """The documents of a chunk with ``n_best`` and ``count_sum``, from the corpus counts of its pairs."""
+    prices = prices.sort_by("place")
+    worth = np.column_stack([prices[c].to_numpy() for c in ("best", "count")]).astype(np.int64).reshape(-1, 2)
     sums = []
     for used in docs["used"].to_pylist():
-        if not used:
-            sums.append((0, 0))
-            continue
         steps, count = np.frombuffer(pa.decompress(used[8:], int.from_bytes(used[:8], "little"), "zstd", asbytes=True), "<u4").reshape(2, -1).astype(np.int64)
         sums.append(tuple(count @ worth[np.cumsum(steps)]))
     best, total = zip(*sums, strict=True) if sums else ((), ())
@@ -248,14 +245,14 @@ def alignment(docs: DataFrame, byte_bpe_path: str, pieces_path: str, id_col: str
     found.write.parquet(path)
     found = docs.sparkSession.read.schema(found.schema).parquet(path)
 
-    windows = found.filter("window is not null").select(F.col("chunk").alias("part"), "window", "times", F.explode("pairs").alias("pair"))
-    counts = materialize(windows.groupBy("pair").agg(F.sum("times").alias("count")))
+    pairs = found.filter("pair is not null").select(F.col("chunk").alias("part"), "pair", "place", "times")
+    counts = materialize(pairs.groupBy("pair").agg(F.sum("times").alias("count")))
     piece = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     most = counts.groupBy(piece.alias("piece")).agg(F.max("count").alias("most"))
     worth = counts.withColumn("piece", piece).join(most, "piece").select("pair", "count", (F.col("count") == F.col("most")).cast("long").alias("best"))
-    prices = windows.join(worth, "pair").groupBy("part", "window").agg(F.sum("best").alias("best"), F.sum("count").alias("total"))
+    prices = pairs.join(worth, "pair").select("part", "place", "best", "count")
 
-    rows = found.filter("window is null").drop("window", "times", "pairs")
+    rows = found.filter("pair is null").drop("pair", "place", "times")
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.drop("chunk", "used").schema)
     priced = rows.groupBy("chunk").cogroup(prices.groupBy("part")).applyInArrow(_priced, f"{kept}, n_best long, count_sum long")
     return priced.select(F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -62,9 +62,9 @@ def brute_force(texts):
     ]
 
 
-@pytest.mark.parametrize("windows, part", [(50_000, 1 << 20), (5, 100)])
-def test_equals_brute_force_also_in_small_chunks(spark, monkeypatch, windows, part):
-    monkeypatch.setattr(token_alignment, "CHUNK_WINDOWS", windows)
+@pytest.mark.parametrize("pairs, part", [(2_000_000, 1 << 20), (5, 100)])
+def test_equals_brute_force_also_in_small_chunks(spark, monkeypatch, pairs, part):
+    monkeypatch.setattr(token_alignment, "CHUNK_PAIRS", pairs)
     monkeypatch.setattr(token_alignment, "PART_CHARS", part)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").withColumn("window", F.lit("clash"))
     found = {r[0]: tuple(r)[1:] for r in alignment(docs, A, B).collect()}
