@@ -2,7 +2,7 @@
 
 Both tokenise every whole text. Where a token of each begins with a space at the same byte, all tokens
 before end there too; these anchors split a document into windows, mostly words. A window's alignment
-depends only on its token ids, so it is worked out once and remembered by them. Links are the overlaps of
+depends only on its token ids, so those with the same ids in a block of documents are worked out once. Links are the overlaps of
 two tokens; how often a pair of ids is linked is counted over the whole corpus.
 """
 
@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from blockwise.session import materialize, run_dir, ship_package
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
-#: Windows whose alignment a task remembers.
-MEMO_WINDOWS = 100_000
+#: Bytes of documents whose windows are aligned together, each different one once.
+BLOCK_BYTES = 1 << 20
 #: Different linked pairs, counted by document, of the documents that are priced together.
 CHUNK_PAIRS = 2_000_000
 #: Texts are handed to the piece tokenizer in parts of about so many characters.
@@ -50,8 +51,8 @@ class _Vocabulary:
         self.length = np.array([len(t) for t in tokens], np.int64)
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
-    def text(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def text(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 class _BytePairs:
@@ -75,8 +76,8 @@ class _BytePairs:
             ranks = {t: i for i, t in enumerate(self.vocabulary.tokens) if i not in special}
             self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.array(self.fast.encode_ordinary(text) if self.fast else self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def encode(self, text: str) -> list[int]:
+        return self.fast.encode_ordinary(text) if self.fast else self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class _Pieces:
@@ -90,61 +91,82 @@ class _Pieces:
         #: No token goes on behind a space, so a text can be cut before one that follows another character.
         self.cuts = not any(b" " in t.lstrip(b" ") for t in self.vocabulary.tokens)
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> list[int]:
         parts, at = [], 0
         while self.cuts and len(text) - at > PART_CHARS and (cut := regex.compile(r"[^\s▁] (?=\S)").search(text, at + PART_CHARS)):
             parts.append(text[at : cut.start() + 1])
             at = cut.end()
-        return np.concatenate([np.array(self.processor.encode(x), np.uint32) for x in (*parts, text[at:])])
+        return list(chain.from_iterable(map(self.processor.encode, parts))) + self.processor.encode(text[at:])
 
 
-class _Windows(dict):
-    """Alignments of windows by their token ids: (text of the groups, number of groups, linked id pairs)."""
+def _same(ids: np.ndarray, window: np.ndarray, first: np.ndarray, like: np.ndarray) -> bool:
+    """Whether every window has the ids of the window that ``like`` names for it."""
+    place = np.arange(len(ids)) - first[window]
+    return bool((ids == ids[np.minimum(first[like[window]] + place, len(ids) - 1)]).all())
+
+
+class _Aligner:
+    """Alignments of whole documents by way of their different windows."""
 
     def __init__(self, a: _Vocabulary, b: _Vocabulary):
-        super().__init__()
         self.a, self.b = a, b
         # Ids as they stand within a group and at the end of its A or B ids.
         self.texts = [f"{i}{end}" for v, ends in ((a, ",|"), (b, ",;")) for i in range(len(v.tokens)) for end in ends]
-
-    def of(self, keys: list[tuple[bytes, bytes]]) -> list[tuple[str, int, bytes]]:
-        found = [self.get(key) for key in keys]
-        if missing := list(dict.fromkeys(key for key, x in zip(keys, found, strict=True) if x is None)):
-            if len(self) > MEMO_WINDOWS:
-                self.clear()
-            new = dict(zip(missing, self._align(missing), strict=True))
-            self.update(new)
-            found = [new[key] if x is None else x for key, x in zip(keys, found, strict=True)]
-        return found
-
-    def _align(self, keys: list[tuple[bytes, bytes]]) -> Iterator[tuple[str, int, bytes]]:
-        """Align windows, laid end to end. Each byte where a token ends is the last of one overlap."""
-        a, b = (np.frombuffer(b"".join(x), np.uint32).astype(np.int64) for x in zip(*keys, strict=True))
+        self.marks = [np.random.default_rng(seed).integers(1, 1 << 63, len(v.tokens), np.uint64) for seed, v in enumerate((a, b))]
+
+    def align(self, docs: list[tuple[list[int], list[int]]]) -> Iterator[tuple[int, str, np.ndarray]]:
+        """Number of groups, text of the groups and linked id pairs of each document (its A ids, its B ids).
+
+        The documents are laid end to end. Each begins with a space, so anchors part them too.
+        """
+        a, b = (np.array(list(chain.from_iterable(x)), np.int64) for x in zip(*docs, strict=True))
+        starts_a, starts_b = (np.cumsum(v.length[x]) - v.length[x] for x, v in ((a, self.a), (b, self.b)))
+        anchors = np.intersect1d(starts_a[self.a.spaced[a]], starts_b[self.b.spaced[b]], assume_unique=True)
+        first_a, first_b = np.searchsorted(starts_a, anchors), np.searchsorted(starts_b, anchors)
+        window_a, window_b = (np.repeat(np.arange(len(anchors)), np.diff(x, append=len(y))) for x, y in ((first_a, a), (first_b, b)))
+
+        # Windows with the same ids have the same mark, and the first of them is aligned.
+        mark = np.zeros(len(anchors), np.uint64)
+        for ids, first, window, marks in ((a, first_a, window_a, self.marks[0]), (b, first_b, window_b, self.marks[1])):
+            place = np.arange(len(ids)) - first[window]
+            powers = np.cumprod(np.full(place.max() + 1, 0x9E3779B97F4A7C15, np.uint64))
+            mark += np.add.reduceat(marks[ids] * powers[place], first)
+        _, first, like = np.unique(mark, return_index=True, return_inverse=True)
+        if not (_same(a, window_a, first_a, first[like]) and _same(b, window_b, first_b, first[like])):
+            first = like = np.arange(len(anchors))
+        own = np.zeros(len(anchors), bool)
+        own[first] = True
+        texts, groups, links, linked = self._windows(a[own[window_a]], b[own[window_b]], own[window_a[first_a]].nonzero()[0], np.diff(first_a, append=len(a)), np.diff(first_b, append=len(b)))
+        like = (np.cumsum(own) - 1)[first[like]]
+
+        ends = np.cumsum([len(x) for x, _ in docs])
+        bounds = [0, *np.searchsorted(first_a, ends).tolist()]
+        sizes = np.diff(linked)[like]
+        flat = links[np.repeat(linked[like] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        upto = np.concatenate(([0], np.cumsum(sizes)))
+        for s, e in zip(bounds, bounds[1:], strict=False):
+            yield int(groups[like[s:e]].sum()), "".join(map(texts.__getitem__, like[s:e].tolist())), flat[upto[s] : upto[e]]
+
+    def _windows(self, a: np.ndarray, b: np.ndarray, own: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Texts, numbers of groups, links and bounds of the links of the windows ``own``, laid end to end.
+
+        Each byte where a token ends is the last of one overlap.
+        """
         ends_a, ends_b = np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b])
         ends = np.union1d(ends_a, ends_b)
         i, j = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        links = (a[i] << 32 | b[j]).tobytes()
         shared = ends[ends_a[i] == ends_b[j]]
         group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
         texts = np.concatenate((2 * a + (shared[group_a] == ends_a), 2 * (len(self.a.tokens) + b) + (shared[group_b] == ends_b)))
         order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
         parts = list(map(self.texts.__getitem__, texts[order].tolist()))
 
-        n_a, n_b = (np.cumsum([len(x) // 4 for x in side]) for side in zip(*keys, strict=True))
-        last = ends_a[n_a - 1]
-        tokens, groups, linked = ([0, *x.tolist()] for x in (n_a + n_b, np.searchsorted(shared, last) + 1, 8 * np.searchsorted(ends, last) + 8))
-        for k in range(len(keys)):
-            yield "".join(parts[tokens[k] : tokens[k + 1]]), groups[k + 1] - groups[k], links[linked[k] : linked[k + 1]]
-
-
-def _anchored(a: np.ndarray, b: np.ndarray, va: _Vocabulary, vb: _Vocabulary) -> list[tuple[bytes, bytes]]:
-    """Windows of token ids between anchors."""
-    starts_a, starts_b = (np.cumsum(v.length[x]) - v.length[x] for x, v in ((a, va), (b, vb)))
-    _, i, j = np.intersect1d(starts_a[va.spaced[a]], starts_b[vb.spaced[b]], assume_unique=True, return_indices=True)
-    i, j = np.flatnonzero(va.spaced[a])[i] * 4, np.flatnonzero(vb.spaced[b])[j] * 4
-    a, b = a.tobytes(), b.tobytes()
-    i, j = ([0, *x[x > 0].tolist(), len(y)] for x, y in ((i, a), (j, b)))
-    return [(a[s:e], b[t:f]) for s, e, t, f in zip(i, i[1:], j, j[1:], strict=False)]
+        last = np.cumsum(n_a[own])
+        tokens = [0, *(last + np.cumsum(n_b[own])).tolist()]
+        last = ends_a[last - 1]
+        groups = np.diff(np.searchsorted(shared, last) + 1, prepend=0)
+        linked = np.concatenate(([0], np.searchsorted(ends, last) + 1))
+        return ["".join(parts[s:e]) for s, e in zip(tokens, tokens[1:], strict=False)], groups, a[i] << 32 | b[j], linked
 
 
 class _Chunk:
@@ -184,23 +206,34 @@ def _aligned(docs: DataFrame, byte_bpe: bytes, pieces: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, model = _BytePairs(shared.value[0]), _Pieces(shared.value[1])
-        windows = _Windows(bpe.vocabulary, model.vocabulary)
+        aligner = _Aligner(bpe.vocabulary, model.vocabulary)
         chunk, schema, nothing = _Chunk(TaskContext.get().partitionId() << 32), None, np.zeros(0, np.int64)
+        held: list[tuple] = []
+
+        def align() -> None:
+            for (key, a, b), (groups, text, links) in zip(held, aligner.align([x[1:] for x in held]) if held else (), strict=True):
+                chunk.add((key, len(a), len(b), groups, len(links), hashlib.sha256(text[:-1].encode()).hexdigest()), links)
+            held.clear()
+
         for batch in batches:
-            schema = ROWS.insert(0, pa.field("id", batch["id"].type))
+            schema, size = ROWS.insert(0, pa.field("id", batch["id"].type)), 0
             for key, value in zip(batch["id"], batch["text"], strict=True):
                 text, key = value.as_py(), key.as_py()
                 data = b" " + text.encode() if text else b""
-                a, b = (bpe.encode(" " + text), model.encode(text)) if text else (nothing, nothing)
+                a, b = (bpe.encode(" " + text), model.encode(text)) if text else ([], [])
                 if not text or bpe.vocabulary.text(a) != data or model.vocabulary.text(b) != data:
                     chunk.add((key, 0, 0, 0, 0, ""), nothing)
-                else:
-                    groups, counts, links = zip(*windows.of(_anchored(a, b, bpe.vocabulary, model.vocabulary)), strict=True)
-                    links = np.frombuffer(b"".join(links), np.int64)
-                    chunk.add((key, len(a), len(b), sum(counts), len(links), hashlib.sha256("".join(groups)[:-1].encode()).hexdigest()), links)
+                    continue
+                held.append((key, a, b))
+                size += len(data)
+                if size > BLOCK_BYTES:
+                    align()
+                    size = 0
                 if chunk.size > CHUNK_PAIRS:
+                    align()
                     yield from chunk.rows(schema)
                     chunk = _Chunk(chunk.number + 1)
+            align()
         if chunk.docs:
             yield from chunk.rows(schema)
 

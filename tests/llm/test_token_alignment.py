@@ -66,6 +66,7 @@ def brute_force(texts):
 def test_equals_brute_force_also_in_small_chunks(spark, monkeypatch, pairs, part):
     monkeypatch.setattr(token_alignment, "CHUNK_PAIRS", pairs)
     monkeypatch.setattr(token_alignment, "PART_CHARS", part)
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", part)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").withColumn("window", F.lit("clash"))
     found = {r[0]: tuple(r)[1:] for r in alignment(docs, A, B).collect()}
     expected = brute_force(TEXTS)
