@@ -27,7 +27,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
-CACHED_PIECES = 200_000
+CACHED_PIECES = 50_000
 CACHED_PIECE_CHARS = 64
 
 

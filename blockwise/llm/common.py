@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 from blockwise.session import ship_package
 
 
+#: Rows of an Arrow batch. Texts can be long, and Spark bounds batches by rows only.
+BATCH_ROWS = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python in smaller batches than narrow rows need."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -24,6 +34,7 @@ def text_bytes(col: str) -> Column:
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
     """Run ``fn`` on every Arrow batch of ``df``; a result of None adds no rows."""
     ship_package(df.sparkSession)
+    bound_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

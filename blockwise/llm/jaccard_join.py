@@ -30,10 +30,9 @@ PERCENT = 85
 BAND = 1.4
 #: Segments with at most so many shingles are not indexed by what they hold.
 FEW = 1
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
 #: Sets of one key that are compared in one task; those of more frequent keys are dealt out in pairs of cells.
 CELL = 4096
-CACHED_WORDS = 200_000
 SEEN_SETS = 1_000_000
 TEXT_BLOCK = 1 << 20
 _MIX = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
@@ -44,33 +43,38 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-class _Words(dict):
-    """Hashes of words; the latest are remembered."""
+@cache
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Values of the 256 bytes, powers of an odd base and their inverses (all modulo 2^64)."""
+    values = np.random.default_rng(0).integers(1, 1 << 63, 256, np.uint64)
+    return values, *(np.cumprod(np.array([1] + [base] * (2 * TEXT_BLOCK), np.uint64)) for base in (int(_MIX[1]), pow(int(_MIX[1]), -1, 1 << 64)))
+
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
+def _hashes(words: list[bytes], length: int) -> np.ndarray:
+    """Hashes of the shingles of some words, from running sums over their bytes."""
+    line = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+    values, powers, inverses = _tables()
+    if len(line) > len(powers):  # a word as long as a whole block
+        return np.array([xxhash.xxh3_64_intdigest(b" ".join(words[i : i + length])) for i in range(max(1, len(words) - length + 1))], np.uint64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[line] * powers[: len(line)])))
+    ends = np.flatnonzero(line == 0x20)
+    starts = np.concatenate(([0], ends[:-1] + 1))[: max(1, len(words) - length + 1)]
+    return (sums[ends[min(length, len(words)) - 1 :]] - sums[starts]) * inverses[starts]
 
 
-def shingles(text: bytes, words: _Words, length: int) -> np.ndarray:
+def shingles(text: bytes, length: int) -> np.ndarray:
     """Hashes of the different shingles of a text, in order; one for all words if there are fewer."""
-    text, at, parts = text.lower(), 0, []
+    text, at, parts, words = text.lower(), 0, [], []
     while at < len(text):
         end = min(at + TEXT_BLOCK, len(text))
         while end < len(text) and text[end] not in b" \t\n\v\f\r":
             end += 1
-        parts.append(np.array(list(map(words.__getitem__, text[at:end].split())), np.uint64))
+        words += text[at:end].split()
         at = end
-    hashes = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-    if not len(hashes):
-        return hashes
-    span = min(length, len(hashes))
-    total = np.zeros(len(hashes) - span + 1, np.uint64)
-    for i in range(span):
-        total = total * _MIX[1] + hashes[i : i + len(total)]
-    return np.unique(_mix(total))
+        if len(words) >= length or (at == len(text) and words and not parts):
+            parts.append(_hashes(words, length))
+            words = words[len(words) - length + 1 :]
+    return np.unique(_mix(np.concatenate(parts))) if parts else np.zeros(0, np.uint64)
 
 
 def sets(docs: DataFrame, length: int) -> DataFrame:
@@ -79,12 +83,10 @@ def sets(docs: DataFrame, length: int) -> DataFrame:
     ``set`` identifies the set of shingles (null if it is empty), ``n`` is its size. Each shingle turns one
     bit of the sketch, so two sets differ in at least as many shingles as their sketches in bits.
     """
-    words = _Words()
-
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for text in batch["text"]:
-            own = shingles(text.as_py(), words, length)
+            own = shingles(text.as_py(), length)
             sketch = np.packbits(np.bincount((own % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS).astype(np.uint8) & 1)
             rows.append((_name(own), len(own), sketch.tobytes()))
         columns = zip(*rows, strict=True) if rows else ((), (), ())
@@ -146,11 +148,11 @@ def index(docs: DataFrame, length: int, percent: int) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = _Words(), set()
+        seen: set[int] = set()
         for batch in batches:
-            keys, names = [np.zeros(0, np.uint64)], []
+            keys, names = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in batch["text"]:
-                own = shingles(text.as_py(), words, length)
+                own = shingles(text.as_py(), length)
                 name = _name(own)
                 if name is None or name in seen:
                     continue
@@ -158,36 +160,32 @@ def index(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 for band, segments in _bands(percent, len(own)):
                     if segments > 1:  # sets that can't differ are equal, and have one name
                         keys.append(_keys(own, band, segments))
-                        names += [name] * len(keys[-1])
+                        names.append(np.full(len(keys[-1]), name))
             if len(seen) > SEEN_SETS:
                 seen.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(names, pa.int64())], ["key", "set"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(names))], ["key", "set"])
 
     return docs.select("text").mapInArrow(run, "key long, set long")
 
 
 def _shared(entries: DataFrame) -> DataFrame:
-    """Index entries whose key several sets have, with the first of these sets as ``lead``."""
+    """Index entries whose key several sets have."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last entry waits for the next batch, to see whether it shares its key.
-        keys, names, leads = (np.zeros(0, np.int64) for _ in range(3))
+        keys, names, led = np.zeros(0, np.int64), np.zeros(0, np.int64), False
         for batch in batches:
             keys, names = np.concatenate((keys, batch["key"].to_numpy())), np.concatenate((names, batch["set"].to_numpy()))
-            new = np.concatenate(([True], (np.diff(keys) != 0) | (np.diff(names) != 0)))
+            new = np.concatenate(([True], (np.diff(keys) != 0) | (np.diff(names) != 0)))[: len(keys)]
             keys, names = keys[new], names[new]
-            starts = np.flatnonzero(np.concatenate(([True], np.diff(keys) != 0)))
-            own = np.repeat(names[starts], np.diff(starts, append=len(keys)))
-            if len(leads) and len(keys):
-                own[keys == keys[0]] = leads[0]
-            again = np.concatenate((np.diff(keys) == 0, [False]))
-            shared = again | (own != names)
-            yield pa.RecordBatch.from_arrays([pa.array(x[:-1][shared[:-1]]) for x in (keys, names, own)], ["key", "set", "lead"])
-            keys, names, leads = keys[-1:], names[-1:], own[-1:]
-        if len(keys) and leads[0] != names[0]:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, names, leads)], ["key", "set", "lead"])
+            same = np.diff(keys) == 0
+            shared = np.concatenate(([led], same)) | np.concatenate((same, [False]))
+            yield pa.RecordBatch.from_arrays([pa.array(x[:-1][shared[:-1]]) for x in (keys, names)], ["key", "set"])
+            keys, names, led = keys[-1:], names[-1:], bool(shared[-1])
+        if led:
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(names)], ["key", "set"])
 
-    return entries.repartition("key").sortWithinPartitions("key", "set").mapInArrow(run, "key long, set long, lead long")
+    return entries.repartition("key").sortWithinPartitions("key", "set").mapInArrow(run, "key long, set long")
 
 
 def _differ_at_most(n: Column | np.ndarray, m: Column | np.ndarray, percent: int) -> Column | np.ndarray:
@@ -198,7 +196,7 @@ def _differ_at_most(n: Column | np.ndarray, m: Column | np.ndarray, percent: int
 def _close(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (a, b) of sets that share a key, lie in different components and may be similar by size and sketch.
 
-    ``entries`` are (key, set, root, n, sketch). With ``nearest``, each set gets only the closest other one.
+    ``entries`` are (key, set, root, n, sketch). With ``nearest``, each component gets only its closest pair.
     Keys of more than ``CELL`` sets are dealt out in pairs of cells.
     """
     crowded = materialize(entries.groupBy("key").count().filter(F.col("count") > CELL).select("key", F.ceil(F.col("count") / CELL).alias("cells")))
@@ -226,12 +224,16 @@ def _close(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
                 rows = rows[after[rows] >= step]
             a, b, gap = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b, gap))
             if nearest:
-                a, b, order = np.concatenate((a, b)), np.concatenate((b, a)), np.argsort(np.tile(gap, 2), kind="stable")
-                _, best = np.unique(a[order], return_index=True)
-                a, b = a[order][best], b[order][best]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(name[a], name[b])), pa.array(np.maximum(name[a], name[b]))], ["a", "b"])
+                ends, pair, order = np.concatenate((root[a], root[b])), np.tile(np.arange(len(a)), 2), np.argsort(np.tile(gap, 2), kind="stable")
+                pair = np.unique(pair[order][np.unique(ends[order], return_index=True)[1]])
+                a, b, gap = a[pair], b[pair], gap[pair]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (name[a], name[b], root[a], root[b], gap.astype(np.int64))], ["a", "b", "root_a", "root_b", "gap"])
 
-    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "a long, b long").distinct()
+    found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "a long, b long, root_a long, root_b long, gap long")
+    if nearest:
+        pair = F.struct("gap", "a", "b")
+        found = found.select(F.explode(F.array("root_a", "root_b")).alias("root"), pair.alias("pair")).groupBy("root").agg(F.min("pair").alias("pair")).select("pair.*")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, reps: DataFrame, length: int, percent: int) -> DataFrame:
@@ -245,9 +247,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, reps: DataFrame, length: int, pe
 
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        words, found = _Words(), []
+        found = []
         for x, y in zip(left, right, strict=True):
-            x, y = (shingles(t.as_py(), words, length) for t in (x, y))
+            x, y = shingles(x.as_py(), length), shingles(y.as_py(), length)
             shared = len(np.intersect1d(x, y, assume_unique=True))
             found.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return pa.array(found, pa.bool_())
@@ -273,19 +275,17 @@ def similar_documents(
     known = materialize(known)
     shared = materialize(_shared(index(rows, length, percent)))
 
-    # Most similar sets are joined through the first set of a key or through the closest one. Only what
-    # still lies apart is compared in full, so a large group does not yield all its pairs.
-    sized = known.select("set", "n", "sketch")
-    other = known.select(F.col("set").alias("lead"), F.col("n").alias("m"))
-    led = shared.filter("set <> lead").select("set", "lead").distinct().join(sized.drop("sketch"), "set").join(other, "lead")
-    led = led.filter(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-    links = _similar(led.select(F.least("set", "lead").alias("a"), F.greatest("set", "lead").alias("b")).distinct(), rows, known, length, percent)
-    for nearest in (True, False):
-        found = components(links)
-        rooted = shared.select("key", "set").join(found, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("root", "set").alias("root"))
+    # Components are joined to the closest one as long as that succeeds, so a large group does not yield
+    # all its pairs. What lies apart then is compared in full.
+    sized, links, nearest, compared = known.select("set", "n", "sketch"), None, True, False
+    while not compared:
+        root = F.coalesce("root", "set").alias("root")
+        rooted = shared.withColumn("root", F.col("set")) if links is None else shared.join(components(links), F.col("set") == F.col("node"), "left").select("key", "set", root)
         apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
-        entries = rooted.join(apart, "key").join(sized, "set")
-        links = links.unionByName(_similar(materialize(_close(entries, percent, nearest)), rows, known, length, percent))
+        pairs = materialize(_close(rooted.join(apart, "key").join(sized, "set"), percent, nearest))
+        found = _similar(pairs, rows, known, length, percent)
+        links = found if links is None else links.unionByName(found)
+        nearest, compared = nearest and not found.isEmpty(), not nearest
 
     member = known.select("set", "first.id").join(components(links), F.col("set") == F.col("node"), "left").select("set", "id", F.coalesce("root", "set").alias("root"))
     smallest = member.groupBy("root").agg(F.min("id").alias("component_id"))
