@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.functions.timefmt import snap_day_bounds, utc
+from blockwise.functions.timefmt import snap_day_bounds, ts_lit, utc
 from blockwise.operators import merge, quality, ranges, records, stats
 from blockwise.operators.dimension import pages_to_feed
 from blockwise.operators.ordinal import with_ordinal
@@ -22,7 +22,7 @@ from blockwise.plans.responses import alerts_for_runs, latest_all_jobs
 from blockwise.plans.runs import API_BASE, API_ENDPOINT, DEFAULT_END, DEFAULT_START
 from blockwise.schemas import BEER_ATTRS, BEER_DIM, BLOCK_COLUMNS, BLOCK_KEYS, BLOCK_VALUES, BLOCKS, LOAD_RUNS
 from blockwise.session import materialize, use_utc
-from blockwise.sinks import catalog, landing, partitioned, snapshot
+from blockwise.sinks import catalog, landing, partitioned, snapshot, versions
 
 
 class BlockStore:
@@ -36,19 +36,26 @@ class BlockStore:
         use_utc(spark)
         self.spark, self.path = spark, path
         self.target, self.stage = catalog.create_block_tables(spark, database, path, table, month_partitioned=True)
-        self.target_path = f"{path}/{table}"
+        self.months = versions.MonthTable(spark, f"{path}/{table}")
 
     @classmethod
     def copy_of(cls, blocks: DataFrame, name: str) -> BlockStore:
         """A new store that starts with the rows of ``blocks``, for loads that must leave these alone."""
         store = cls(blocks.sparkSession, *storage.workspace(blocks.sparkSession, name))
-        partitioned.write_months(blocks, store.target_path)
+        store.months.replace(blocks)
         store.register()
         return store
 
     def register(self) -> None:
-        """Make months that were written as files known to the catalog."""
-        self.spark.catalog.recoverPartitions(self.target)
+        """Point the catalog's partitions to the folders that count, for users who read the table by name."""
+        months = self.months.folders()
+        known = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.target}").collect()}
+        for month, folder in months.items():
+            part = f"PARTITION ({partitioned.MONTH} = '{month}')"
+            change = f"{part} SET LOCATION" if month in known else f"ADD {part} LOCATION"
+            self.spark.sql(f"ALTER TABLE {self.target} {change} '{folder}'")
+        for month in known - set(months):
+            self.spark.sql(f"ALTER TABLE {self.target} DROP PARTITION ({partitioned.MONTH} = '{month}')")
         self.spark.catalog.refreshTable(self.target)
 
     def history(self) -> DataFrame:
@@ -87,20 +94,21 @@ class BlockStore:
         return valid
 
     def stage_and_merge(self, batch: DataFrame) -> DataFrame:
-        """Reload the staging table with ``batch`` and merge it into the target in one write.
+        """Reload the staging table with ``batch`` and merge it into the target in one commit.
 
-        A batch with a repeated or NULL key is refused before anything is merged.
+        A batch with a repeated or NULL key is refused before anything is merged, and a write that fails
+        leaves all rows as they were.
         """
         catalog.stage_reload(batch, self.stage)
         staged = self.spark.table(self.stage)
         if wrong := merge.require_unique(staged, BLOCK_KEYS).take(3):
             raise ValueError(f"The batch has repeated or NULL keys, such as {[tuple(r) for r in wrong]}")
-        partitioned.merge_months(self.spark, self.target_path, staged, batch_is_stored=True)
+        self.months.merge(staged)
         self.register()
         return self.table()
 
     def table(self) -> DataFrame:
-        return self.spark.table(self.target).select(*BLOCK_COLUMNS)
+        return self.months.read()
 
 
 def _jobs(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -124,6 +132,28 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table()
 
 
+def retract_load(spark: SparkSession, data_dir: str, since: str = "2024-12-23T00:00Z", until: str = "2024-12-27T00:00Z") -> DataFrame:
+    """The block table after the daily load, without what the responses fetched from ``since`` to ``until`` brought."""
+    store = BlockStore.copy_of(tables(spark, data_dir, "intensity_blocks"), "retract")
+    valid = store.parse(_jobs(spark, data_dir, "daily"))
+    valid.write.parquet(f"{store.path}/delivered")
+    store.stage_and_merge(merge.latest_per_key(valid))
+    take_back(store, since, until)
+    return store.table()
+
+
+def take_back(store: BlockStore, since: str, until: str, before: int = 1) -> None:
+    """Undo what the store's deliveries fetched from ``since`` to ``until`` did; doing so twice changes nothing.
+
+    Reads the valid records kept beside the table (``delivered``); ``before`` is the table's version before
+    the first of them was merged.
+    """
+    delivered = store.spark.read.parquet(f"{store.path}/delivered")
+    taken = F.col("fetched_at").between(ts_lit(since), ts_lit(until)) & (F.col("fetched_at") < ts_lit(until))
+    versions.retract(store.months, delivered.filter(taken), merge.latest_per_key(delivered.filter(~taken)), before)
+    store.register()
+
+
 def last_day_upsert(spark: SparkSession, data_dir: str, as_of: str = "2025-01-15T12:00Z") -> DataFrame:
     """Upsert yesterday's and today's blocks for one as-of time (the run starting yesterday 00:00)."""
     a = utc(as_of)
@@ -287,11 +317,8 @@ def load_dimension(pages: DataFrame, path: str) -> DataFrame:
     """
     spark = pages.sparkSession
     pages_to_feed(pages).write.mode("overwrite").parquet(f"{path}/staged_pages")
-    dim = partitioned.existing_table(spark, f"{path}/beer_dim")
-    dim = spark.createDataFrame([], BEER_DIM) if dim is None else dim
-    merged = replay_pages(dim, spark.read.parquet(f"{path}/staged_pages"), F.col("pos"))
-    materialize(merged).write.mode("overwrite").parquet(f"{path}/beer_dim")
-    return spark.read.parquet(f"{path}/beer_dim")
+    dim = versions.VersionedTable(spark, f"{path}/beer_dim", BEER_DIM)
+    return dim.replace(replay_pages(dim.read(), spark.read.parquet(f"{path}/staged_pages"), F.col("pos")))
 
 
 def replay_pages(dim: DataFrame, staged: DataFrame, tie: Column) -> DataFrame:

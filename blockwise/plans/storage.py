@@ -12,8 +12,8 @@ from blockwise.operators import merge, records
 from blockwise.operators.ordinal import with_ordinal
 from blockwise.plans.common import tables
 from blockwise.schemas import BLOCK_COLUMNS, BLOCK_KEYS, BLOCK_VALUES
-from blockwise.session import parallelism, run_dir
-from blockwise.sinks import catalog, jdbc, landing, partitioned, snapshot
+from blockwise.session import materialize, parallelism, run_dir
+from blockwise.sinks import catalog, jdbc, landing, partitioned, snapshot, versions
 
 
 
@@ -134,9 +134,10 @@ def jdbc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-partitioned block table after merging the latest daily values, touched months only."""
     path, _ = workspace(spark, "merge-sink")
-    partitioned.write_months(tables(spark, data_dir, "intensity_blocks"), path)
-    batch = merge.latest_per_key(daily_batch_records(spark, data_dir, dedupe=False))
-    return partitioned.merge_months(spark, path, batch)
+    table = versions.MonthTable(spark, f"{path}/intensity_blocks")
+    table.replace(tables(spark, data_dir, "intensity_blocks"))
+    table.merge(materialize(merge.latest_per_key(daily_batch_records(spark, data_dir, dedupe=False)).select(*BLOCK_COLUMNS)))
+    return table.read()
 
 
 def sorted_write(spark: SparkSession, data_dir: str) -> DataFrame:
