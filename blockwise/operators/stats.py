@@ -7,6 +7,7 @@ in which partial sums are combined.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,6 +105,35 @@ def _summary(readings: DataFrame, series: tuple[str, ...], value: str) -> DataFr
     )
 
 
+def hourly_summaries(effective: DataFrame) -> DataFrame:
+    """Greatest, least and summed intensity and the number of readings per site, region and hour (``from_date``)."""
+    hours = effective.groupBy("site_id", "region_id", floor_to_block(F.col("ts"), DEFAULT_ANCHOR, F.lit(1)).alias("from_date"))
+    return hours.agg(F.max("intensity").alias("high"), F.min("intensity").alias("low"), F.sum(F.col("intensity").cast("long")).alias("total"), F.count("*").alias("n_readings"))
+
+
+def roll_up(hourly: DataFrame, block_hours: tuple[int, ...] = (1, 4, 24), anchor: str | dt.datetime = DEFAULT_ANCHOR) -> DataFrame:
+    """Block statistics per site, per region and over all, from ``hourly_summaries`` alone.
+
+    Each length must be a multiple of the one before. Longer blocks are summed from shorter ones, regions
+    from sites and the whole from regions, so every step reads less than the last; sums and counts keep the
+    averages exact.
+    """
+
+    def summed(rows: DataFrame, *keys: str | Column) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max("high").alias("high"), F.min("low").alias("low"), F.sum("total").alias("total"), F.sum("n_readings").alias("n_readings"))
+
+    parts, own = [], hourly
+    for hours in block_hours:
+        start = floor_to_block(F.col("from_date"), anchor, F.lit(hours)).alias("from_date")
+        own = summed(own, "site_id", "region_id", start)
+        regions = summed(own, F.col("region_id").cast("long").alias("area_id"), "from_date")
+        levels = {"site": summed(own, F.col("site_id").alias("area_id"), "from_date"), "region": regions, "all": summed(regions, F.lit(0).cast("long").alias("area_id"), "from_date")}
+        parts += [rows.withColumn("level", F.lit(level)).withColumn("block_hours", F.lit(hours)) for level, rows in levels.items()]
+    return reduce(DataFrame.unionByName, parts).select(
+        "level", "area_id", "block_hours", "from_date", F.timestamp_micros(F.unix_micros("from_date") + F.col("block_hours").cast("long") * 3_600_000_000).alias("to_date"),
+        F.col("high").cast("int").alias("intensity_max"), rounded_mean("total", "n_readings").alias("intensity_average"), F.col("low").cast("int").alias("intensity_min"), "n_readings")
+
+
 def band_classify(df: DataFrame, bands: DataFrame, value: str = "intensity_average", ts: str = "from_date", out: str = "band_label") -> DataFrame:
     """Label each row by the band of the UTC year of ``ts`` with ``lo <= value < hi`` (NULL bound open).
 

@@ -282,6 +282,43 @@ def load_from_api(
     return store.table()
 
 
+def backfill_from_api(
+    store: BlockStore, sites: DataFrame, ask: Callable[[DataFrame], DataFrame], start: str = DEFAULT_START, end: str = DEFAULT_END,
+    span_days: int = 30, block: int = 24,
+) -> DataFrame:
+    """Backfill the table although some days make requests fail: such days cost only themselves.
+
+    ``ask(requests)`` adds ``status``, ``body`` and ``fetched_at`` to requests with a ``url``. A window of
+    days that fails is halved and its halves are asked for, until single days fail; those are written beside
+    the table (``failed_days``) with a reason. Answered days are not asked for again. The fetched records are
+    also saved as a CSV snapshot, and all are merged in one commit.
+    """
+    ranges_of = sites.select("site_id", "code", ts_lit(start).alias("range_start"), ts_lit(end).alias("range_end"))
+    windows = ranges.request_windows(ranges_of, span_days)
+    first, last = F.to_date("window_from"), F.to_date("window_to")
+    left = materialize(windows.select("site_id", "code", first.alias("first"), (F.datediff(last, first) + 1).alias("days")))
+    answered, failed, run = [], [], uuid.uuid4().hex
+    while not left.isEmpty():
+        frm, to = snap_day_bounds(F.to_timestamp("first"), F.to_timestamp(F.date_add("first", F.col("days") - 1)))
+        answers = materialize(ask(left.withColumn("url", ranges.request_url(API_BASE, API_ENDPOINT, frm, to, F.lit(block), F.col("code")))))
+        good = F.coalesce(F.col("status") == 200, F.lit(False))
+        answered.append(answers.filter(good))
+        bad = answers.filter(~good)
+        reason = F.coalesce(F.concat(F.lit("status "), F.col("status").cast("string")), F.lit("no answer"))
+        failed.append(bad.filter("days = 1").select("site_id", F.col("first").alias("day"), reason.alias("reason")))
+        half = F.floor(F.col("days") / 2).cast("int")
+        halves = F.array(F.struct("first", half.alias("days")), F.struct(F.date_add("first", half).alias("first"), (F.col("days") - half).alias("days")))
+        left = materialize(bad.filter("days > 1").select("site_id", "code", F.inline(halves)))
+    if not answered:
+        return store.table()
+    records.union_batches(failed).write.mode("append").parquet(f"{store.path}/failed_days")
+    responses = records.union_batches(answered).select(
+        F.xxhash64(F.lit(run), "site_id", "first").alias("response_id"), "site_id", F.lit("backfill").alias("job"), "url",
+        F.to_timestamp("first").alias("run_start"), "fetched_at", F.lit(block).alias("block_hours"), "status", "body")
+    store.stage_and_merge(merge.latest_per_key(store.parse(responses, f"{store.path}/snapshot-{run[:12]}")))
+    return store.table()
+
+
 def block_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored block table with one possible row per key; what can't be repaired goes to quarantine."""
     blocks = tables(spark, data_dir, "intensity_blocks")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blockwise.functions.timefmt import DAY_SECONDS, ts_lit
 from blockwise.operators import quality, stats
 from blockwise.plans.common import tables
-from blockwise.session import checked_broadcast
+from blockwise.session import checked_broadcast, run_dir
 
 # Rank error allowed for approximate percentiles, as a fraction of the group size.
 PERCENTILE_RANK_ERROR = 0.01
@@ -26,6 +26,14 @@ def block_stats(spark: SparkSession, data_dir: str, block_hours: int = 24, ancho
     return stats.reading_blocks(tables(spark, data_dir, "readings"), block_hours, anchor)
 
 
+def block_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of 1, 4 and 24-hour blocks per site, region and overall, served from stored hourly summaries."""
+    path = run_dir(spark, "hourly")
+    hourly = stats.hourly_summaries(effective_readings(spark, data_dir))
+    hourly.write.parquet(path)
+    return stats.roll_up(spark.read.schema(hourly.schema).parquet(path))
+
+
 def time_range_filter(spark: SparkSession, data_dir: str, start: str = "2024-12-01T00:00Z", end: str = "2025-01-01T00:00Z") -> DataFrame:
     """Readings with ``start <= ts < end``, unchanged; the range reaches the Parquet scan as a filter."""
     r = tables(spark, data_dir, "readings")
