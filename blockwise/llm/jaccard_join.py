@@ -273,7 +273,11 @@ def similar_documents(
     own = materialize(sets(rows, length))
     known = own.filter("set is not null").groupBy("set").agg(F.min(F.struct(F.col("id").isNull(), "id", "version")).alias("first"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"))
     known = materialize(known)
+    # Near copies share many keys; of keys that the same sets have, one is enough.
     shared = materialize(_shared(index(rows, length, percent)))
+    members = [F.bit_xor(F.xxhash64("set", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    alike = shared.groupBy("key").agg(F.count("*").alias("size"), *members).groupBy("size", "members_0", "members_1").agg(F.min("key").alias("key"))
+    shared = materialize(shared.join(alike.select("key"), "key", "left_semi"))
 
     # Components are joined to the closest one as long as that succeeds, so a large group does not yield
     # all its pairs. What lies apart then is compared in full.
