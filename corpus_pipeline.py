@@ -1,4 +1,8 @@
-"""From raw documents to training tokens: each stage works on what the one before it kept."""
+"""From raw documents to training tokens: each stage works on what the one before it kept.
+
+Documents may have further columns of any name, which all stages but the last keep. Every stage takes an
+empty table and then gives one.
+"""
 
 from __future__ import annotations
 
@@ -15,34 +19,47 @@ from blockwise.session import run_dir
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id, text and one column ``others`` with the rest, whose names then can't clash with an operator's."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` in their order."""
+    return packed.select("doc_id", "text", "others.*").select(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach."""
-    found = language_id.identify(docs, language_id.train(docs.filter(~language_id.held_out())))
+    """Documents in a language that the labelled ones teach. Null texts and texts without letters go."""
+    found = language_id.identify(_packed(docs), language_id.train(docs.filter(~language_id.held_out())))
     known = (F.col("language.lang_pred") != language_id.UNDETERMINED) & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(known).drop("language")
+    return _unpacked(found.filter(known), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose SimHash fingerprints link."""
+    """One document of each group whose SimHash fingerprints link; repeated rows are such a group."""
     return simhash.drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the passages that other places repeat; documents that consist of such go."""
-    kept = suffix_dedup.remove_repeats(docs, as_text=True)
+    """Texts without the passages that other places repeat; documents that consist of such go.
+
+    ``n_chars`` follows the text. Null and empty texts stay as they are.
+    """
+    kept = suffix_dedup.remove_repeats(_packed(docs), as_text=True)
     text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept")).otherwise(F.col("text"))
     kept = kept.filter("repeats.n_removed = 0 or repeats.n_removed < repeats.n_bytes").withColumn("text", text)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return _unpacked(kept, docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no window of a benchmark item."""
-    found = decontamination.contamination(docs, read(spark, sf_dir, "benchmark"))
-    return found.filter("leaks.n_hit = 0").select(*docs.columns)
+    """Documents that hold no window of a benchmark item; null and empty texts hold none."""
+    found = decontamination.contamination(_packed(docs), read(spark, sf_dir, "benchmark"))
+    return _unpacked(found.filter("leaks.n_hit = 0"), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; null and empty texts have none."""
     return byte_bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
 
 
