@@ -65,7 +65,7 @@ def _probes(docs: DataFrame, items: DataFrame, window: int, probes: int) -> Data
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text"))
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
 
 
 def proximity_matches(
@@ -150,7 +150,7 @@ def contamination(
     """
     places = proximity_matches(docs, benchmark, id_col, text_col, item_col, 0, window, probes)
     places = places.groupBy("id", "version").agg(F.collect_list(F.struct("item_id", "item", "base")).alias("places"))
-    rows = docs.drop("leaks").select(F.struct("*").alias("row"), F.col(id_col).alias("own"), F.hash(text_col).alias("v"))
+    rows = docs.drop("leaks").select(F.struct("*").alias("row"), F.col(id_col).alias("own"), F.xxhash64(text_col).alias("v"))
     joined = rows.join(places, F.col("own").eqNullSafe(F.col("id")) & (F.col("v") == F.col("version")), "left")
     joined = joined.select("row", "places", _split(F.col("row")[text_col]).alias("words"))
     size = F.size("words")

@@ -65,8 +65,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return pa.RecordBatch.from_arrays(
             [batch["id"], batch["version"], pa.array([fingerprint(x, shingle) for x in batch["text"].to_pylist()], pa.int64())], ["id", "version", "fp"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), text_bytes(text_col).alias("text"))
-    return map_batches(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, version int, fp long")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), text_bytes(text_col).alias("text"))
+    return map_batches(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, version long, fp long")
 
 
 def block_masks(max_bits: int) -> list[int]:
@@ -180,7 +180,7 @@ def drop_near_duplicates(
     """One row of ``docs`` for each near-duplicate component: its smallest id, any of equal rows."""
     members = _members(docs, id_col, text_col, shingle, max_bits)
     smallest = members.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "version")).alias("m")).select("m.id", "m.version")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own"), F.hash(text_col).alias("v"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own"), F.xxhash64(text_col).alias("v"))
     kept = rows.join(smallest, F.col("own").eqNullSafe(F.col("id")) & (F.col("v") == F.col("version")), "left_semi")
     order = Window.partitionBy("own", "v").orderBy("own", "v")
     return kept.withColumn("copy", F.row_number().over(order)).filter("copy = 1").select("row.*")

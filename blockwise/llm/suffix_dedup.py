@@ -95,7 +95,7 @@ def suffixes(docs: DataFrame, length: int, lead: int) -> DataFrame:
         columns = [batch["id"].take(pa.array(rows)), batch["version"].take(pa.array(rows)), *(pa.array(c) for c in table.T)]
         return pa.RecordBatch.from_arrays(columns, ["id", "version", "start", "n", "key", "body"])
 
-    return map_batches(docs, run, f"id {docs.schema['id'].dataType.simpleString()}, version int, start long, n long, key long, body long")
+    return map_batches(docs, run, f"id {docs.schema['id'].dataType.simpleString()}, version long, start long, n long, key long, body long")
 
 
 class SuffixIndex:
@@ -237,7 +237,7 @@ def remove_repeats(
     An existing column ``repeats`` is replaced.
     """
     data = text_bytes(text_col)
-    keyed = docs.select(F.col(id_col).alias("id"), F.hash(data).alias("version"), data.alias("data"))
+    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(data).alias("version"), data.alias("data"))
     spans = repeated_spans(keyed, length, lead, batches)
     kept_type = "string" if as_text else "binary"
 
@@ -252,7 +252,7 @@ def remove_repeats(
         return pa.StructArray.from_arrays([pa.array(n_bytes, pa.int64()), pa.array(removed, pa.int64()), pa.array(count, pa.int64()), pa.array(kept, pa.string() if as_text else pa.binary())], ["n_bytes", "n_removed", "n_spans", "kept"])
 
     cut_udf = F.arrow_udf(lambda r: cut(r), f"n_bytes long, n_removed long, n_spans long, kept {kept_type}")
-    rows = docs.drop("repeats").select(F.struct("*").alias("row"), F.col(id_col).alias("own"), F.hash(data).alias("v"), data.alias("data"))
+    rows = docs.drop("repeats").select(F.struct("*").alias("row"), F.col(id_col).alias("own"), F.xxhash64(data).alias("v"), data.alias("data"))
     same = F.col("own").eqNullSafe(F.col("id")) & (F.col("v") == F.col("version"))
     joined = rows.join(spans, same, "left")
     return joined.select("row", cut_udf(F.struct("data", "spans")).alias("repeats")).select("row.*", "repeats")
