@@ -7,11 +7,11 @@ likelihoods are the labels from which a linear model on hashed byte n-grams is t
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +23,12 @@ BUCKETS = 1 << 12
 ROWS_PER_PATTERN = 100
 MAX_PATTERNS = 50
 SLICE_BYTES = 1 << 20
-SYMBOLS = re.compile(r"[^\w\s]")
-SYMBOL_RUNS = re.compile(r"[^\w\s]{3}")
+SYMBOLS = regex.compile(r"[^\w\s、。，！？：；「」]")
+SYMBOL_RUNS = regex.compile(r"[^\w\s]{3}")
+#: Scripts written without spaces between words; each of their characters counts as a word.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+HAS_UNSPACED = regex.compile(f"[{UNSPACED}]")
+WORDS = regex.compile(rf"[{UNSPACED}]\p{{M}}*|[^\s{UNSPACED}]+")
 HEURISTICS = ("repeated words", "shouting", "symbol runs", "symbols", "variety", "word length")
 
 
@@ -38,10 +42,10 @@ def votes(text: str) -> str:
 
     The first three look for a defect: not finding it is no vote.
     """
-    words = text.split()
+    words = WORDS.findall(text) if HAS_UNSPACED.search(text) else text.split()
     if not words:
         return "-" * len(HEURISTICS)
-    n, lowered = len(words), text.lower().split()
+    n, lowered = len(words), [w.lower() for w in words]
     repeated = sum(a == b for a, b in zip(lowered, lowered[1:], strict=False))
     mean = sum(map(len, words)) / n
     return "".join((

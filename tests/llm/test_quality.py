@@ -17,6 +17,19 @@ def test_scores_agree_with_labels(spark):
     assert good.mean() > 0.97 and bad.mean() < 0.2
 
 
+def test_ordinary_text_of_any_script_gets_no_bad_vote():
+    # Sentences written for the test.
+    texts = [
+        "The committee met on Tuesday to discuss the new bridge, which will open next spring.",
+        "今天早上我和朋友去公园散步，看见很多人在湖边锻炼身体。后来我们一起吃了午饭，下午才回家。",
+        "昨日は友達と公園を散歩しました。湖のそばで運動している人が大勢いました。",
+        "เมื่อวานนี้ฉันไปเดินเล่นที่สวนสาธารณะกับเพื่อนและเห็นคนจำนวนมากออกกำลังกายริมทะเลสาบ",
+        "कल मैं अपने दोस्त के साथ पार्क में टहलने गया और झील के किनारे बहुत से लोगों को देखा।",
+    ]
+    assert [x for x in texts if "-" in quality.votes(x)] == []
+    assert "-" in quality.votes("好好好好好好好好好好好好") and "-" in quality.votes("$$$ BUY NOW $$$ !!!")
+
+
 def test_estimated_accuracies():
     rng = np.random.default_rng(0)
     true, right = rng.random(4000) < 0.7, np.array([0.95, 0.8, 0.7, 0.9])
