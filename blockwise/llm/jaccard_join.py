@@ -236,14 +236,17 @@ def _close(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, reps: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of sets whose similarity, taken from their texts, is high enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(reps, "set")
+def _texts(names: DataFrame, docs: DataFrame, reps: DataFrame) -> DataFrame:
+    """(set, text) of the named sets, one text for each, stored for all comparisons."""
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
-    texts = docs.join(checked_broadcast(needed), same).dropDuplicates(["set"]).select("set", "text")
+    texts = docs.join(checked_broadcast(names.join(reps, "set")), same).dropDuplicates(["set"]).select("set", "text")
     path = run_dir(docs.sparkSession, "candidates")
     texts.write.parquet(path)
-    texts = docs.sparkSession.read.schema(texts.schema).parquet(path)
+    return docs.sparkSession.read.schema(texts.schema).parquet(path)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) of sets whose similarity, taken from their texts, is high enough."""
 
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -254,7 +257,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, reps: DataFrame, length: int, pe
             found.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return pa.array(found, pa.bool_())
 
-    both = pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("left")), "a").join(texts.select(F.col("set").alias("b"), F.col("text").alias("right")), "b")
+    both = texts.select(F.col("set").alias("a"), F.col("text").alias("left")).join(checked_broadcast(pairs), "a").join(texts.select(F.col("set").alias("b"), F.col("text").alias("right")), "b")
     return materialize(both.filter(alike("left", "right")).select("a", "b"))
 
 
@@ -279,6 +282,8 @@ def similar_documents(
     alike = shared.groupBy("key").agg(F.count("*").alias("size"), *members).groupBy("size", "members_0", "members_1").agg(F.min("key").alias("key"))
     shared = materialize(shared.join(alike.select("key"), "key", "left_semi"))
 
+    texts = _texts(shared.select("set").distinct(), rows, known)
+
     # Components are joined to the closest one as long as that succeeds, so a large group does not yield
     # all its pairs. What lies apart then is compared in full.
     sized, links, nearest, compared = known.select("set", "n", "sketch"), None, True, False
@@ -287,7 +292,7 @@ def similar_documents(
         rooted = shared.withColumn("root", F.col("set")) if links is None else shared.join(components(links), F.col("set") == F.col("node"), "left").select("key", "set", root)
         apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
         pairs = materialize(_close(rooted.join(apart, "key").join(sized, "set"), percent, nearest))
-        found = _similar(pairs, rows, known, length, percent)
+        found = _similar(pairs, texts, length, percent)
         links = found if links is None else links.unionByName(found)
         nearest, compared = nearest and not found.isEmpty(), not nearest
 
