@@ -87,14 +87,17 @@ def sets(docs: DataFrame, length: int) -> DataFrame:
         rows = []
         for text in batch["text"]:
             own = shingles(text.as_py(), length)
-            sketch = np.packbits(np.bincount((own % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS).astype(np.uint8) & 1)
-            rows.append((_name(own), len(own), sketch.tobytes()))
+            rows.append((_name(own), len(own), _sketch(own, SKETCH_BITS)))
         columns = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.RecordBatch.from_arrays([batch["id"], batch["version"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True))], ["id", "version", "set", "n", "sketch"])
 
     return map_batches(docs, run, f"id {docs.schema['id'].dataType.simpleString()}, version long, set long, n long, sketch binary")
 
 
+def _sketch(own: np.ndarray, bits: int) -> bytes:
+    return np.packbits(np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
 def _name(own: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())).astype(np.int64)) if len(own) else None
 
@@ -236,15 +239,50 @@ def _close(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _texts(names: DataFrame, docs: DataFrame, reps: DataFrame) -> DataFrame:
-    """(set, text) of the named sets, one text for each, stored for all comparisons."""
+def _texts(names: DataFrame, docs: DataFrame, reps: DataFrame, length: int) -> DataFrame:
+    """(set, n, fine, text) of the named sets, one text for each, stored for all comparisons.
+
+    ``fine`` is a sketch with at least two bits for each shingle, a power of two.
+    """
+
+    @F.arrow_udf("binary")
+    def fine(text: pa.Array) -> pa.Array:
+        found = (shingles(x.as_py(), length) for x in text)
+        return pa.array([_sketch(own, max(SKETCH_BITS, 1 << (2 * len(own) - 1).bit_length())) for own in found], pa.binary())
+
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
-    texts = docs.join(checked_broadcast(names.join(reps, "set")), same).dropDuplicates(["set"]).select("set", "text")
+    texts = docs.join(checked_broadcast(names.join(reps, "set")), same).dropDuplicates(["set"]).select("set", "n", fine("text").alias("fine"), "text")
     path = run_dir(docs.sparkSession, "candidates")
     texts.write.parquet(path)
     return docs.sparkSession.read.schema(texts.schema).parquet(path)
 
 
+def _sides(pairs: DataFrame, texts: DataFrame, *cols: str) -> DataFrame:
+    """The pairs (a, b) of sets with ``cols`` of both, as structs ``left`` and ``right``."""
+    side = lambda name, value: texts.select(F.col("set").alias(name), F.struct(*cols).alias(value))
+    right = side("b", "right").join(checked_broadcast(pairs.select("b").distinct()), "b", "left_semi")
+    return side("a", "left").join(checked_broadcast(pairs), "a").join(right, "b")
+
+
+def _near(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) of sets that may be similar by their fine sketches.
+
+    Large sets fill the sketches that the index is searched with, which then tell nothing apart.
+    """
+
+    @F.arrow_udf("boolean")
+    def may(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = []
+        for x, y in zip(left.to_pylist(), right.to_pylist(), strict=True):
+            small, large = sorted((np.frombuffer(s["fine"], np.uint8) for s in (x, y)), key=len)
+            while len(large) > len(small):  # the sketch of half as many bits
+                large = np.bitwise_xor(*np.split(large, 2))
+            found.append(bool(np.bitwise_count(small ^ large).sum() <= _differ_at_most(x["n"], y["n"], percent)))
+        return pa.array(found, pa.bool_())
+
+    return materialize(_sides(pairs, texts, "n", "fine").filter(may("left", "right")).select("a", "b"))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets whose similarity, taken from their texts, is high enough."""
 
@@ -252,13 +290,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> D
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for x, y in zip(left, right, strict=True):
-            x, y = shingles(x.as_py(), length), shingles(y.as_py(), length)
+            x, y = shingles(x["text"].as_py(), length), shingles(y["text"].as_py(), length)
             shared = len(np.intersect1d(x, y, assume_unique=True))
             found.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return pa.array(found, pa.bool_())
 
-    both = texts.select(F.col("set").alias("a"), F.col("text").alias("left")).join(checked_broadcast(pairs), "a").join(texts.select(F.col("set").alias("b"), F.col("text").alias("right")), "b")
-    return materialize(both.filter(alike("left", "right")).select("a", "b"))
+    return materialize(_sides(_near(pairs, texts, percent), texts, "text").filter(alike("left", "right")).select("a", "b"))
 
 
 def similar_documents(
@@ -282,7 +319,7 @@ def similar_documents(
     alike = shared.groupBy("key").agg(F.count("*").alias("size"), *members).groupBy("size", "members_0", "members_1").agg(F.min("key").alias("key"))
     shared = materialize(shared.join(alike.select("key"), "key", "left_semi"))
 
-    texts = _texts(shared.select("set").distinct(), rows, known)
+    texts = _texts(shared.select("set").distinct(), rows, known, length)
 
     # Components are joined to the closest one as long as that succeeds, so a large group does not yield
     # all its pairs. What lies apart then is compared in full.

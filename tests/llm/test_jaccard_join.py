@@ -73,3 +73,17 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     found = [tuple(r) for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert sorted(found, key=str) == sorted([(None, 1, 3), (3, 1, 3), (3, 1, 3), (3, 1, 3), (4, 0, 4)], key=str)
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
+def test_texts_of_long_documents_are_compared_only_if_nearly_similar(spark):
+    """Made-up words: long texts that share a passage, and a near copy whose sketch has more bits."""
+    draw = random.Random(3)
+    words = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    passage, base = words(500), words(8100)
+    texts = [" ".join(x) for x in (base, base + words(300), passage + words(9000), passage + words(9000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").selectExpr("id", "cast(text as binary) text", "0L version")
+    own = jaccard_join.sets(docs, 4).selectExpr("set", "n", "sketch", "struct(id, version) first")
+    name = {r["first"].id: r["set"] for r in own.collect()}
+    stored = jaccard_join._texts(own.select("set"), docs, own, 4)
+    pairs = spark.createDataFrame([(name[a], name[b]) for a in range(4) for b in range(a)], "a long, b long")
+    assert [tuple(r) for r in jaccard_join._near(pairs, stored, 85).collect()] == [(name[1], name[0])]
