@@ -56,8 +56,8 @@ BESIDE = "?"
 #: Share of a host's pages that a template's tokens must be on, and pages that a host needs for a template.
 SUPPORT = 0.8
 LEAST_PAGES = 5
-#: Pages of a host, about, that show which words and blocks can be on most of its pages.
-DRAWN_PAGES = 128
+#: Words and blocks of text on at most this share of a host's pages in a batch are not counted there.
+RARE = 0.25
 #: Hosts whose templates are broadcast together at most.
 TEMPLATES = 20_000
 #: Shares of copied pages add up to whole numbers but for this.
@@ -154,10 +154,12 @@ def _occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Per host and token: pages, least and most occurrences on a page, a sum that tells occurrence vectors apart, and text lengths.
 
     Elements have a path and the token 0; the empty path stands for whole pages. Pages count by their
-    weight; of their text, only the tokens ``sought`` are counted, or all if that is null.
+    weight. ``known`` is the weight of the host's pages in the batch. Of their text, only the tokens ``sought``
+    are counted, or if that is null, those on more than the share ``RARE`` of these pages.
     """
     elements: dict[tuple[str, str], list[int]] = {}
     hosts: dict[str, int] = {}
+    known: dict[str, float] = defaultdict(float)
     parts, weights = [], [np.empty(0)]
     for host, page, weight, sought in zip(*(c.to_pylist() for c in batch.columns), strict=True):
         opened: Counter[tuple[str, ...]] = Counter({(): 1})
@@ -170,6 +172,7 @@ def _occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:
         for path, times in opened.items():
             row = elements.setdefault((host, "/".join(path)), [0, times, times, 0, 0])
             row[:] = row[0] + weight, min(row[1], times), max(row[2], times), (row[3] + mark * times) & VECTOR, row[4] + weight * chars[path]
+        known[host] += weight
         counts = _text_tokens(found)
         if sought is not None:
             counts = {t: counts[t] for x in sought if (t := x % (1 << 64)) in counts}
@@ -184,15 +187,21 @@ def _occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:
     first = np.flatnonzero(np.concatenate(([True], (np.diff(own) != 0) | (np.diff(token) != 0)))) if len(own) else np.empty(0, np.int64)
     texts = [np.add.reduceat(weight, first) if len(first) else first, *(f.reduceat(times, first) if len(first) else first for f in (np.minimum, np.maximum))]
     texts += [np.add.reduceat(times * mark, first) & np.uint64(VECTOR) if len(first) else first, np.zeros(len(first))]
+    here = np.array([known[h] for h in hosts])[own[first].astype(np.int64)] if len(first) else np.empty(0)
+    if batch["sought"].null_count:
+        common = texts[0] > RARE * here
+        first, here, texts = first[common], here[common], [x[common] for x in texts]
+    texts.append(here)
     columns = [
         pa.array([h for h, _ in elements] + [list(hosts)[i] for i in own[first].tolist()], pa.string()),
         pa.array([p for _, p in elements] + [None] * len(first), pa.string()),
         pa.array(np.concatenate((np.zeros(len(elements), np.int64), token[first].view(np.int64)))),
     ]
     for i, column in enumerate(texts):
-        kind = np.float64 if i in (0, 4) else np.int64
-        columns.append(pa.array(np.concatenate((np.array([row[i] for row in elements.values()], kind), column.astype(kind)))))
-    return pa.RecordBatch.from_arrays(columns, ["host", "path", "token", "pages", "least", "most", "vector", "chars"])
+        kind = np.float64 if i in (0, 4, 5) else np.int64
+        of_elements = [row[i] for row in elements.values()] if i < 5 else [known[h] for h, _ in elements]
+        columns.append(pa.array(np.concatenate((np.array(of_elements, kind), column.astype(kind)))))
+    return pa.RecordBatch.from_arrays(columns, ["host", "path", "token", "pages", "least", "most", "vector", "chars", "known"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
@@ -203,23 +212,26 @@ def templates(pages: DataFrame) -> DataFrame:
     """
     count = lambda rows: map_batches(
         rows.select("host", "html", "weight", "sought"), _occurrences,
-        "host string, path string, token long, pages double, least long, most long, vector long, chars double")
+        "host string, path string, token long, pages double, least long, most long, vector long, chars double, known double")
     keyed = pages.withColumn("mark", F.xxhash64("host", "html"))
     copies = materialize(keyed.groupBy("host", "mark").agg(F.count("*").alias("copies")))
     sizes = copies.groupBy("host").agg(F.count("*").alias("size")).filter(F.col("size") >= LEAST_PAGES)
     repeated = copies.filter("copies > 1").select("mark", (1 / F.col("copies")).alias("share"))
     weighted = keyed.join(checked_broadcast(sizes), "host").join(checked_broadcast(repeated), "mark", "left").withColumn("weight", F.coalesce("share", F.lit(1.0)))
 
-    # Most words are on few pages. A token on most pages of a host is on half of those drawn, and only such are counted on all pages.
-    drawn = F.pmod("mark", F.lit(1 << 30)) / (1 << 30) < DRAWN_PAGES / F.col("size")
-    n_drawn = copies.join(sizes, "host").filter(drawn).groupBy("host").agg(F.count("*").alias("drawn"))
-    sought = count(weighted.filter(drawn).withColumn("sought", F.lit(None).cast("array<long>"))).filter("path is null")
-    sought = sought.groupBy("host", "token").agg(F.sum("pages").alias("pages")).join(n_drawn, "host").filter(F.col("pages") >= 0.5 * F.col("drawn"))
-    sought = materialize(sought.groupBy("host").agg(F.collect_list("token").alias("sought")))
-    counted = count(weighted.join(checked_broadcast(sought, TEMPLATES), "host", "left").withColumn("sought", F.coalesce("sought", F.array().cast("array<long>"))))
     sums = [F.sum("pages").alias("pages"), F.min("least").alias("least"), F.max("most").alias("most"), F.pmod(F.sum("vector"), F.lit(VECTOR + 1)).alias("vector"),
-            F.sum("chars").alias("chars")]
-    tokens = materialize(counted.groupBy("host", "path", "token").agg(*sums).filter(F.col("pages") > SUPPORT * LEAST_PAGES - ROUNDING))
+            F.sum("chars").alias("chars"), F.sum("known").alias("known")]
+    total = lambda counted: counted.groupBy("host", "path", "token").agg(*sums)
+
+    # Most words are on few pages. A token is counted in the batches where it is common; what it can have in the others is bounded.
+    # If that could put it on most pages of the host, it is counted again, on all of them. Sorted pages make for few, large groups.
+    counted = total(count(weighted.withColumn("sought", F.lit(None).cast("array<long>")).sortWithinPartitions("host"))).join(checked_broadcast(sizes), "host")
+    missed = F.col("size") - F.col("known")
+    possible = materialize(counted.filter(F.col("path").isNotNull() | (F.col("pages") + RARE * missed > SUPPORT * F.col("size") - ROUNDING)))
+    partly = F.col("path").isNull() & (missed > ROUNDING)
+    sought = materialize(possible.filter(partly).groupBy("host").agg(F.collect_list("token").alias("sought")))
+    again = total(count(weighted.join(checked_broadcast(sought, TEMPLATES), "host"))).filter("path is null")
+    tokens = materialize(possible.filter(~partly).drop("size").unionByName(again).filter(F.col("pages") > SUPPORT * LEAST_PAGES - ROUNDING))
     whole = tokens.filter("path = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
     common = tokens.filter("path is null or path <> ''").join(whole, "host").filter(F.col("pages") > SUPPORT * F.col("all_pages") - ROUNDING)
     # Tokens of a valid class occur equally often on all pages that have them.

@@ -1,5 +1,7 @@
 """Main texts of small made-up pages."""
 
+from pyspark.sql import functions as F
+
 from blockwise.llm import html_text
 
 CHROME = '<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Menu</a></nav><div class="cookie-notice">Accept?</div>'
@@ -91,3 +93,21 @@ def test_short_introductions_outside_an_article_stay(spark):
     page = "<body><div class='intro'>Intro {0}</div><div class='story'><p>{1}</p></div></body>"
     found = texts_of(spark, [page.format("abcdefgh"[i] * 5, " ".join(f"{'abcdefgh'[i]}{k}" for k in range(200))) for i in range(8)])
     assert all(t.startswith("Intro ") for t in found)
+
+
+def test_template_is_judged_by_all_pages(spark):
+    """Made-up pages: those with low hashes, which a sample by hash would take, lack a line of the template."""
+    page = '<body><div class="text"><p>{}</p>{}</div>'
+    rows = [(f"http://host.org/{i}", page.format(_story(i), "<p>Please share the page</p>"), page.format(_story(i), ""), _story(i)) for i in range(1000)]
+    pages = spark.createDataFrame(rows, "url string, with string, without string, story string")
+    low = F.pmod(F.xxhash64(F.lit("host.org"), "with"), F.lit(1 << 30)) / (1 << 30) < 0.128
+    pages = pages.select("url", "story", F.when(low, F.col("without")).otherwise(F.col("with")).alias("html"))
+    assert html_text.main_text(pages).filter("main_text <> story").isEmpty()
+
+
+def test_words_rare_in_some_batches_are_counted_on_all_pages(spark):
+    """Made-up pages: a line of the template is on nine pages in ten, but on none of one partition."""
+    page = '<body><div class="text"><p>{}</p>{}</div>'
+    rows = [(f"http://host.org/{i}", page.format(_story(i), "<p>Please share the page</p>" * (i >= 10)), _story(i)) for i in range(100)]
+    pages = spark.createDataFrame(spark.sparkContext.parallelize(rows, 10), "url string, html string, story string")
+    assert html_text.main_text(pages).filter("main_text <> story").isEmpty()
