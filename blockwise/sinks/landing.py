@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwise.operators.stats import READING_COLUMNS, reading_reason
-from blockwise.sinks.partitioned import clustered, existing_table, partitions_of
+from blockwise.sinks.partitioned import clustered, existing_table, partitions_of, tasks_for
+
+#: Responses that one task sorts and writes, about; their bodies are long.
+TASK_RESPONSES = 100_000
 
 
 def _new_only(spark: SparkSession, batch: DataFrame, path: str, key: str, day: str) -> DataFrame:
@@ -21,9 +24,10 @@ def _new_only(spark: SparkSession, batch: DataFrame, path: str, key: str, day: s
 def land_responses(responses: DataFrame, path: str) -> None:
     """Append each response once, as received, partitioned by ``fetch_day``; reruns add nothing."""
     spark = responses.sparkSession
-    batch = responses.dropDuplicates(["response_id"]).withColumn("fetch_day", F.to_date("fetched_at"))
+    tasks = tasks_for(responses, TASK_RESPONSES)
+    batch = responses.repartition(tasks, "response_id").dropDuplicates(["response_id"]).withColumn("fetch_day", F.to_date("fetched_at"))
     new = _new_only(spark, batch, path, "response_id", "fetch_day")
-    clustered(new, "fetch_day", "site_id").write.mode("append").partitionBy("fetch_day").parquet(path)
+    clustered(new, "fetch_day", "site_id", tasks=tasks).write.mode("append").partitionBy("fetch_day").parquet(path)
 
 
 def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,11 +45,12 @@ def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_readings(readings: DataFrame, path: str, quarantine_path: str) -> None:
     """Write good readings partitioned by measurement day and bad ones to quarantine; reruns add nothing."""
     spark = readings.sparkSession
-    good, bad = split_readings(readings)
-    # Copies collapse in the hash de-duplication (combined on the map side); the range clustering
-    # then gives each task a contiguous slice of days, so a day gets a few files, not one per task.
+    tasks = tasks_for(readings)
+    # Dealt by id before copies collapse, so that a task sorts a bounded number of rows however many there
+    # are. The range clustering then gives each task a contiguous slice of days, so a day gets a few files.
+    good, bad = split_readings(readings.repartition(tasks, "reading_id"))
     new = _new_only(spark, good, path, "reading_id", "day")
-    clustered(new, "day", "site_id").write.mode("append").partitionBy("day").parquet(path)
+    clustered(new, "day", "site_id", tasks=tasks).write.mode("append").partitionBy("day").parquet(path)
     stored = existing_table(spark, quarantine_path)
     if stored is not None:
         bad = bad.join(stored.select("reading_id"), "reading_id", "left_anti")

@@ -13,6 +13,8 @@ from blockwise.schemas import BLOCK_COLUMNS
 from blockwise.session import materialize, parallelism
 
 MONTH = "from_month"
+#: Narrow rows that one task sorts and writes, about.
+TASK_ROWS = 1_000_000
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -20,13 +22,21 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, F.date_format("from_date", "yyyy-MM"))
 
 
-def clustered(df: DataFrame, partition: str, *within: str) -> DataFrame:
+def tasks_for(df: DataFrame, task_rows: int | None = None) -> int:
+    """Tasks for a shuffle of ``df``: more than the session's where each would get over ``task_rows`` (``TASK_ROWS``).
+
+    Counts ``df``, so pass stored rows.
+    """
+    return max(parallelism(df), -(-df.count() // (task_rows or TASK_ROWS)))
+
+
+def clustered(df: DataFrame, partition: str, *within: str, tasks: int | None = None) -> DataFrame:
     """Range-partition rows on the partition column and then ``within`` columns.
 
     Each task receives a contiguous slice, so it writes few partition folders, and a large month
     is split over many tasks instead of landing in one.
     """
-    return df.repartitionByRange(parallelism(df), partition, *within)
+    return df.repartitionByRange(tasks or parallelism(df), partition, *within)
 
 
 def partitions_of(batch: DataFrame, partition: str) -> list:

@@ -8,7 +8,7 @@ import uuid
 import pyarrow.parquet as pq
 
 from blockwise.plans import storage
-from blockwise.schemas import BLOCKS, RESPONSES
+from blockwise.schemas import BLOCKS, READINGS, RESPONSES
 from blockwise.sinks import catalog, jdbc, landing, partitioned, snapshot
 from tests.conftest import data_dir
 
@@ -149,3 +149,12 @@ def test_reading_ingest_on_odd_rows(spark):
     out = storage.reading_ingest(spark, d)
     assert out.count() == out.select("reading_id").distinct().count()
     assert out.filter("intensity IS NULL OR intensity < 0 OR intensity > 32767").count() == 0
+
+
+def test_more_readings_take_more_tasks(spark, tmp_path, monkeypatch):
+    """A day with many readings is written by as many tasks as it needs, whatever the session's shuffle width."""
+    monkeypatch.setattr(partitioned, "TASK_ROWS", 10)
+    made_up = [(i, i, 1, D[0], "actual", 100, D[1], "feed") for i in range(200)]
+    landing.ingest_readings(spark.createDataFrame(made_up * 2, READINGS), f"{tmp_path}/readings", f"{tmp_path}/bad")
+    assert spark.read.parquet(f"{tmp_path}/readings").count() == 200
+    assert len(glob.glob(f"{tmp_path}/readings/day=*/*.parquet")) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
