@@ -37,17 +37,19 @@ def valid_readings(readings: DataFrame) -> DataFrame:
     return readings.filter(F.col("intensity").between(INTENSITY_MIN, INTENSITY_MAX))
 
 
-def reading_dedup(readings: DataFrame) -> DataFrame:
+def reading_dedup(readings: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """Effective readings: one per ``(site_id, ts)`` among valid rows.
 
     ``actual`` beats ``forecast``; then the latest ``ingested_at``; then the greater ``reading_id``.
+    ``dealt_by`` names columns that follow from site and time and that the rows are partitioned by already;
+    they are kept, and the rows are not shuffled again.
     """
     v = valid_readings(readings).withColumn("_actual", F.col("kind") == F.lit("actual"))
     out = pick_max(
-        v, ["site_id", "ts"], ["_actual", "ingested_at", "reading_id"],
+        v, [*dealt_by, "site_id", "ts"], ["_actual", "ingested_at", "reading_id"],
         ["region_id", "kind", "intensity", "reading_id", "ingested_at"],
     )
-    return out.select("site_id", "ts", "region_id", "kind", "intensity", "reading_id", "ingested_at")
+    return out.select("site_id", "ts", "region_id", "kind", "intensity", "reading_id", "ingested_at", *dealt_by)
 
 
 def rounded_mean(total: str, n: str) -> Column:

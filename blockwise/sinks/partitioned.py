@@ -81,10 +81,15 @@ def replace_partitions(rows: DataFrame, path: str, partition: str, *within: str)
     The rows are checkpointed first, so they may be computed from the files that they replace.
     """
     rows = materialize(clustered(rows, partition, *within))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    overwrite_partitions(rows, path, partition)
     return rows
 
 
+def overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Write ``rows``, which must not be computed from the table, in place of the partitions that they hold."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
 def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
     try:

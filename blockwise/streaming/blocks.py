@@ -15,6 +15,9 @@ from blockwise.session import materialize
 from blockwise.sinks import partitioned
 
 DAY = "from_day"
+EFFECTIVE = ["site_id", "ts", "region_id", "kind", "intensity", "reading_id", "ingested_at", DAY]
+#: Readings of a day that are compared in one task, about.
+SHARE_ROWS = 250_000
 
 
 def _with_day(df: DataFrame, block_hours: int, anchor: str) -> DataFrame:
@@ -29,18 +32,19 @@ def stream_block_stats(
     """Take in all available readings: effective ones to ``effective_path``, their blocks to ``stats_path``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = materialize(_with_day(stats.reading_dedup(batch), block_hours, anchor))
+        new = _with_day(stats.valid_readings(batch), block_hours, anchor).select(*EFFECTIVE)
         days = partitioned.partitions_of(new, DAY)
         if not days:
             return
-        rows = new
-        if partitioned.existing_table(spark, effective_path) is not None:
-            rows = rows.unionByName(partitioned.read_partitions(spark, effective_path, DAY, days))
-        effective = _with_day(stats.reading_dedup(rows), block_hours, anchor)
-        effective = partitioned.replace_partitions(effective, effective_path, DAY, "site_id", "ts")
+        stored = partitioned.existing_table(batch.sparkSession, effective_path)
+        rows = new if stored is None else new.unionByName(stored.filter(F.col(DAY).isin(days)).select(*EFFECTIVE))
+        # A day's sites are dealt over as many tasks as its readings need; winners, files and blocks follow that.
+        shares = -(-rows.count() // (len(days) * SHARE_ROWS))
+        dealt = lambda df: df.withColumn("_share", F.pmod(F.xxhash64("site_id"), F.lit(shares))).repartition(len(days) * shares, DAY, "_share")
+        effective = materialize(stats.reading_dedup(dealt(rows), (DAY, "_share")))
+        partitioned.overwrite_partitions(effective.select(*EFFECTIVE), effective_path, DAY)
         blocks = stats.block_stats(effective, block_hours, anchor).withColumn(DAY, F.to_date("from_date"))
-        partitioned.replace_partitions(blocks, stats_path, DAY, "site_id")
+        partitioned.overwrite_partitions(dealt(blocks).drop("_share"), stats_path, DAY)
 
     q = readings.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()

@@ -116,3 +116,17 @@ def test_a_very_late_reading_changes_its_day(spark, tmp_path):
     assert as_set(found) == as_set(stats.reading_blocks(spark.read.parquet(path("in"))))
     first = found.filter(F.col("from_date") == F.lit(D)).first()
     assert (first.n_readings, first.intensity_max, first.intensity_average) == (48, 300, 104)
+
+
+def test_a_day_of_many_sites_is_shared_out(spark, tmp_path, monkeypatch):
+    """Readings made up for the test: each of two files rewrites the day, whose sites lie in several shares."""
+    monkeypatch.setattr(block_stream, "SHARE_ROWS", 10)
+    path = lambda name: f"{tmp_path}/{name}"
+    for kind, value in (("forecast", 10), ("actual", 20)):
+        rows = [(100 * value + i, i, 1, D, kind, value + i, D, "feed") for i in range(60)]
+        spark.createDataFrame(rows, READINGS).coalesce(1).write.mode("append").parquet(path("in"))
+        stream = spark.readStream.schema(READINGS).parquet(path("in"))
+        block_stream.stream_block_stats(stream, path("stats"), path("effective"), path("checkpoint"))
+        assert as_set(block_stream.read_block_stats(spark, path("stats"))) == as_set(stats.reading_blocks(spark.read.parquet(path("in"))))
+    effective = spark.read.parquet(path("effective"))
+    assert effective.count() == 60 and len(effective.inputFiles()) > 3
