@@ -79,3 +79,11 @@ def test_places_of_common_suffixes_keep_their_counts(spark):
     shared = spark.createDataFrame([(0, 0, 4, 1), (0, 0, 10, 2), (1, 0, 2, 1)], "key long, body long, copies long, bodies long")
     found = suffix_dedup._with_counts(sampled, shared, cell=3).select("id", "copies", "bodies").collect()
     assert sorted(map(tuple, found)) == [(i, *((10, 2) if i % 3 == 0 else (2, 1))) for i in range(30) if i % 3 < 2]
+
+
+def test_a_filter_on_the_result_does_not_cut_again(spark, capsys):
+    docs = spark.createDataFrame([(1, "some words"), (2, "some words")], "doc_id long, text string")
+    kept = suffix_dedup.remove_repeats(docs, length=6, lead=3).filter("repeats.n_removed < repeats.n_bytes")
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
