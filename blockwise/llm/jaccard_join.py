@@ -30,6 +30,7 @@ PERCENT = 85
 BAND = 1.4
 #: Segments with at most so many shingles are not indexed by what they hold.
 FEW = 1
+#: Least bits of a sketch; those of larger sets have at least one for every two shingles.
 SKETCH_BITS = 2048
 #: Sets of one key that are compared in one task; those of more frequent keys are dealt out in pairs of cells.
 CELL = 4096
@@ -87,7 +88,7 @@ def sets(docs: DataFrame, length: int) -> DataFrame:
         rows = []
         for text in batch["text"]:
             own = shingles(text.as_py(), length)
-            rows.append((_name(own), len(own), _sketch(own, SKETCH_BITS)))
+            rows.append((_name(own), len(own), _sketch(own, max(SKETCH_BITS, 1 << (len(own) // 2).bit_length()))))
         columns = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.RecordBatch.from_arrays([batch["id"], batch["version"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True))], ["id", "version", "set", "n", "sketch"])
 
@@ -98,6 +99,13 @@ def _sketch(own: np.ndarray, bits: int) -> bytes:
     return np.packbits(np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
+def _folded(sketch: bytes, size: int) -> bytes:
+    """The sketch of ``size`` bytes of the same set."""
+    while len(sketch) > size:
+        sketch = np.bitwise_xor(*np.split(np.frombuffer(sketch, np.uint8), 2)).tobytes()
+    return sketch
+
+
 def _name(own: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())).astype(np.int64)) if len(own) else None
 
@@ -196,6 +204,26 @@ def _differ_at_most(n: Column | np.ndarray, m: Column | np.ndarray, percent: int
     return (n + m) * (100 - percent) / (100 + percent)
 
 
+class _Sketches:
+    """Sketches of sets, which are compared at the shorter one's length."""
+
+    def __init__(self, sketches: list[bytes]):
+        self.size, self.tables = np.array([len(x) for x in sketches], np.int64), []
+        for size in np.unique(self.size).tolist():
+            rows = np.flatnonzero(self.size >= size)
+            place = np.zeros(len(sketches), np.int64)
+            place[rows] = np.arange(len(rows))
+            self.tables.append((size, place, np.frombuffer(b"".join([_folded(sketches[i], size) for i in rows.tolist()]), np.uint64).reshape(len(rows), -1)))
+
+    def gaps(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """In how many bits the sketches ``a`` differ from the sketches ``b``."""
+        out, shorter = np.zeros(len(a), np.int64), np.minimum(self.size[a], self.size[b])
+        for size, place, table in self.tables:
+            at = np.flatnonzero(shorter == size)
+            out[at] = np.bitwise_count(table[place[a[at]]] ^ table[place[b[at]]]).sum(axis=1)
+        return out
+
+
 def _close(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (a, b) of sets that share a key, lie in different components and may be similar by size and sketch.
 
@@ -211,15 +239,15 @@ def _close(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, "bucket"):
             bucket, name, root, n = (batch[c].to_numpy() for c in ("bucket", "set", "root", "n"))
-            sketch = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(len(batch), -1)
+            sketches = _Sketches(batch["sketch"].to_pylist())
             first = np.flatnonzero(np.concatenate(([True], np.diff(bucket) != 0)))
             after = np.repeat(np.append(first[1:], len(batch)), np.diff(first, append=len(batch))) - np.arange(len(batch)) - 1
             a, b, gap, rows, step = [], [], [], np.flatnonzero(after > 0), 1
             while len(rows):
                 left = rows[root[rows] != root[rows + step]]
-                bits = np.bitwise_count(sketch[left] ^ sketch[left + step]).sum(axis=1)
+                left = left[np.minimum(n[left], n[left + step]) * 100 >= np.maximum(n[left], n[left + step]) * percent]
+                bits = sketches.gaps(left, left + step)
                 may = bits <= _differ_at_most(n[left], n[left + step], percent)
-                may &= np.minimum(n[left], n[left + step]) * 100 >= np.maximum(n[left], n[left + step]) * percent
                 a.append(left[may])
                 b.append(left[may] + step)
                 gap.append(bits[may])
@@ -274,10 +302,8 @@ def _near(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     def may(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for x, y in zip(left.to_pylist(), right.to_pylist(), strict=True):
-            small, large = sorted((np.frombuffer(s["fine"], np.uint8) for s in (x, y)), key=len)
-            while len(large) > len(small):  # the sketch of half as many bits
-                large = np.bitwise_xor(*np.split(large, 2))
-            found.append(bool(np.bitwise_count(small ^ large).sum() <= _differ_at_most(x["n"], y["n"], percent)))
+            gap = _Sketches([x["fine"], y["fine"]]).gaps(np.array([0]), np.array([1]))[0]
+            found.append(bool(gap <= _differ_at_most(x["n"], y["n"], percent)))
         return pa.array(found, pa.bool_())
 
     return materialize(_sides(pairs, texts, "n", "fine").filter(may("left", "right")).select("a", "b"))

@@ -87,3 +87,16 @@ def test_texts_of_long_documents_are_compared_only_if_nearly_similar(spark):
     stored = jaccard_join._texts(own.select("set"), docs, own, 4)
     pairs = spark.createDataFrame([(name[a], name[b]) for a in range(4) for b in range(a)], "a long, b long")
     assert [tuple(r) for r in jaccard_join._near(pairs, stored, 85).collect()] == [(name[1], name[0])]
+
+
+def test_long_texts_that_share_a_key_give_no_pair_unless_nearly_similar(spark):
+    """Made-up words: long texts without a common passage, and a near copy, all under one index key."""
+    draw = random.Random(4)
+    words = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    base = words(8100)
+    texts = [" ".join(x) for x in (base, base + words(300), words(8100), words(8200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").selectExpr("id", "cast(text as binary) text", "0L version")
+    own = jaccard_join.sets(docs, 4)
+    name = {r.id: r.set for r in own.select("id", "set").collect()}
+    entries = own.selectExpr("1L key", "set", "set root", "n", "sketch")
+    assert [tuple(r) for r in jaccard_join._close(entries, 85, nearest=False).collect()] == [tuple(sorted((name[0], name[1])))]
