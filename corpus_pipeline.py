@@ -17,6 +17,8 @@ from blockwise.session import run_dir
 
 #: Documents whose language is less likely than this are taken for noise.
 LEAST_LANGUAGE_SCORE = 0.3
+#: Repeated passages of so many words are cut out, and of 400 bytes where words are long or not separated.
+PASSAGE_WORDS = 50
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     ``n_chars`` follows the text. Null and empty texts stay as they are.
     """
-    kept = suffix_dedup.remove_repeats(_packed(docs), as_text=True)
+    kept = suffix_dedup.remove_repeats(_packed(docs), batches=1, as_text=True, words=PASSAGE_WORDS)
     text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept")).otherwise(F.col("text"))
     kept = kept.filter("repeats.n_removed = 0 or repeats.n_removed < repeats.n_bytes").withColumn("text", text)
     return _unpacked(kept, docs).withColumn("n_chars", F.length("text").cast("long"))

@@ -57,3 +57,12 @@ def test_tokens_of_odd_rows(spark, documents):
 def test_stages_take_an_empty_table(spark, documents):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents.limit(0), data_dir("sf0.001")).count() == 0, name
+
+
+def test_a_passage_of_fifty_short_words_goes(spark, documents):
+    """Made-up words: 50 of them repeat in 249 bytes, 49 others stay."""
+    words = lambda start, n: " ".join(f"w{i:03}" for i in range(start, start + n))
+    texts = [f"one {words(0, 50)} two", f"three {words(0, 50)} four", f"five {words(100, 49)} six", f"seven {words(100, 49)} eight"]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], documents.schema)
+    kept = corpus_pipeline.without_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.text, r.n_chars) for r in kept] == [(t, len(t)) for t in ("one two", "three four", *texts[2:])]

@@ -87,3 +87,27 @@ def test_a_filter_on_the_result_does_not_cut_again(spark, capsys):
     capsys.readouterr()
     kept.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def plain_words(texts, count):
+    """The words of each text that no repeated run of ``count`` words covers."""
+    split = [t.split() for t in texts]
+    times = Counter(tuple(w[i : i + count]) for w in split for i in range(len(w) - count + 1))
+    gone = [{j for i in range(len(w) - count + 1) if times[tuple(w[i : i + count])] > 1 for j in range(i, i + count)} for w in split]
+    return [[x for j, x in enumerate(w) if j not in g] for w, g in zip(split, gone, strict=True)]
+
+
+@pytest.mark.parametrize("crowded", [1000, 0])
+def test_passages_of_many_short_words(spark, monkeypatch, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
+    rng = random.Random(5)
+    make = lambda n: rng.choices(["a", "be", "sea", "é", "tree"], k=n)
+    shared = [make(n) for n in (9, 14, 60)]
+    texts = ["", "  ", "\n " + " ".join(shared[2])]
+    for _ in range(60):
+        words = [w for _ in range(3) for w in make(rng.randrange(30)) + rng.choice(shared)[rng.randrange(9) :]]
+        texts.append("".join(w + rng.choice([" ", "\n", " \t"]) for w in words))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = suffix_dedup.remove_repeats(df, as_text=True, words=12).orderBy("doc_id").select("repeats.*").collect()
+    assert [r.kept.split() for r in got] == plain_words(texts, 12)
+    assert got[1].kept == "  " and got[2].kept == "" and {r.n_removed for r in got if r.n_spans == 0} == {0}
