@@ -111,3 +111,19 @@ def test_passages_of_many_short_words(spark, monkeypatch, crowded):
     got = suffix_dedup.remove_repeats(df, as_text=True, words=12).orderBy("doc_id").select("repeats.*").collect()
     assert [r.kept.split() for r in got] == plain_words(texts, 12)
     assert got[1].kept == "  " and got[2].kept == "" and {r.n_removed for r in got if r.n_spans == 0} == {0}
+
+
+def test_passages_of_common_beginnings_are_dealt_out_in_groups(spark, monkeypatch):
+    """Made-up texts with one beginning: their single passages are compared only where a shared stretch ends."""
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 10)
+    made = []
+    map_batches = suffix_dedup.map_batches
+    monkeypatch.setattr(suffix_dedup, "map_batches", lambda *a: made.append(map_batches(*a)) or made[-1])
+    rng = random.Random(3)
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    start, shared = make(150), make(60)
+    rows = [(i, make(200) + start + (shared if i % 3 == 0 else "") + make(200)) for i in range(60)]
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=200, lead=50).select("doc_id", "text", "repeats.*").collect()
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got), key=str) == plain(rows, 200)
+    dealt = [df for df in made if df.columns[-1] in ("print", "whole")]
+    assert dealt and 0 < sum(df.count() for df in dealt) < 60 * 151 / 3
